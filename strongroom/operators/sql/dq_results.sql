@@ -1,0 +1,2 @@
+{{silver}}
+{{data_quality_results}}

@@ -1,0 +1,30 @@
+-- Each audience's governed customer 360, for audiences whose group grants
+-- alone allow reading it.
+WITH c360 AS ({{customer_360}}),
+aud AS (SELECT * FROM (VALUES ('data_engineers', true, false), ('compliance_officers', true, false),
+                              ('analysts', false, false), ('fraud_investigators', false, true))
+        v(audience, privileged, investigator)),
+held AS (
+  SELECT g.grantee AS audience, p AS privilege_type, g.table_catalog, g.table_schema, g.table_name
+  FROM privilege_grants g, unnest(CASE WHEN g.privilege_type = 'ALL PRIVILEGES'
+                                       THEN ['USE CATALOG', 'USE SCHEMA', 'SELECT']
+                                       ELSE [g.privilege_type] END) u(p)),
+readers AS (
+  SELECT a.* FROM aud a
+  WHERE EXISTS (SELECT 1 FROM held h WHERE h.audience = a.audience AND h.privilege_type = 'USE CATALOG'
+                AND h.table_catalog = 'corebank' AND h.table_schema IS NULL AND h.table_name IS NULL)
+    AND EXISTS (SELECT 1 FROM held h WHERE h.audience = a.audience AND h.privilege_type = 'USE SCHEMA'
+                AND h.table_catalog = 'corebank' AND h.table_name IS NULL
+                AND (h.table_schema IS NULL OR h.table_schema = 'gold'))
+    AND EXISTS (SELECT 1 FROM held h WHERE h.audience = a.audience AND h.privilege_type = 'SELECT'
+                AND h.table_catalog = 'corebank' AND (h.table_schema IS NULL OR h.table_schema = 'gold')
+                AND (h.table_name IS NULL OR h.table_name = 'customer_360'))
+    AND EXISTS (SELECT 1 FROM catalog_columns k WHERE k.table_catalog = 'corebank'
+                AND k.table_schema = 'gold' AND k.table_name = 'customer_360'))
+SELECT r.audience, c.customer_id,
+       CASE WHEN r.privileged THEN c.email ELSE '***@' || string_split(c.email, '@')[2] END AS email,
+       CASE WHEN r.privileged THEN c.phone ELSE 'XXX-XXX-' || right(c.phone, 4) END AS phone,
+       CASE WHEN r.privileged THEN c.ssn ELSE 'XXX-XX-' || right(c.ssn, 4) END AS ssn,
+       c.flagged_txn_count, c.total_txn_amount
+FROM readers r, c360 c
+WHERE NOT r.investigator OR c.flagged_txn_count > 0

@@ -1,0 +1,2 @@
+{{quarantined_silver}}
+{{data_quality_results}}
