@@ -38,34 +38,62 @@ def flagged_share(flag: Column) -> Column:
     return F.round(F.try_divide(flagged * F.lit(100), rows), 2)
 
 
+# -- individual checks: aggregate Columns that share one scan per table --------
+
+def row_count_check(name: str) -> Column:
+    """PASS when the table has rows."""
+    return _metric(name, F.count(F.lit(1)), "pass_if_positive")
+
+
+def duplicate_keys_check(key: str, name: str) -> Column:
+    """Rows minus distinct keys (a NULL key counts as surplus); PASS when 0."""
+    return _metric(name, F.count(F.lit(1)) - F.count_distinct(key), "pass_if_zero")
+
+
+def nulls_check(column: str, name: str) -> Column:
+    """Rows with NULL in ``column``; PASS when 0."""
+    return _metric(name, F.count_if(F.col(column).isNull()), "pass_if_zero")
+
+
+def invalid_values_check(predicate: Column, name: str) -> Column:
+    """Rows for which ``predicate`` (the invalid condition) holds; PASS when 0."""
+    return _metric(name, F.count_if(predicate.eqNullSafe(True)), "pass_if_zero")
+
+
+def rate_check(predicate: Column, name: str) -> Column:
+    """Share of rows, in %, for which ``predicate`` holds; always INFO."""
+    return _metric(name, flagged_share(predicate), "info")
+
+
+def run_checks(df: DataFrame, checks: list[Column]) -> DataFrame:
+    """Evaluate ``checks`` in one aggregate over ``df``; one result row per check."""
+    names = [f"_c{i}" for i in range(len(checks))]
+    agg = df.agg(*[c.alias(n) for c, n in zip(checks, names)])
+    return agg.select(F.inline(F.array(*names)))
+
+
+def orphans_check(child: DataFrame, parent: DataFrame, key: str, name: str,
+                  skewed: bool = False) -> DataFrame:
+    """Child rows whose ``key`` matches no parent (NULL included); PASS when 0."""
+    missing = orphans(child.select(key), parent.select(key), key, skewed=skewed)
+    return run_checks(missing, [_metric(name, F.count(F.lit(1)), "pass_if_zero")])
+
+
 def dq_results(customers: DataFrame, accounts: DataFrame, txns: DataFrame,
                as_of: str = AS_OF_DEFAULT) -> DataFrame:
-    """Nine check rows with ``checked_at = as_of``."""
-    cust = customers.agg(
-        _metric("customers_row_count", F.count(F.lit(1)), "pass_if_positive").alias("m1"),
-        _metric("customers_duplicate_ids",
-                F.count(F.lit(1)) - F.count_distinct("customer_id"), "pass_if_zero").alias("m2"),
-        _metric("null_email_customers", F.count_if(F.col("email").isNull()), "pass_if_zero").alias("m3"),
-    )
-    acct = accounts.agg(
-        _metric("accounts_row_count", F.count(F.lit(1)), "pass_if_positive").alias("m1"))
-    txn = txns.agg(
-        _metric("transactions_row_count", F.count(F.lit(1)), "pass_if_positive").alias("m1"),
-        _metric("non_positive_amount_transactions",
-                F.count_if(F.col("amount") <= 0), "pass_if_zero").alias("m2"),
-        _metric("flagged_transaction_pct", flagged_share(F.col("is_flagged")), "info").alias("m3"),
-    )
-    orphan_acc = orphans(accounts.select("customer_id"), customers.select("customer_id"),
-                         "customer_id").agg(
-        _metric("orphan_accounts_missing_customer", F.count(F.lit(1)), "pass_if_zero").alias("m1"))
-    orphan_txn = orphans(txns.select("account_id"), accounts.select("account_id"), "account_id",
-                         skewed=True).agg(
-        _metric("orphan_transactions_missing_account", F.count(F.lit(1)), "pass_if_zero").alias("m1"))
-    parts = [cust.select(F.inline(F.array("m1", "m2", "m3"))),
-             acct.select(F.inline(F.array("m1"))),
-             txn.select(F.inline(F.array("m1", "m2", "m3"))),
-             orphan_acc.select(F.inline(F.array("m1"))),
-             orphan_txn.select(F.inline(F.array("m1")))]
+    """Nine check rows with ``checked_at = as_of``: one aggregate per table, two anti joins."""
+    parts = [
+        run_checks(customers, [row_count_check("customers_row_count"),
+                               duplicate_keys_check("customer_id", "customers_duplicate_ids"),
+                               nulls_check("email", "null_email_customers")]),
+        run_checks(accounts, [row_count_check("accounts_row_count")]),
+        run_checks(txns, [row_count_check("transactions_row_count"),
+                          invalid_values_check(F.col("amount") <= 0, "non_positive_amount_transactions"),
+                          rate_check(F.col("is_flagged"), "flagged_transaction_pct")]),
+        orphans_check(accounts, customers, "customer_id", "orphan_accounts_missing_customer"),
+        orphans_check(txns, accounts, "account_id", "orphan_transactions_missing_account",
+                      skewed=True),
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

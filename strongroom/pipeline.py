@@ -24,9 +24,9 @@ from pyspark.sql import types as T
 from strongroom.operators import constraints, governance, marts, observe, quality
 from strongroom.operators.conform import conform_accounts, conform_customers, conform_transactions
 from strongroom.operators.ingest import land_arrivals, land_feed
-from strongroom.schemas import AS_OF_DEFAULT, FEEDS
+from strongroom.schemas import AS_OF_DEFAULT, FEEDS, SILVER
 from strongroom.sources.feeds import check_feed_types, feed_path, read_feed
-from strongroom.sources.tables import TableStore
+from strongroom.sources.tables import TableStore, overwrite_typed
 
 STAGES = ["setup", "bronze", "silver", "gold", "governance", "quality", "observe"]
 SUCCEEDED, FAILED, SKIPPED = "SUCCEEDED", "FAILED", "SKIPPED"
@@ -75,9 +75,10 @@ class MedallionRun:
                 {"customers": c, "accounts": a, "transactions": t}, self.as_of)
             if found:
                 raise constraints.SilverViolation(f"silver blocked by {found}")
-        s.replace(c, "silver.customers")
-        s.replace(a, "silver.accounts")
-        s.replace(t, "silver.transactions")
+        # the blocking check or the quarantine split above already guarantees the
+        # required columns, so the typed write does not scan for NULLs again
+        for table, df in (("customers", c), ("accounts", a), ("transactions", t)):
+            overwrite_typed(s, df, f"silver.{table}", SILVER[table])
 
     def _feed(self, name: str) -> DataFrame:
         return read_feed(self.spark, self.landing, name)

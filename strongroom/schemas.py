@@ -131,3 +131,21 @@ REQUIRED_COLUMNS: dict[str, list[str]] = {
 
 # Account statuses silver accepts.
 VALID_STATUSES = ["ACTIVE", "DORMANT", "CLOSED"]
+
+
+def _with(base: T.StructType, *extra: tuple[str, T.DataType], replace: dict | None = None) -> T.StructType:
+    fields = [T.StructField(f.name, (replace or {}).get(f.name, f.dataType), True) for f in base.fields]
+    return T.StructType(fields + [T.StructField(n, t, True) for n, t in extra])
+
+
+# Declared silver tables.
+SILVER_CUSTOMERS = _with(CUSTOMERS_RAW, ("_ingested_at", TS))
+SILVER_ACCOUNTS = _with(ACCOUNTS_RAW, ("_ingested_at", TS))
+SILVER_TRANSACTIONS = T.StructType(
+    [T.StructField(f.name, MONEY if f.name == "amount" else f.dataType, True)
+     for f in TRANSACTIONS_RAW.fields if f.name != "received_at"]
+    + [T.StructField(n, t, True) for n, t in [
+        ("is_foreign", T.BooleanType()), ("is_high_value", T.BooleanType()),
+        ("is_flagged", T.BooleanType()), ("flagged_reason", T.StringType()), ("_ingested_at", TS)]])
+SILVER: dict[str, T.StructType] = {
+    "customers": SILVER_CUSTOMERS, "accounts": SILVER_ACCOUNTS, "transactions": SILVER_TRANSACTIONS}

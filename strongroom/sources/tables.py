@@ -161,3 +161,27 @@ class TableStore:
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
+
+
+class NotNullViolation(ValueError):
+    """A required column holds NULLs; the table was not written."""
+
+
+def overwrite_typed(store: TableStore, df: DataFrame, name: str, schema: T.StructType,
+                    required: list[str] = ()) -> str:
+    """Replace table ``name`` with ``df`` cast to the declared ``schema``, by position.
+
+    Columns are matched by position, as an INSERT into a declared table would,
+    and cast to the declared types. NULLs in ``required`` columns block the
+    write (one aggregate, checked before anything is written).
+    """
+    if len(df.columns) != len(schema.fields):
+        raise ValueError(f"{name}: {len(df.columns)} columns for {len(schema.fields)} declared")
+    typed = df.select(*[F.col(src).cast(f.dataType).alias(f.name)
+                        for src, f in zip(df.columns, schema.fields)])
+    if required:
+        nulls = typed.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required]).first()
+        bad = {c: nulls[c] for c in required if nulls[c]}
+        if bad:
+            raise NotNullViolation(f"{name}: NULLs in required columns {bad}")
+    return store.replace(typed, name)

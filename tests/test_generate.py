@@ -1,0 +1,49 @@
+"""The synthetic feeds reproduce the published volumes and alert counts."""
+
+from __future__ import annotations
+
+from decimal import Decimal
+
+from pyspark.sql import functions as F
+
+from strongroom.operators import marts, quality
+from strongroom.operators.conform import conform_accounts, conform_customers, conform_transactions
+from strongroom.sources.generate import generate_feeds
+
+
+def test_default_volumes_and_alerts(spark):
+    feeds = generate_feeds(spark, num_partitions=4)
+    c = conform_customers(feeds["customers_raw"])
+    a = conform_accounts(feeds["accounts_raw"])
+    t = conform_transactions(feeds["transactions_raw"])
+    assert (c.count(), a.count(), t.count()) == (2000, 3500, 80000)
+    alerts = marts.fraud_alerts(c, a, t)
+    assert alerts.count() == 378
+    reasons = {r.flagged_reason: r["count"] for r in alerts.groupBy("flagged_reason").count().collect()}
+    assert reasons == {"High value + foreign country": 89, "High value transaction": 71,
+                       "Elevated foreign transaction": 218}
+    seg = {r.risk_segment: r["count"] for r in c.groupBy("risk_segment").count().collect()}
+    assert seg == {"low": 1400, "medium": 400, "high": 200}
+    status = {r.status: r["count"] for r in a.groupBy("status").count().collect()}
+    assert status == {"ACTIVE": 2100, "DORMANT": 700, "CLOSED": 700}
+    dq = {r.check_name: (r.metric_value, r.status) for r in quality.dq_results(c, a, t).collect()}
+    assert dq["flagged_transaction_pct"] == (Decimal("0.47"), "INFO")
+    assert all(s == "PASS" for n, (_, s) in dq.items() if n != "flagged_transaction_pct")
+
+
+def test_sample_rows(spark):
+    feeds = generate_feeds(spark, num_partitions=2)
+    c1 = feeds["customers_raw"].where("customer_id = 1").first()
+    assert (c1.first_name, c1.last_name, c1.email, c1.phone, c1.ssn, str(c1.dob), c1.address,
+            c1.city, c1.state, c1.zip, c1.risk_segment) == \
+        ("David", "Jackson", "david.jackson1@example.com", "+1-203-197-1911", "100104729",
+         "1959-10-12", "117 Main St", "Los Angeles", "CA", "10271", "low")
+    a1 = feeds["accounts_raw"].where("account_id = 1").first()
+    assert (a1.customer_id, a1.account_type, str(a1.open_date), a1.status, a1.branch_country) == \
+        (32, "SAVINGS", "2015-04-08", "ACTIVE", "RUS")
+    t = conform_transactions(feeds["transactions_raw"]).where(F.col("transaction_id").isin(1, 500, 2000, 2690))
+    got = {r.transaction_id: (r.account_id, str(r.amount), r.country, r.flagged_reason) for r in t.collect()}
+    assert got[1] == (54, "5.37", "USA", None)
+    assert got[500] == (2001, "5065.00", "USA", "High value transaction")
+    assert got[2000] == (1001, "5110.00", "GBR", "High value + foreign country")
+    assert got[2690] == (2571, "1000.30", "RUS", "Elevated foreign transaction")
