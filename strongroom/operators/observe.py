@@ -49,25 +49,34 @@ def latest_event_per_principal(audit: DataFrame) -> DataFrame:
     return latest_per_key(events, ["principal"], "event_time")
 
 
-def distinct_events(audit: DataFrame) -> DataFrame:
-    """One row per event id; repeated deliveries are identical rows."""
-    return audit.dropDuplicates(["event_id"])
+def distinct_events(audit: DataFrame, *columns) -> DataFrame:
+    """One row per event id, projected to ``columns``.
+
+    Repeated deliveries of an event are identical rows, so dropping duplicate
+    projected rows (with ``event_id`` among them) is the same as keeping one
+    row per event id. Grouping on plain columns stays a hash aggregate that
+    combines map-side, where deduplicating on the id alone would carry the
+    nested columns through a sort.
+    """
+    return audit.select(F.col("event_id"), *columns).distinct()
 
 
 def access_denied_events(audit: DataFrame) -> DataFrame:
     """Per principal and day: denied (403) events and distinct objects attempted."""
-    denied = distinct_events(audit.where(F.col("status_code") == 403))
-    return denied.groupBy(_email().alias("principal"),
-                          F.to_date("event_time").alias("event_date")).agg(
+    denied = distinct_events(audit.where(F.col("status_code") == 403),
+                             _email().alias("principal"), F.to_date("event_time").alias("event_date"),
+                             _object_name().alias("object_name"))
+    return denied.groupBy("principal", "event_date").agg(
         F.count(F.lit(1)).alias("denied_count"),
-        F.count_distinct(_object_name()).alias("distinct_objects"))
+        F.count_distinct("object_name").alias("distinct_objects"))
 
 
 def audit_activity_by_principal_day(audit: DataFrame) -> DataFrame:
     """Per principal, day and service: events, distinct actions, failures (status ≥ 400)."""
-    events = distinct_events(audit)
-    return events.groupBy(_email().alias("principal"), F.to_date("event_time").alias("event_date"),
-                          "service_name").agg(
+    events = distinct_events(audit, _email().alias("principal"),
+                             F.to_date("event_time").alias("event_date"), "service_name",
+                             "action_name", "status_code")
+    return events.groupBy("principal", "event_date", "service_name").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("action_name").alias("actions"),
         F.count_if(F.col("status_code") >= 400).alias("failures"))

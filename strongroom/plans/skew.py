@@ -2,57 +2,79 @@
 
 A sort-merge join sends every row of a key to one task, so a key holding a
 third of a fact table makes one task do a third of the work. ``hot_key_join``
-finds such keys from a small sample of the fact side's key column, joins their
-rows against a broadcast of the matching dimension rows (at most one per hot
-key, since the dimension is keyed), and joins all other rows with an ordinary
-shuffle join. Every fact row goes through exactly one of the two branches, so
-the result is the full join; the hot-key list only decides the route.
+finds such keys from a small sample of the fact side's key column and salts
+them: each fact row of a hot key gets one of ``SALTS`` salt values (from a
+hash of the row, so a recomputed task assigns the same salt), and the
+dimension rows of hot keys are replicated once per salt. The join then runs on
+``(key, salt)``, which spreads a hot key over ``SALTS`` tasks. Cold keys keep
+salt 0 and a single dimension copy. Both sides are scanned once; only the
+dimension rows of hot keys are copied, at most ``MAX_HOT_KEYS × SALTS`` rows.
+Every fact row meets exactly one copy of its dimension row, so the result is
+the plain join, row for row.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A key is hot when its sampled share of rows is at least this fraction.
 HOT_SHARE = 0.01
 # Sampled share of the fact side used to find hot keys.
 SAMPLE_FRACTION = 0.01
-# The hot-key list is broadcast, so it is bounded; at HOT_SHARE no more than
-# 1 / HOT_SHARE keys can qualify, and any key beyond the bound is simply
-# joined by the shuffle branch.
+# The hot-key list is a literal in the plan, so it is bounded; at HOT_SHARE no
+# more than 1 / HOT_SHARE keys can qualify.
 MAX_HOT_KEYS = 1000
+# Tasks a hot key is spread over.
+SALTS = 32
+
+_SALT = "_salt"
 
 
 def find_hot_keys(fact: DataFrame, key: str, share: float = HOT_SHARE,
                   fraction: float = SAMPLE_FRACTION, seed: int = 17) -> list:
-    """Keys whose estimated share of ``fact``'s rows is at least ``share``."""
-    sample = fact.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
-    counts = sample.groupBy(key).count()
-    total = sample.count()
-    if total == 0:
-        return []
-    rows = (counts.where(F.col("count") >= F.lit(max(share * total, 2.0)))
-            .orderBy(F.col("count").desc()).limit(MAX_HOT_KEYS).collect())
+    """Keys whose estimated share of ``fact``'s rows is at least ``share``.
+
+    Reads only the key column of a Bernoulli sample; the per-key counts stay
+    distributed and only the keys above the share reach the driver.
+    """
+    counts = (fact.select(key).where(F.col(key).isNotNull())
+              .sample(fraction=fraction, seed=seed).groupBy(key).count().cache())
+    try:
+        total = counts.agg(F.sum("count")).first()[0]
+        if not total:
+            return []
+        rows = (counts.where(F.col("count") >= F.lit(max(share * total, 2.0)))
+                .orderBy(F.col("count").desc()).limit(MAX_HOT_KEYS).collect())
+    finally:
+        counts.unpersist()
     return [r[key] for r in rows]
 
 
-def hot_key_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                 hot_keys: list | None = None) -> DataFrame:
-    """``fact.join(dim, key, how)`` with hot keys routed through a broadcast.
+def hot_key_join(fact: DataFrame, dim: DataFrame, key: str | list[str], how: str = "inner",
+                 hot_keys: list | None = None, salts: int = SALTS,
+                 hot_on: str | None = None) -> DataFrame:
+    """``fact.join(dim, key, how)`` with hot keys salted across ``salts`` tasks.
 
-    ``dim`` must hold at most one row per ``key`` (a conformed dimension), which
-    bounds the broadcast side by the number of hot keys. ``how`` is one of
-    ``inner``, ``left``, ``left_semi`` and ``left_anti``: joins that keep fact
-    rows only, so the two branches never produce the same output row.
+    ``key`` is a column or a list of columns; ``dim`` must hold at most one row
+    per key (a conformed dimension or an aggregate on the key). Hot values are
+    looked for in ``hot_on`` (the first key column by default). ``how`` is one
+    of ``inner``, ``left``, ``left_semi`` and ``left_anti``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
-    hot = find_hot_keys(fact, key) if hot_keys is None else hot_keys
+    keys = [key] if isinstance(key, str) else list(key)
+    hot_col = hot_on or keys[0]
+    hot = find_hot_keys(fact, hot_col) if hot_keys is None else hot_keys
     if not hot:
-        return fact.join(dim, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_dim = dim.where(is_hot)
-    hot_part = fact.where(is_hot).join(F.broadcast(hot_dim), key, how)
-    cold_part = fact.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
+        return fact.join(dim, keys, how)
+    is_hot = F.col(hot_col).isin(hot)
+    atomic = [f.name for f in fact.schema.fields
+              if not isinstance(f.dataType, (T.MapType, T.ArrayType, T.StructType))]
+    row_hash = F.xxhash64(*[F.col(c) for c in atomic])
+    salted_fact = fact.withColumn(
+        _SALT, F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_dim = dim.withColumn(_SALT, F.explode(copies))
+    return salted_fact.join(salted_dim, keys + [_SALT], how).drop(_SALT)
