@@ -30,6 +30,13 @@ from strongroom.sources.tables import TableStore, overwrite_typed
 
 STAGES = ["setup", "bronze", "silver", "gold", "governance", "quality", "observe"]
 SUCCEEDED, FAILED, SKIPPED = "SUCCEEDED", "FAILED", "SKIPPED"
+RUNNING, ENDED = "RUNNING", "ENDED"
+# Stage name of the records that open and close a run in the log.
+RUN_MARKER = "_run"
+
+
+class RunInProgress(RuntimeError):
+    """Another run into the same store has started and not ended."""
 
 _LOG = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("stage", T.StringType()),
                      T.StructField("status", T.StringType()), T.StructField("at", T.StringType()),
@@ -134,6 +141,16 @@ class MedallionRun:
         self.store.append(self.spark.createDataFrame([(run_id, stage, status, at, detail)], _LOG),
                           "runs.stage_log")
 
+    def open_runs(self) -> set[str]:
+        """Runs that started and have not ended (running, or stopped before the end)."""
+        if not self.store.exists("runs.stage_log"):
+            return set()
+        rows = (self.store.read("runs.stage_log").where(F.col("stage") == RUN_MARKER)
+                .groupBy("run_id").agg(F.count_if(F.col("status") == RUNNING).alias("started"),
+                                       F.count_if(F.col("status") == ENDED).alias("ended"))
+                .where("started > ended").collect())
+        return {r.run_id for r in rows}
+
     def finished_stages(self, run_id: str) -> set[str]:
         if not self.store.exists("runs.stage_log"):
             return set()
@@ -150,6 +167,11 @@ class MedallionRun:
         with the same ``run_id`` resumes them.
         """
         run_id = run_id or uuid.uuid4().hex
+        others = self.open_runs() - {run_id}
+        if others:
+            raise RunInProgress(f"run {sorted(others)[0]} has not ended; resume it with its run_id")
+        if run_id not in self.open_runs():
+            self._log(run_id, RUN_MARKER, RUNNING)
         done = self.finished_stages(run_id)
         statuses, blocked = [], False
         for stage in STAGES:
@@ -170,6 +192,9 @@ class MedallionRun:
                 statuses.append((stage, SUCCEEDED))
             if stage == stop_after:
                 blocked = True
+        # a run ends when it completes or fails; a deliberate stop leaves it open to resume
+        if all(st == SUCCEEDED for _, st in statuses) or any(st == FAILED for _, st in statuses):
+            self._log(run_id, RUN_MARKER, ENDED)
         self.last_run_id = run_id
         return statuses
 

@@ -31,12 +31,15 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Raises if the session names none: a job must not fall back to a folder
-    that only one machine can see.
+    A folder set with ``SparkContext.setCheckpointDir`` is used when the
+    setting is absent. Raises if neither exists: a job must not fall back to a
+    folder that only one machine can see.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not path:
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     return path.rstrip("/")
@@ -52,3 +55,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
+
+
+def has_shared_dir(spark: SparkSession) -> bool:
+    try:
+        shared_dir(spark)
+        return True
+    except RuntimeError:
+        return False

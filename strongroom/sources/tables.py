@@ -139,7 +139,8 @@ class TableStore:
                     else:
                         s.only = [v for v in s.only if v not in values]
                 sources.append(_Source(c.path, c.part_col, only=list(values)))
-        return sources
+        # folders whose every partition has been superseded contribute nothing
+        return [s for s in sources if s.only is None or s.only]
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows."""

@@ -73,3 +73,32 @@ def test_upsert_is_idempotent_and_order_free(spark):
             ingest.upsert_customers(spark, store, halves[i])
         results.append(spark_rows(ingest.served(store.read("silver.customers"))))
     assert results[0] == results[1]
+
+
+def test_pipeline_runs_one_at_a_time_and_resumes(spark):
+    from strongroom.pipeline import MedallionRun, RunInProgress
+    store = _store(spark)
+    run = MedallionRun(spark, data_dir("odd"), store, quarantine=True)
+    first = dict(run.run(stop_after="bronze"))
+    assert first["bronze"] == "SUCCEEDED" and first["silver"] == "SKIPPED"
+    with pytest.raises(RunInProgress):
+        MedallionRun(spark, data_dir("odd"), store, quarantine=True).run()
+    resumed = dict(run.run(run_id=run.last_run_id))
+    assert set(resumed.values()) == {"SUCCEEDED"}
+    log = store.read("runs.stage_log").where(F.col("run_id") == run.last_run_id)
+    # finished stages are not redone: each stage succeeded exactly once
+    counts = {r.stage: r["count"] for r in log.where("status = 'SUCCEEDED'").groupBy("stage").count().collect()}
+    assert all(v == 1 for v in counts.values()) and len(counts) == 7
+    fresh = _store(spark)
+    MedallionRun(spark, data_dir("odd"), fresh, quarantine=True).run()
+    for name in ["silver.customers", "gold.customer_360", "gold.fraud_alerts", "governance.dq_results"]:
+        assert spark_rows(store.read(name)) == spark_rows(fresh.read(name))
+
+
+def test_blocking_pipeline_keeps_previous_silver(spark):
+    from strongroom.pipeline import MedallionRun
+    store = _store(spark)
+    store.replace(spark.createDataFrame([(1,)], "customer_id long"), "silver.customers")
+    statuses = dict(MedallionRun(spark, data_dir("odd"), store).run())
+    assert statuses["silver"] == "FAILED" and statuses["gold"] == "SKIPPED"
+    assert [r.customer_id for r in store.read("silver.customers").collect()] == [1]
