@@ -102,6 +102,17 @@ def governed_customer_360(c360: DataFrame, members: DataFrame, grants: DataFrame
     return apply_policy(c360, privileged, investigator)
 
 
+def register_governed_view(spark, c360: DataFrame, members: DataFrame, grants: DataFrame,
+                           columns: DataFrame, principal: str, view: str = "customer_360",
+                           catalog: str = "corebank") -> None:
+    """Expose customer 360 to ``principal``'s SQL as a temporary view, already governed.
+
+    A caller without read access gets :class:`AccessDenied` and no view.
+    """
+    governed = governed_customer_360(c360, members, grants, columns, principal, catalog, refuse=True)
+    governed.createOrReplaceTempView(view)
+
+
 def audience_access(grants: DataFrame, columns: DataFrame, audience: str,
                     catalog: str = "corebank") -> bool:
     """Whether a member of ``audience`` alone, with no direct grant, can read customer 360."""

@@ -103,42 +103,61 @@ def fraud_alerts_stream(spark: SparkSession, landing_dir: str, customers: DataFr
 def monthly_summary_stream(spark: SparkSession, landing_dir: str, accounts: DataFrame,
                            store: TableStore, checkpoint: str, as_of: str = AS_OF_DEFAULT,
                            trigger: dict | None = None, max_files_per_trigger: int | None = 4,
-                           table: str = "gold.monthly_activity") -> StreamingQuery:
-    """Keep per-account monthly partial sums current as transactions arrive.
-
-    Each micro-batch is reduced to partial sums per account and month, added
-    to the stored sums of just the months it touches, and committed with its
-    batch id. A late row lands in its own month's partition, however late.
-    :func:`monthly_summary_from_activity` turns the sums into the summary.
+                           table: str = "gold.monthly_transaction_summary") -> StreamingQuery:
+    """Keep the gold monthly summary current as transactions arrive.
+
+    Each micro-batch is conformed and reduced to partial sums per account and
+    month (map-side), joined to the silver accounts at that grain, added to
+    the stored rows of just the months it touches, and committed with its
+    batch id; the average is recomputed from the summed totals and counts. A
+    late row lands in its own month, however late; no streaming state or
+    watermark is kept. The stored table carries two bookkeeping columns,
+    ``amount_count`` and ``_month_key``; :func:`served_monthly_summary`
+    drops them.
     """
     rows = read_arrivals(spark, landing_dir, "transactions_raw", max_files_per_trigger)
+    types = accounts.select("account_id", "account_type")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        partial = marts.monthly_activity(conform_transactions(batch, as_of))
-        partial = partial.withColumn("_month_key", F.coalesce(
-            F.col("txn_month").cast("string"), F.lit("none")))
+        partial = (marts.monthly_activity(conform_transactions(batch, as_of))
+                   .join(types, "account_id", "inner")
+                   .withColumn("_month_key", F.coalesce(F.col("txn_month").cast("string"), F.lit("none"))))
         touched = [r[0] for r in partial.select("_month_key").distinct().collect()]
         if not touched:
             return
-        merged = partial
+        merged = partial.select(*_SUM_COLUMNS)
         if store.exists(table):
-            stored = store.read(table).where(F.col("_month_key").isin(touched))
-            merged = stored.unionByName(partial)
-        key = ["account_id", "_month_key"]
-        merged = merged.groupBy(*key).agg(
+            stored = store.read(table).where(F.col("_month_key").isin(touched)).select(*_SUM_COLUMNS)
+            merged = stored.unionByName(merged)
+        sums = merged.groupBy("account_id", "account_type", "_month_key").agg(
             F.first("txn_month", ignorenulls=True).alias("txn_month"),
-            F.sum("txn_count").alias("txn_count"), F.sum("amount_count").alias("amount_count"),
-            F.sum("total_amount").alias("total_amount"),
-            F.sum("flagged_txn_count").alias("flagged_txn_count"))
-        store.replace_partitions(merged, table, "_month_key", touched, mark=batch_mark(batch_id))
+            *[F.sum(c).alias(c) for c in ["txn_count", "amount_count", "total_amount",
+                                           "flagged_txn_count"]])
+        store.replace_partitions(_finish(sums), table, "_month_key", touched,
+                                 mark=batch_mark(batch_id))
 
     return _start(rows, checkpoint, trigger, "monthly_summary",
                   batch_fn=idempotent(store, table, write))
 
 
-def monthly_summary_from_activity(activity: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The gold monthly summary from stored partial sums and the silver accounts."""
-    return marts.finish_monthly(activity.drop("_month_key"), accounts)
+_SUM_COLUMNS = ["account_id", "account_type", "_month_key", "txn_month", "txn_count", "amount_count",
+                "total_amount", "flagged_txn_count"]
+
+
+def _finish(sums: DataFrame) -> DataFrame:
+    return sums.select(
+        "account_id", "account_type", "txn_month",
+        F.col("txn_count").cast("bigint").alias("txn_count"),
+        F.col("total_amount").cast(marts.TOTAL).alias("total_amount"),
+        F.when(F.col("amount_count") > 0,
+               marts.exact_average(F.col("total_amount"), F.col("amount_count"))).alias("avg_amount"),
+        F.col("flagged_txn_count").cast("bigint").alias("flagged_txn_count"),
+        F.col("amount_count").cast("bigint").alias("amount_count"), "_month_key")
+
+
+def served_monthly_summary(stored: DataFrame) -> DataFrame:
+    """The stored streaming summary without its bookkeeping columns."""
+    return stored.drop("amount_count", "_month_key")
 
 
 def land_audit_events_stream(spark: SparkSession, landing_dir: str, store: TableStore,

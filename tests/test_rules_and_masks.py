@@ -101,3 +101,26 @@ def test_policy_filters_before_masking(spark):
     both = apply_policy(c360, privileged=True, investigator=True).collect()
     assert [(r.customer_id, r.ssn) for r in both] == [(2, "987654321")]
     assert apply_policy(c360, privileged=True, investigator=False).count() == 2
+
+
+def test_governed_view_for_sql_users(spark):
+    from strongroom import jobs
+    from strongroom.operators.governance import AccessDenied, register_governed_view
+    from strongroom.sources.feeds import read_feed
+    from tests.conftest import data_dir
+    root = data_dir("odd")
+
+    def f(name):
+        return read_feed(spark, root, name)
+    c360 = jobs.customer_360(spark, root)
+    members = f("group_members")
+    analyst = (members.groupBy("principal").agg(F.collect_set("group_name").alias("g"))
+               .where(F.array_contains("g", "analysts") & (F.size("g") == 1)).first().principal)
+    register_governed_view(spark, c360, members, f("privilege_grants"), f("catalog_columns"), analyst,
+                           view="governed_c360")
+    rows = spark.sql("SELECT ssn FROM governed_c360 WHERE ssn IS NOT NULL").collect()
+    assert rows and all(r.ssn.startswith("XXX-XX-") for r in rows)
+    assert spark.table("governed_c360").count() == c360.count()
+    with pytest.raises(AccessDenied):
+        register_governed_view(spark, c360, members, f("privilege_grants"), f("catalog_columns"),
+                               "nobody@nowhere.invalid", view="governed_c360_denied")

@@ -58,7 +58,7 @@ def test_stream_dedup_alerts_and_monthly(spark):
     assert spark_rows(store.read("bronze.transactions_latest").drop("_bucket")) == \
         spark_rows(jobs.dedup_transactions(spark, data_dir("odd")))
     assert spark_rows(store.read("gold.fraud_alerts")) == spark_rows(jobs.fraud_alerts(spark, data_dir("odd")))
-    monthly = sjobs.monthly_summary_from_activity(store.read("gold.monthly_activity"), a)
+    monthly = sjobs.served_monthly_summary(store.read("gold.monthly_transaction_summary"))
     assert spark_rows(monthly) == spark_rows(jobs.monthly_transaction_summary(spark, data_dir("odd")))
 
 
