@@ -26,7 +26,7 @@ from strongroom.operators.conform import conform_accounts, conform_customers, co
 from strongroom.operators.ingest import land_arrivals, land_feed
 from strongroom.schemas import AS_OF_DEFAULT, FEEDS, SILVER
 from strongroom.sources.feeds import check_feed_types, feed_path, read_feed
-from strongroom.sources.tables import TableStore, overwrite_typed
+from strongroom.sources.tables import TableStore
 
 STAGES = ["setup", "bronze", "silver", "gold", "governance", "quality", "observe"]
 SUCCEEDED, FAILED, SKIPPED = "SUCCEEDED", "FAILED", "SKIPPED"
@@ -66,26 +66,55 @@ class MedallionRun:
             land_arrivals(self.spark, feed, self.store, until.strftime("%Y-%m-%d %H:%M:%S.%f"))
 
     def silver(self) -> None:
+        """Conform, check and write silver with one pass over each bronze table.
+
+        Conformed rows are tagged with the rules they break and written once,
+        split by validity. Blocking mode commits the valid part as silver only
+        when the invalid part is empty, and otherwise raises with the counts;
+        quarantine mode commits the valid part as silver and the invalid part
+        as ``quarantine.<table>``.
+        """
         s = self.store
-        c = conform_customers(s.read("bronze.customers_raw"), self.as_of)
-        a = conform_accounts(s.read("bronze.accounts_raw"), self.as_of)
-        t = conform_transactions(s.read("bronze.transactions_raw"), self.as_of)
-        if self.quarantine:
-            c, c_bad = constraints.quarantine_customers(c, self.as_of)
-            a, a_bad = constraints.quarantine_accounts(a)
-            t, t_bad = constraints.quarantine_transactions(t)
-            s.replace(c_bad, "quarantine.customers")
-            s.replace(a_bad, "quarantine.accounts")
-            s.replace(t_bad, "quarantine.transactions")
-        else:
-            found = constraints.blocking_violations(
-                {"customers": c, "accounts": a, "transactions": t}, self.as_of)
-            if found:
-                raise constraints.SilverViolation(f"silver blocked by {found}")
-        # the blocking check or the quarantine split above already guarantees the
-        # required columns, so the typed write does not scan for NULLs again
-        for table, df in (("customers", c), ("accounts", a), ("transactions", t)):
-            overwrite_typed(s, df, f"silver.{table}", SILVER[table])
+        conformed = {
+            "customers": (conform_customers(s.read("bronze.customers_raw"), self.as_of),
+                          constraints.customer_violations(self.as_of),
+                          ["customer_id", "email", "ssn", "dob", "violations"]),
+            "accounts": (conform_accounts(s.read("bronze.accounts_raw"), self.as_of),
+                         constraints.account_violations(),
+                         ["account_id", "customer_id", "status", "violations"]),
+            "transactions": (conform_transactions(s.read("bronze.transactions_raw"), self.as_of),
+                             constraints.transaction_violations(),
+                             ["transaction_id", "account_id", "txn_timestamp", "amount", "currency",
+                              "violations"]),
+        }
+        parts, found = {}, {}
+        for table, (df, violations, _) in conformed.items():
+            if df.schema != SILVER[table]:
+                df = df.select(*[F.col(f.name).cast(f.dataType) for f in SILVER[table].fields])
+            tagged = df.withColumn("violations", violations).withColumn(
+                "_valid", F.size("violations") == 0)
+            path = s.write_folder(tagged, f"staging.{table}", partition_by="_valid")
+            valid, invalid = f"{path}/_valid=true", f"{path}/_valid=false"
+            parts[table] = (valid if s.path_exists(valid) else None,
+                            invalid if s.path_exists(invalid) else None, tagged.schema)
+            if parts[table][1] and not self.quarantine:
+                counts = (self.spark.read.parquet(invalid)
+                          .select(F.explode("violations").alias("rule")).groupBy("rule").count())
+                found.update({f"{table}.{r.rule}": r["count"] for r in counts.collect()})
+        if found:
+            raise constraints.SilverViolation(f"silver blocked by {found}")
+        for table, (valid, invalid, schema) in parts.items():
+            if valid:
+                s.commit_folder(f"silver.{table}", valid, SILVER[table])
+            else:
+                s.replace(self.spark.createDataFrame([], SILVER[table]), f"silver.{table}")
+            if self.quarantine:
+                keep = conformed[table][2]
+                rejected_schema = T.StructType([schema[c] for c in keep])
+                if invalid:
+                    s.commit_folder(f"quarantine.{table}", invalid, rejected_schema)
+                else:
+                    s.replace(self.spark.createDataFrame([], rejected_schema), f"quarantine.{table}")
 
     def _feed(self, name: str) -> DataFrame:
         return read_feed(self.spark, self.landing, name)

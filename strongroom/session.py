@@ -18,6 +18,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # partitioned writes with few partition values (validity, month) keep one
+    # open file per value instead of sorting every task's rows by the value
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 

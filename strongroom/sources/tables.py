@@ -115,6 +115,30 @@ class TableStore:
                      part_values=[str(v) for v in values], mark=mark)
         return path
 
+    def write_folder(self, df: DataFrame, name: str, partition_by: str | None = None) -> str:
+        """Write ``df`` to a fresh folder under ``name`` without committing it anywhere."""
+        path = f"{self.location(name)}/w-{self._seq()}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
+        return path
+
+    def commit_folder(self, name: str, path: str, schema: T.StructType) -> None:
+        """Make an already written folder the whole table ``name``, read with ``schema``.
+
+        Lets one write serve several tables, for example the two partitions of
+        a folder split by a validity flag, with no copy.
+        """
+        self._commit(name, "replace", path, schema)
+
+    def path_exists(self, path: str) -> bool:
+        """Whether ``path`` exists on its file system (a metadata call, no data read)."""
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hpath))
+
     # -- reads -----------------------------------------------------------
     def exists(self, name: str) -> bool:
         return bool(self._commits(name))
