@@ -139,6 +139,15 @@ class TableStore:
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(hpath))
 
+    def compact(self, name: str, partition_by: str | None = None) -> str:
+        """Rewrite the current rows as one version.
+
+        Many appends or partition replacements (a long-running stream commits
+        once per micro-batch) leave many small folders; compacting turns them
+        into one replace, so later reads resolve a single folder.
+        """
+        return self.replace(self.read(name), name, partition_by=partition_by)
+
     # -- reads -----------------------------------------------------------
     def exists(self, name: str) -> bool:
         return bool(self._commits(name))

@@ -102,3 +102,13 @@ def test_blocking_pipeline_keeps_previous_silver(spark):
     statuses = dict(MedallionRun(spark, data_dir("odd"), store).run())
     assert statuses["silver"] == "FAILED" and statuses["gold"] == "SKIPPED"
     assert [r.customer_id for r in store.read("silver.customers").collect()] == [1]
+
+
+def test_compact_keeps_rows_and_marks(spark):
+    store = _store(spark)
+    for i in range(4):
+        store.append(spark.range(i * 10, i * 10 + 10), "t.a", mark=f"m{i}")
+    before = spark_rows(store.read("t.a"))
+    store.compact("t.a")
+    assert spark_rows(store.read("t.a")) == before
+    assert store.last_mark("t.a") == "m3"
