@@ -97,13 +97,17 @@ def quarantine_transactions(spark: SparkSession, root: str, as_of: str = AS_OF_D
 
 
 def _batches_by_year(feed: DataFrame, column: str, groups: int) -> list[F.Column]:
-    """Filters cutting ``feed`` into ``groups`` batches of interleaved years, then the undated rows.
+    """Filters cutting ``feed`` into up to ``groups`` batches of consecutive years, newest
+    first, then one batch of the undated rows; together they cover every row.
 
     Rows that share a version value share a year, so they land in the same
-    batch; interleaving makes older rows arrive after newer ones.
+    batch; newest first makes older versions arrive after newer ones. Only the
+    distinct years reach the driver.
     """
-    year = F.year(column)
-    return [F.pmod(year, F.lit(groups)) == g for g in range(groups)] + [F.col(column).isNull()]
+    years = sorted(r[0] for r in feed.select(F.year(column)).distinct().collect() if r[0] is not None)
+    size = max(1, -(-len(years) // groups))
+    chunks = [years[i:i + size] for i in range(0, len(years), size)]
+    return [F.year(column).between(c[0], c[-1]) for c in reversed(chunks)] + [F.col(column).isNull()]
 
 
 def upsert_customers(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
