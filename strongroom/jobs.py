@@ -411,6 +411,20 @@ def run_medallion_quarantined(spark: SparkSession, root: str, as_of: str = AS_OF
     return store.read("governance.dq_results")
 
 
+def pipeline_lineage(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """Run the quarantining pipeline and summarise the table lineage it recorded.
+
+    Every silver, gold and quality write names its inputs; the edges land in
+    ``system.lineage_events`` in the layout of the platform's lineage log, so
+    :func:`lineage_edge_summary` reports on them directly.
+    """
+    store = _store(spark, "medallion")
+    MedallionRun(spark, root, store, as_of, quarantine=True).run()
+    return observe.lineage_edge_summary(store.read("system.lineage_events")).select(
+        "source_table_full_name", "source_type", "target_table_full_name", "target_type",
+        "target_table_catalog", "observations", "runs")
+
+
 def restart_medallion(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT,
                       stop_after: str = "silver") -> DataFrame:
     """Stop a quarantining run after ``stop_after``, resume it, and report each stage.

@@ -24,10 +24,14 @@ from pyspark.sql import types as T
 from strongroom.operators import constraints, governance, marts, observe, quality
 from strongroom.operators.conform import conform_accounts, conform_customers, conform_transactions
 from strongroom.operators.ingest import land_arrivals, land_feed
-from strongroom.schemas import AS_OF_DEFAULT, FEEDS, SILVER
+from strongroom.schemas import AS_OF_DEFAULT, FEEDS, LINEAGE_EVENTS, SILVER
 from strongroom.sources.feeds import check_feed_types, feed_path, read_feed
 from strongroom.sources.tables import TableStore
 
+# The bronze table each silver table is conformed from.
+BRONZE_OF = {"customers": "bronze.customers_raw", "accounts": "bronze.accounts_raw",
+             "transactions": "bronze.transactions_raw"}
+
 STAGES = ["setup", "bronze", "silver", "gold", "governance", "quality", "observe"]
 SUCCEEDED, FAILED, SKIPPED = "SUCCEEDED", "FAILED", "SKIPPED"
 RUNNING, ENDED = "RUNNING", "ENDED"
@@ -50,6 +54,18 @@ class MedallionRun:
                  as_of: str = AS_OF_DEFAULT, quarantine: bool = False, catalog: str = "corebank"):
         self.spark, self.landing, self.store = spark, landing_root, store
         self.as_of, self.quarantine, self.catalog = as_of, quarantine, catalog
+        self.run_id: str | None = None
+
+    def _lineage(self, target: str, sources: list[str]) -> None:
+        """Record that ``target`` was written from ``sources`` in this run.
+
+        Rows follow the platform's lineage log layout, so the lineage reports
+        run unchanged over the pipeline's own history.
+        """
+        at = datetime.now(timezone.utc).replace(tzinfo=None)
+        rows = [(f"{self.catalog}.{src}", "TABLE", f"{self.catalog}.{target}", "TABLE", self.catalog, at,
+                 self.run_id) for src in sources]
+        self.store.append(self.spark.createDataFrame(rows, LINEAGE_EVENTS), "system.lineage_events")
 
     # -- stages ---------------------------------------------------------------
     def setup(self) -> None:
@@ -108,6 +124,7 @@ class MedallionRun:
                 s.commit_folder(f"silver.{table}", valid, SILVER[table])
             else:
                 s.replace(self.spark.createDataFrame([], SILVER[table]), f"silver.{table}")
+            self._lineage(f"silver.{table}", [BRONZE_OF[table]])
             if self.quarantine:
                 keep = conformed[table][2]
                 rejected_schema = T.StructType([schema[c] for c in keep])
@@ -125,10 +142,14 @@ class MedallionRun:
 
     def gold(self) -> None:
         c, a, t = self._silver()
+        every = ["silver.customers", "silver.accounts", "silver.transactions"]
         self.store.replace(marts.customer_360(c, a, t), "gold.customer_360")
+        self._lineage("gold.customer_360", every)
         self.store.replace(marts.monthly_transaction_summary(a, t), "gold.monthly_transaction_summary",
                            partition_by="txn_month")
+        self._lineage("gold.monthly_transaction_summary", every[1:])
         self.store.replace(marts.fraud_alerts(c, a, t), "gold.fraud_alerts")
+        self._lineage("gold.fraud_alerts", every)
 
     def governance(self) -> None:
         feed = self._feed
@@ -146,6 +167,8 @@ class MedallionRun:
         c, a, t = self._silver()
         results = quality.dq_results(c, a, t, self.as_of)
         self.store.replace(results, "governance.dq_results")
+        self._lineage("governance.dq_results", ["silver.customers", "silver.accounts",
+                                                "silver.transactions"])
         return quality.dq_report(self.store.read("governance.dq_results"))
 
     def observe(self) -> None:
@@ -196,6 +219,7 @@ class MedallionRun:
         with the same ``run_id`` resumes them.
         """
         run_id = run_id or uuid.uuid4().hex
+        self.run_id = run_id
         others = self.open_runs() - {run_id}
         if others:
             raise RunInProgress(f"run {sorted(others)[0]} has not ended; resume it with its run_id")
