@@ -36,8 +36,17 @@ AUDIENCES = ["data_engineers", "compliance_officers", "analysts", "fraud_investi
 
 # -- callers ----------------------------------------------------------------
 
+def group_membership(members: DataFrame, groups: list[str], name: str = "member") -> DataFrame:
+    """Per principal: whether it belongs to any of ``groups`` (exact names)."""
+    return members.groupBy("principal").agg(F.bool_or(F.col("group_name").isin(groups)).alias(name))
+
+
 def caller_privileges(members: DataFrame) -> DataFrame:
-    """Per principal: privileged, investigator and its sorted distinct groups."""
+    """Per principal: privileged, investigator and its sorted distinct groups.
+
+    One aggregate computes both memberships and the group list; the group list
+    is bounded by the number of groups.
+    """
     g = F.col("group_name")
     return members.groupBy("principal").agg(
         F.bool_or(g.isin(PRIVILEGED_GROUPS)).alias("privileged"),
