@@ -76,13 +76,10 @@ class TableStore:
          .coalesce(1).write.mode("append").json(self._log(name)))
 
     def _commits(self, name: str) -> list:
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).json(self._log(name))
-            return sorted(log.collect(), key=lambda r: r.seq)
-        except Exception as exc:  # no log yet means no table yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
+        if not self.path_exists(self._log(name)):
+            return []  # no log yet means no table yet
+        log = self.spark.read.schema(_LOG_SCHEMA).json(self._log(name))
+        return sorted(log.collect(), key=lambda r: r.seq)
 
     # -- writes ----------------------------------------------------------
     def replace(self, df: DataFrame, name: str, partition_by: str | None = None) -> str:

@@ -73,3 +73,17 @@ def test_stream_audit_events_once_per_event(spark):
     got = stores[root].read("platform.audit_events").drop("_event_date")
     expected = read_feed(spark, data_dir("odd"), "audit_events").dropDuplicates(["event_id"])
     assert spark_rows(got) == spark_rows(expected)
+
+
+def test_replayed_batch_id_is_skipped(spark):
+    from strongroom.streaming.sinks import batch_mark, idempotent
+    store = TableStore(spark, tempfile.mkdtemp(prefix="sink-"))
+
+    def write(batch, batch_id):
+        store.append(batch, "t.events", mark=batch_mark(batch_id))
+
+    sink = idempotent(store, "t.events", write)
+    sink(spark.range(3), 0)
+    sink(spark.range(3), 0)   # the same micro-batch delivered again after a restart
+    sink(spark.range(3, 5), 1)
+    assert sorted(r.id for r in store.read("t.events").collect()) == [0, 1, 2, 3, 4]
