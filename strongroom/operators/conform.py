@@ -58,13 +58,16 @@ TRANSACTION_COLUMNS = ["transaction_id", "account_id", "txn_timestamp", "amount"
 FLAG_COLUMNS = ["is_foreign", "is_high_value", "is_flagged", "flagged_reason"]
 
 
+def normalize_text(df: DataFrame, trim: list[str] = (), lower: list[str] = ()) -> DataFrame:
+    """Trim spaces from the ``trim`` columns; trim and lower-case the ``lower`` columns."""
+    changes = {c: trim_spaces(F.col(c)) for c in trim}
+    changes.update({c: tidy_email(F.col(c)) for c in lower})
+    return df.withColumns(changes) if changes else df
+
+
 def tidy_customer_text(df: DataFrame) -> DataFrame:
     """Trim both names; trim and lower-case the email. Nothing else changes."""
-    return df.withColumns({
-        "first_name": trim_spaces(F.col("first_name")),
-        "last_name": trim_spaces(F.col("last_name")),
-        "email": tidy_email(F.col("email")),
-    })
+    return normalize_text(df, trim=["first_name", "last_name"], lower=["email"])
 
 
 def conform_customers(raw: DataFrame, as_of: str = AS_OF_DEFAULT) -> DataFrame:
@@ -86,6 +89,11 @@ def flag_transactions(df: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataF
     return df.withColumns(rules.columns())
 
 
+def flag_reason(df: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
+    """Add ``flagged_reason`` alone: the first rule that holds, else NULL."""
+    return df.withColumn("flagged_reason", rules.reason(F.col("amount"), F.col("country")))
+
+
 def conform_transactions(raw: DataFrame, as_of: str = AS_OF_DEFAULT,
                          rules: FraudRules = DEFAULT_RULES) -> DataFrame:
     """Silver transactions: NULL ids dropped, flagged, amount in cents, stamped.

@@ -2,7 +2,7 @@
 
 Plain Parquet has no atomic replace: an overwrite that fails halfway loses the
 old rows. Each write here goes to a fresh folder, and only after the write has
-finished is one small record appended to the table's ``_commits`` log. Readers
+finished is one small record appended to the table's ``commit_log``. Readers
 resolve the log to the folders that make up the current table, so a failed or
 interrupted write is never seen and the previous contents stay in place.
 
@@ -61,7 +61,7 @@ class TableStore:
         return f"{self.root}/{name.replace('.', '/')}"
 
     def _log(self, name: str) -> str:
-        return f"{self.location(name)}/_commits"
+        return f"{self.location(name)}/commit_log"
 
     @staticmethod
     def _seq() -> str:
