@@ -14,7 +14,8 @@ Three kinds of commit exist:
 * ``partitions``: the folder, partitioned by one column, supersedes exactly
   the listed values of that column and leaves the other values untouched.
 
-The log is read with Spark and holds one row per commit, so resolving it is a
+The log holds one small JSON file per commit, written directly through the
+location's Hadoop file system and read back with Spark, so resolving it is a
 small, bounded read. Superseded folders are left for an operator's retention
 policy; this module never deletes data.
 """
@@ -70,10 +71,35 @@ class TableStore:
     def _commit(self, name: str, op: str, path: str, schema: T.StructType,
                 part_col: str | None = None, part_values: list | None = None,
                 mark: str | None = None) -> None:
-        row = (self._seq(), op, path, part_col,
-               None if part_values is None else json.dumps(part_values), mark, schema.json())
-        (self.spark.createDataFrame([row], _LOG_SCHEMA)
-         .coalesce(1).write.mode("append").json(self._log(name)))
+        """Append one commit record to the table's log.
+
+        The record is one small JSON file, written under a hidden temporary
+        name and renamed into place, so readers see it whole or not at all. It
+        goes through the Hadoop file system of the table's location (HDFS,
+        object stores, local), without a Spark job.
+        """
+        seq = self._seq()
+        record = {"seq": seq, "op": op, "path": path, "part_col": part_col,
+                  "part_values": None if part_values is None else json.dumps(part_values),
+                  "mark": mark, "schema": schema.json()}
+        log = self._log(name)
+        self._write_file(f"{log}/.{seq}.tmp", f"{log}/{seq}.json", json.dumps(record) + "\n")
+
+    def _hadoop_path(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _write_file(self, tmp: str, final: str, text: str) -> None:
+        tmp_path, fs = self._hadoop_path(tmp)
+        final_path, _ = self._hadoop_path(final)
+        out = fs.create(tmp_path, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        if not fs.rename(tmp_path, final_path):
+            raise OSError(f"could not commit {final}")
 
     def _commits(self, name: str) -> list:
         if not self.path_exists(self._log(name)):
@@ -131,9 +157,7 @@ class TableStore:
 
     def path_exists(self, path: str) -> bool:
         """Whether ``path`` exists on its file system (a metadata call, no data read)."""
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        hpath, fs = self._hadoop_path(path)
         return bool(fs.exists(hpath))
 
     def compact(self, name: str, partition_by: str | None = None) -> str:
