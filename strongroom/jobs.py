@@ -418,9 +418,9 @@ def pipeline_lineage(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT)
     ``system.lineage_events`` in the layout of the platform's lineage log, so
     :func:`lineage_edge_summary` reports on them directly.
     """
-    store = _store(spark, "medallion")
-    MedallionRun(spark, root, store, as_of, quarantine=True).run()
-    return observe.lineage_edge_summary(store.read("system.lineage_events")).select(
+    run = MedallionRun(spark, root, _store(spark, "medallion"), as_of, quarantine=True)
+    run.run()
+    return observe.lineage_edge_summary(run.lineage_events()).select(
         "source_table_full_name", "source_type", "target_table_full_name", "target_type",
         "target_table_catalog", "observations", "runs")
 

@@ -63,9 +63,15 @@ class MedallionRun:
         run unchanged over the pipeline's own history.
         """
         at = datetime.now(timezone.utc).replace(tzinfo=None)
-        rows = [(f"{self.catalog}.{src}", "TABLE", f"{self.catalog}.{target}", "TABLE", self.catalog, at,
-                 self.run_id) for src in sources]
-        self.store.append(self.spark.createDataFrame(rows, LINEAGE_EVENTS), "system.lineage_events")
+        self.store.append_records("system.lineage_events", [
+            {"source_table_full_name": f"{self.catalog}.{src}", "source_type": "TABLE",
+             "target_table_full_name": f"{self.catalog}.{target}", "target_type": "TABLE",
+             "target_table_catalog": self.catalog, "event_time": at, "entity_run_id": self.run_id}
+            for src in sources])
+
+    def lineage_events(self) -> DataFrame:
+        """Lineage edges recorded by runs into this store, in the lineage-log layout."""
+        return self.store.read_records("system.lineage_events", LINEAGE_EVENTS)
 
     # -- stages ---------------------------------------------------------------
     def setup(self) -> None:
@@ -190,23 +196,23 @@ class MedallionRun:
 
     def _log(self, run_id: str, stage: str, status: str, detail: str | None = None) -> None:
         at = datetime.now(timezone.utc).isoformat()
-        self.store.append(self.spark.createDataFrame([(run_id, stage, status, at, detail)], _LOG),
-                          "runs.stage_log")
+        self.store.append_records("runs.stage_log", [
+            {"run_id": run_id, "stage": stage, "status": status, "at": at, "detail": detail}])
+
+    def stage_log(self) -> DataFrame:
+        """Every stage outcome recorded in this store: run id, stage, status, time, detail."""
+        return self.store.read_records("runs.stage_log", _LOG)
 
     def open_runs(self) -> set[str]:
         """Runs that started and have not ended (running, or stopped before the end)."""
-        if not self.store.exists("runs.stage_log"):
-            return set()
-        rows = (self.store.read("runs.stage_log").where(F.col("stage") == RUN_MARKER)
+        rows = (self.stage_log().where(F.col("stage") == RUN_MARKER)
                 .groupBy("run_id").agg(F.count_if(F.col("status") == RUNNING).alias("started"),
                                        F.count_if(F.col("status") == ENDED).alias("ended"))
                 .where("started > ended").collect())
         return {r.run_id for r in rows}
 
     def finished_stages(self, run_id: str) -> set[str]:
-        if not self.store.exists("runs.stage_log"):
-            return set()
-        rows = (self.store.read("runs.stage_log")
+        rows = (self.stage_log()
                 .where((F.col("run_id") == run_id) & (F.col("status") == SUCCEEDED))
                 .select("stage").distinct().collect())
         return {r.stage for r in rows}

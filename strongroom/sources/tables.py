@@ -160,6 +160,26 @@ class TableStore:
         hpath, fs = self._hadoop_path(path)
         return bool(fs.exists(hpath))
 
+    # -- small append-only record logs ------------------------------------
+    def append_records(self, name: str, rows: list[dict]) -> None:
+        """Append small records (run logs, lineage edges) as one JSON file.
+
+        For bookkeeping rows written a few at a time, this avoids a Spark job
+        per append; the file appears whole or not at all.
+        """
+        seq = self._seq()
+        folder = f"{self.location(name)}/records"
+        text = "".join(json.dumps(r, default=_json_value) + "\n" for r in rows)
+        self._write_file(f"{folder}/.{seq}.tmp", f"{folder}/{seq}.json", text)
+
+    def read_records(self, name: str, schema: T.StructType) -> DataFrame:
+        """All records appended to ``name``, read with ``schema``."""
+        folder = f"{self.location(name)}/records"
+        if not self.path_exists(folder):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]") \
+            .json(folder)
+
     def compact(self, name: str, partition_by: str | None = None) -> str:
         """Rewrite the current rows as one version.
 
@@ -218,6 +238,13 @@ class TableStore:
         return out
 
 
+def _json_value(v):
+    """JSON form of record values: timestamps as ISO text."""
+    if hasattr(v, "isoformat"):
+        return v.isoformat()
+    raise TypeError(f"cannot store {type(v).__name__} in a record")
+
+
 class NotNullViolation(ValueError):
     """A required column holds NULLs; the table was not written."""
 

@@ -85,7 +85,7 @@ def test_pipeline_runs_one_at_a_time_and_resumes(spark):
         MedallionRun(spark, data_dir("odd"), store, quarantine=True).run()
     resumed = dict(run.run(run_id=run.last_run_id))
     assert set(resumed.values()) == {"SUCCEEDED"}
-    log = store.read("runs.stage_log").where(F.col("run_id") == run.last_run_id)
+    log = run.stage_log().where(F.col("run_id") == run.last_run_id)
     # finished stages are not redone: each stage succeeded exactly once
     counts = {r.stage: r["count"] for r in log.where("status = 'SUCCEEDED'").groupBy("stage").count().collect()}
     assert all(v == 1 for v in counts.values()) and len(counts) == 7
