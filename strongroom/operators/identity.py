@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.text import ssn_digits
 from strongroom.plans.graph import bipartite_components
+from strongroom.plans.skew import hot_key_join
 
 
 def identifier_links(customers: DataFrame) -> DataFrame:
@@ -49,6 +50,7 @@ def identity_clusters(customers: DataFrame, checkpoint: bool = True) -> DataFram
         F.col("customer_id").alias("left"), F.concat_ws(":", "kind", "value").alias("right"))
     comp = bipartite_components(links, checkpoint=checkpoint)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (comp.join(sizes, "component", "inner").where(F.col("cluster_size") >= 2)
+    # one giant cluster would make its id a hot join key, so hot ids are salted
+    return (hot_key_join(comp, sizes.where(F.col("cluster_size") >= 2), "component", "inner")
             .select(F.col("left").alias("customer_id"), F.col("component").alias("cluster_id"),
                     F.col("cluster_size").cast("bigint").alias("cluster_size")))

@@ -72,6 +72,7 @@ def test_masks(spark):
     assert got[0][2] == "a@b@c"
 
 
+# invented principals and group rows, made up for the test
 MEMBERS = [("eng@x.org", "data_engineers"), ("ana@x.org", "analysts"), ("inv@x.org", "fraud_investigators"),
            ("both@x.org", "fraud_investigators"), ("both@x.org", "compliance_officers"),
            ("adm@x.org", "admins"), ("adm@x.org", "analysts"), ("ANA@x.org", "Analysts"),
@@ -91,6 +92,7 @@ def test_caller_privileges(spark):
 
 
 def test_policy_filters_before_masking(spark):
+    # invented customers, made up for the test
     c360 = spark.createDataFrame([(1, "123456789", "a@b.com", "5551234", 0),
                                   (2, "987654321", "c@d.com", "5559876", 3)],
                                  "customer_id long, ssn string, email string, phone string, "

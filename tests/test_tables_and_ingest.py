@@ -43,7 +43,7 @@ def test_land_feed_type_mismatch_keeps_previous(spark):
     ingest.land_feed(spark, data_dir("odd"), "accounts_raw", store)
     before = store.read("bronze.accounts_raw").count()
     folder = tempfile.mkdtemp(prefix="feed-")
-    # a feed whose account_id arrives as text
+    # a deliberately broken feed, made up for the test: account_id arrives as text
     spark.createDataFrame([("x", 1)], "account_id string, customer_id long") \
         .write.parquet(os.path.join(folder, "accounts_raw.parquet"))
     with pytest.raises(ValueError):
