@@ -26,3 +26,59 @@ def test_segments_assign_every_active_customer(spark):
     seg = jobs.customer_behavior_segments(spark, folder)
     assert seg.count() == seg.select("customer_id").distinct().count()
     assert 1 <= seg.select("segment").distinct().count() <= 5
+
+
+def test_anomaly_scores_match_a_pandas_recomputation(spark):
+    import math
+
+    import pandas as pd
+
+    from strongroom.operators.anomaly import AMOUNT_WEIGHT, FOREIGN_WEIGHT, MERCHANT_WEIGHT, MIN_HISTORY
+    folder = data_dir("odd")
+    _, a, t = jobs.silver_frames(spark, folder)
+    tx = t.select("transaction_id", "account_id", "merchant", "amount", "is_foreign").toPandas()
+    known = set(r.account_id for r in a.select("account_id").collect())
+    tx = tx[tx.account_id.isin(known)].copy()
+    tx["la"] = tx.amount.map(lambda v: None if v is None else math.log1p(abs(float(v))))
+    prof = tx.groupby("account_id").la.agg(["count", "mean", lambda s: s.std(ddof=0)])
+    prof.columns = ["history", "mu", "sigma"]
+    habit = tx.groupby(["account_id", "merchant"], dropna=False).size().rename("at_m")
+    expected = {}
+    for r in tx.itertuples():
+        p = prof.loc[r.account_id]
+        if p.history < MIN_HISTORY or r.la is None or pd.isna(r.la):
+            continue
+        z = (r.la - p.mu) / max(p.sigma, 0.1)
+        share = 0.0 if pd.isna(r.merchant) else habit.loc[(r.account_id, r.merchant)] / p.history
+        expected.setdefault(r.transaction_id, []).append(
+            AMOUNT_WEIGHT * max(z, 0.0) + MERCHANT_WEIGHT * (1 - share) + FOREIGN_WEIGHT * (r.is_foreign is True))
+    got = {}
+    for r in jobs.transaction_anomaly_scores(spark, folder).where("anomaly_score IS NOT NULL").collect():
+        got.setdefault(r.transaction_id, []).append(r.anomaly_score)
+    assert set(got) == set(expected)
+    for k, v in expected.items():
+        assert sorted(round(x, 6) for x in got[k]) == sorted(round(x, 6) for x in v)
+
+
+def test_behaviour_features_match_a_pandas_recomputation(spark):
+    import math
+
+    from strongroom.operators.anomaly import customer_behaviour
+    folder = data_dir("odd")
+    c, a, t = jobs.silver_frames(spark, folder)
+    got = {r.customer_id: r for r in customer_behaviour(c, a, t).collect()}
+    tx = t.select("account_id", "amount", "channel", "is_foreign").toPandas()
+    owners = a.select("account_id", "customer_id").toPandas()
+    cust = set(r.customer_id for r in c.select("customer_id").collect())
+    m = tx.merge(owners, on="account_id")
+    m = m[m.customer_id.isin(cust)]
+    for cid, g in m.groupby("customer_id"):
+        n = len(g)
+        amt = sum(float(x) for x in g.amount if x is not None)
+        r = got[cid]
+        assert abs(r.log_txn_count - math.log1p(n)) < 1e-9
+        assert abs(r.log_mean_amount - math.log1p(abs(amt) / n)) < 1e-9
+        assert abs(r.foreign_share - sum(1 for x in g.is_foreign if x is True) / n) < 1e-9
+        online = sum(1 for ch in g.channel if ch is not None and ch.strip().upper() == "ONLINE")
+        assert abs(r.share_online - online / n) < 1e-9
+    assert set(got) == set(m.customer_id.unique())
