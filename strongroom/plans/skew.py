@@ -28,17 +28,29 @@ SAMPLE_FRACTION = 0.01
 MAX_HOT_KEYS = 1000
 # Tasks a hot key is spread over.
 SALTS = 32
+# Below this estimated size a whole fact side fits in a few tasks, so skew
+# cannot hurt and the sample is not worth its two small jobs.
+MIN_SALTING_BYTES = 256 * 1024 * 1024
 
 _SALT = "_salt"
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes; no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def find_hot_keys(fact: DataFrame, key: str, share: float = HOT_SHARE,
                   fraction: float = SAMPLE_FRACTION, seed: int = 17) -> list:
     """Keys whose estimated share of ``fact``'s rows is at least ``share``.
 
     Reads only the key column of a Bernoulli sample; the per-key counts stay
-    distributed and only the keys above the share reach the driver.
+    distributed and only the keys above the share reach the driver. Inputs
+    the optimizer estimates below ``MIN_SALTING_BYTES`` have no hot keys to
+    worry about and are not sampled.
     """
+    if estimated_bytes(fact) < MIN_SALTING_BYTES:
+        return []
     counts = (fact.select(key).where(F.col(key).isNotNull())
               .sample(fraction=fraction, seed=seed).groupBy(key).count().cache())
     try:
