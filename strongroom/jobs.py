@@ -121,7 +121,7 @@ def upsert_customers(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT)
     batches = _batches_by_year(feed, "created_at", 3)
     for cond in batches + batches[:1]:
         ingest.upsert_customers(spark, store, feed.where(cond), as_of)
-    return ingest.served(store.read("silver.customers"))
+    return ingest.read_merged(store, "silver.customers", "customer_id", "created_at")
 
 
 def upsert_accounts(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
@@ -131,7 +131,7 @@ def upsert_accounts(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT)
     batches = _batches_by_year(feed, "open_date", 3)
     for cond in batches + batches[:1]:
         ingest.upsert_accounts(spark, store, feed.where(cond), as_of)
-    return ingest.served(store.read("silver.accounts"))
+    return ingest.read_merged(store, "silver.accounts", "account_id", "open_date")
 
 
 def upsert_transactions(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT,
@@ -146,7 +146,7 @@ def upsert_transactions(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAU
         if mark is not None:
             batch = batch.where(F.col("received_at") > F.lit(mark).cast("timestamp_ntz"))
         ingest.upsert_transactions(spark, store, batch, as_of, mark=until)
-    return ingest.served(store.read("silver.transactions"))
+    return ingest.read_merged(store, "silver.transactions", "transaction_id", "_received_at")
 
 
 # -- constraints and profiles -------------------------------------------------

@@ -4,15 +4,15 @@ Bronze tables are replaced whole, or appended in arrival order with a
 progress mark stored in the same commit as the rows, so a stopped load resumes
 after the last committed batch and a repeated load adds nothing.
 
-Silver upserts keep the table bucketed by a hash of its key. A batch only
-reads and rewrites the buckets its keys fall in (partition pruning on the
-read, partition replacement on the write), so a small late batch costs a few
-buckets, not the whole table.
+Silver upserts merge on read: a batch appends its newest row per key as a
+delta, readers keep the newest version per key, and every few batches the
+deltas are compacted into one version bucketed by key hash. A batch costs its
+own size, not the table's.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strongroom.functions.text import as_of_literal
@@ -80,27 +80,41 @@ def bucket_of(key: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+# Appended deltas a merged table may hold before it is compacted into one version.
+MAX_DELTAS = 8
+_SEQ = "_seq"
+
+
 def merge_by_key(spark: SparkSession, store: TableStore, table: str, incoming: DataFrame,
                  key: str, version: str, buckets: int = DEFAULT_BUCKETS,
                  mark: str | None = None) -> None:
     """Merge ``incoming`` (one row per key) into ``table``; greater ``version`` wins.
 
-    A stored row is replaced only by an incoming row with a greater version, or
-    by one with a version when the stored version is NULL; on a tie the stored
-    row stays, so merging the same batch twice changes nothing.
+    Merge on read: the batch is appended as a delta, tagged with a commit
+    sequence number, and readers (:func:`read_merged`) keep per key the row
+    with the greatest version, the earliest committed row winning ties. So a
+    stored row is replaced only by a row with a greater version (or one with a
+    version where the stored one is NULL), and merging the same batch twice
+    changes nothing. Writing costs the batch, not the table; after
+    ``MAX_DELTAS`` deltas the table is compacted into one version, bucketed by
+    key hash so later reads shuffle per bucket.
     """
-    incoming = incoming.withColumn(BUCKET, bucket_of(key, buckets))
-    touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
-    if not touched:
-        return
-    rows = incoming.withColumn("_src", F.lit(1))
-    if store.exists(table):
-        stored = store.read(table).where(F.col(BUCKET).isin(touched)).withColumn("_src", F.lit(0))
-        rows = stored.unionByName(rows)
-    from pyspark.sql import Window
-    w = Window.partitionBy(key).orderBy(F.col(version).desc_nulls_last(), F.col("_src").asc())
-    merged = rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_src")
-    store.replace_partitions(merged, table, BUCKET, touched, mark=mark)
+    seq = store.commit_count(table)
+    delta = (incoming.withColumn(BUCKET, bucket_of(key, buckets))
+             .withColumn(_SEQ, F.lit(seq).cast("long")))
+    store.append(delta, table, mark=mark, partition_by=BUCKET)
+    if store.source_count(table) > MAX_DELTAS:
+        merged = read_merged(store, table, key, version, keep_bookkeeping=True)
+        store.replace(merged.withColumn(_SEQ, F.lit(0).cast("long")), table, partition_by=BUCKET)
+
+
+def read_merged(store: TableStore, table: str, key: str, version: str,
+                keep_bookkeeping: bool = False) -> DataFrame:
+    """The merged table: per key, the greatest version, earliest commit on ties."""
+    rows = store.read(table)
+    w = Window.partitionBy(key).orderBy(F.col(version).desc_nulls_last(), F.col(_SEQ).asc())
+    latest = rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    return latest if keep_bookkeeping else served(latest)
 
 
 def upsert_customers(spark: SparkSession, store: TableStore, batch: DataFrame,

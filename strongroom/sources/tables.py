@@ -193,6 +193,14 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self._commits(name))
 
+    def commit_count(self, name: str) -> int:
+        """Commits made to ``name`` so far (a sequence number for the next one)."""
+        return len(self._commits(name))
+
+    def source_count(self, name: str) -> int:
+        """Folders the current version of ``name`` is read from."""
+        return len(self._sources(self._commits(name)))
+
     def last_mark(self, name: str) -> str | None:
         """Progress mark of the latest commit that carried one, or None."""
         marks = [c.mark for c in self._commits(name) if c.mark is not None]

@@ -60,11 +60,13 @@ def dedup_transactions_stream(spark: SparkSession, landing_dir: str, store: Tabl
                               checkpoint: str, trigger: dict | None = None,
                               max_files_per_trigger: int | None = 4,
                               table: str = "bronze.transactions_latest") -> StreamingQuery:
-    """Keep the latest arrival per transaction id in a bucketed table, batch by batch.
+    """Keep the latest arrival per transaction id, batch by batch.
 
-    Each micro-batch is merged by key into only the buckets its ids fall in,
-    so a redelivery days later still replaces (or loses to) the stored row
-    without any streaming state or watermark.
+    Each micro-batch's newest row per id is merged into the table (merge on
+    read, see :func:`strongroom.operators.ingest.merge_by_key`), so a
+    redelivery days later still replaces, or loses to, the stored row without
+    any streaming state or watermark; read the table with
+    :func:`strongroom.operators.ingest.read_merged`.
     """
     rows = read_arrivals(spark, landing_dir, "transactions_raw", max_files_per_trigger)
 

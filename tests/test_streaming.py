@@ -55,7 +55,8 @@ def test_stream_dedup_alerts_and_monthly(spark):
 
     root = _run(start, spark, "transactions_raw", "received_at")
     store = stores[root]
-    assert spark_rows(store.read("bronze.transactions_latest").drop("_bucket")) == \
+    from strongroom.operators.ingest import read_merged
+    assert spark_rows(read_merged(store, "bronze.transactions_latest", "transaction_id", "received_at")) == \
         spark_rows(jobs.dedup_transactions(spark, data_dir("odd")))
     assert spark_rows(store.read("gold.fraud_alerts")) == spark_rows(jobs.fraud_alerts(spark, data_dir("odd")))
     monthly = sjobs.served_monthly_summary(store.read("gold.monthly_transaction_summary"))

@@ -71,7 +71,8 @@ def test_upsert_is_idempotent_and_order_free(spark):
         store = _store(spark)
         for i in order:
             ingest.upsert_customers(spark, store, halves[i])
-        results.append(spark_rows(ingest.served(store.read("silver.customers"))))
+        results.append(spark_rows(ingest.read_merged(store, "silver.customers", "customer_id",
+                                                     "created_at")))
     assert results[0] == results[1]
 
 
@@ -112,3 +113,17 @@ def test_compact_keeps_rows_and_marks(spark):
     store.compact("t.a")
     assert spark_rows(store.read("t.a")) == before
     assert store.last_mark("t.a") == "m3"
+
+
+def test_many_upsert_batches_compact_to_the_same_rows(spark):
+    from strongroom.operators.conform import conform_customers
+    store = _store(spark)
+    feed = read_feed(spark, data_dir("odd"), "customers_raw")
+    # thirteen batches (each calendar month, then the undated rows): more than a merged
+    # table keeps as deltas, so it is compacted along the way
+    batches = [F.month("created_at") == m for m in range(12, 0, -1)] + [F.col("created_at").isNull()]
+    for cond in batches:
+        ingest.upsert_customers(spark, store, feed.where(cond))
+    assert store.source_count("silver.customers") <= ingest.MAX_DELTAS
+    got = ingest.read_merged(store, "silver.customers", "customer_id", "created_at")
+    assert spark_rows(got) == spark_rows(conform_customers(feed))
