@@ -40,10 +40,12 @@ def silver_frames(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT):
 # -- landing ------------------------------------------------------------------
 
 def land_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Replace bronze customers with the customer feed, unchanged, read with its declared types."""
     return ingest.land_feed(spark, root, "customers_raw", _store(spark, "land"))
 
 
 def land_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Replace bronze accounts with the account feed, unchanged, read with its declared types."""
     return ingest.land_feed(spark, root, "accounts_raw", _store(spark, "land"))
 
 
@@ -65,22 +67,27 @@ def land_transactions(spark: SparkSession, root: str, unit: str = "month") -> Da
 # -- silver -------------------------------------------------------------------
 
 def conform_customers(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """Silver customers: NULL ids dropped, newest version per id, names and email tidied, stamped."""
     return _conform_customers(read_feed(spark, root, "customers_raw"), as_of)
 
 
 def conform_accounts(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """Silver accounts: NULL ids dropped, latest open date per id, values unchanged, stamped."""
     return _conform_accounts(read_feed(spark, root, "accounts_raw"), as_of)
 
 
 def conform_transactions(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """Silver transactions: NULL ids dropped, fraud flags and reason, amount in cents, stamped."""
     return _conform_transactions(read_feed(spark, root, "transactions_raw"), as_of)
 
 
 def dedup_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """One row per transaction id from the raw feed: its latest arrival."""
     return _dedup_transactions(read_feed(spark, root, "transactions_raw"))
 
 
 def quarantine_customers(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """Split conformed customers into silver and a quarantine table; return the quarantined rows."""
     valid, rejected = constraints.quarantine_customers(conform_customers(spark, root, as_of), as_of)
     store = _store(spark, "quarantine")
     store.replace(valid, "silver.customers")
@@ -89,6 +96,7 @@ def quarantine_customers(spark: SparkSession, root: str, as_of: str = AS_OF_DEFA
 
 
 def quarantine_transactions(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """Split conformed transactions into silver and a quarantine table; return the quarantined rows."""
     valid, rejected = constraints.quarantine_transactions(conform_transactions(spark, root, as_of))
     store = _store(spark, "quarantine")
     store.replace(valid, "silver.transactions")
@@ -111,10 +119,10 @@ def _batches_by_year(feed: DataFrame, column: str, groups: int) -> list[F.Column
 
 
 def upsert_customers(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
-    """Merge the customer feed in batches of interleaved ``created_at`` years.
+    """Merge the customer feed in batches of ``created_at`` year ranges, newest first.
 
-    Older versions arrive after newer ones, and the last batch is merged twice
-    to show that a rerun changes nothing.
+    Older versions arrive after newer ones, and the first batch is merged again
+    at the end to show that a rerun changes nothing.
     """
     store = _store(spark, "upsert")
     feed = read_feed(spark, root, "customers_raw")
@@ -125,7 +133,7 @@ def upsert_customers(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT)
 
 
 def upsert_accounts(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
-    """Merge the account feed in batches of interleaved ``open_date`` years, one twice."""
+    """Merge the account feed in batches of ``open_date`` year ranges, newest first, one twice."""
     store = _store(spark, "upsert")
     feed = read_feed(spark, root, "accounts_raw")
     batches = _batches_by_year(feed, "open_date", 3)
@@ -152,11 +160,13 @@ def upsert_transactions(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAU
 # -- constraints and profiles -------------------------------------------------
 
 def not_null_violations(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """NULL counts of every required silver column, the check that blocks a silver write."""
     c, a, t = silver_frames(spark, root, as_of)
     return constraints.not_null_violations({"customers": c, "accounts": a, "transactions": t})
 
 
 def primary_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Key values repeated, or NULL, in each raw feed."""
     f = lambda n: read_feed(spark, root, n)
     return constraints.primary_key_violations({
         "customers_raw": (f("customers_raw"), "customer_id"),
@@ -165,14 +175,17 @@ def primary_key_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def foreign_key_violations(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """Silver accounts without a customer and transactions without an account."""
     return constraints.foreign_key_violations(*silver_frames(spark, root, as_of))
 
 
 def check_violations(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """Silver rows breaking a named check: birth date not past, unknown status, amount not positive."""
     return constraints.check_violations(*silver_frames(spark, root, as_of), as_of=as_of)
 
 
 def dq_results(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """Compute, persist and return the nine silver quality checks, sorted for reporting."""
     store = _store(spark, "quality")
     store.replace(quality.dq_results(*silver_frames(spark, root, as_of), as_of=as_of),
                   "governance.dq_results")
@@ -180,23 +193,28 @@ def dq_results(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> Da
 
 
 def raw_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Row and NULL counts of every column of the three raw feeds."""
     return profiling.null_profile({n: read_feed(spark, root, n)
                                    for n in ["customers_raw", "accounts_raw", "transactions_raw"]})
 
 
 def duplicate_transaction_report(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction ids delivered more than once, with copies, amounts and arrival span."""
     return profiling.duplicate_transaction_report(read_feed(spark, root, "transactions_raw"))
 
 
 def late_arrival_report(spark: SparkSession, root: str, lateness: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Per transaction date: rows, rows later than the lateness bound, and the greatest lag."""
     return profiling.late_arrival_report(read_feed(spark, root, "transactions_raw"), lateness)
 
 
 def shared_identifier_pairs(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """Pairs of customers sharing a nine-digit SSN or an exact phone number."""
     return identity.shared_identifier_pairs(conform_customers(spark, root, as_of))
 
 
 def identity_clusters(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """Customers grouped into clusters linked through shared SSNs or phones."""
     ensure_checkpoint_dir(spark)
     return identity.identity_clusters(conform_customers(spark, root, as_of))
 
@@ -204,15 +222,18 @@ def identity_clusters(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT
 # -- gold ---------------------------------------------------------------------
 
 def customer_360(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """The gold customer 360 table computed from the feeds."""
     return marts.customer_360(*silver_frames(spark, root, as_of))
 
 
 def monthly_transaction_summary(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """The gold per-account monthly summary computed from the feeds."""
     _, a, t = silver_frames(spark, root, as_of)
     return marts.monthly_transaction_summary(a, t)
 
 
 def fraud_alerts(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """The gold fraud alert table computed from the feeds."""
     return marts.fraud_alerts(*silver_frames(spark, root, as_of))
 
 
@@ -229,74 +250,90 @@ def refresh_monthly_summary(spark: SparkSession, root: str, month: str = "2025-1
 
 
 def flagged_rate_by_channel_month(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """Rows, flagged rows and flagged share per channel and month."""
     return analytics.flagged_rate_by_channel_month(conform_transactions(spark, root, as_of))
 
 
 def top_merchants_by_flagged_amount(spark: SparkSession, root: str, k: int = 20,
                                     as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """The k merchants with the largest alert amounts."""
     return analytics.top_merchants_by_flagged_amount(fraud_alerts(spark, root, as_of), k)
 
 
 def foreign_exposure_by_country(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """Foreign transaction counts, amounts, flagged rows and customers per country."""
     _, a, t = silver_frames(spark, root, as_of)
     return analytics.foreign_exposure_by_country(t, a)
 
 
 def inactive_account_activity(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """Transactions posted to accounts that are not ACTIVE, per account."""
     _, a, t = silver_frames(spark, root, as_of)
     return analytics.inactive_account_activity(a, t)
 
 
 def investigator_alert_queue(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """One line per customer with alerts, for the fraud investigators."""
     return analytics.investigator_alert_queue(fraud_alerts(spark, root, as_of))
 
 
 def flag_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Alert counts by reason under a grid of rule thresholds."""
     return analytics.flag_threshold_sweep(read_feed(spark, root, "transactions_raw"))
 
 
 def approx_distinct_merchants_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Sketched distinct merchants per month."""
     return analytics.approx_distinct_merchants_by_month(conform_transactions(spark, root))
 
 
 def approx_amount_percentiles_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Sketched 50th, 90th and 99th amount percentiles per transaction type."""
     return analytics.approx_amount_percentiles_by_type(conform_transactions(spark, root))
 
 
 def approx_top_merchants(spark: SparkSession, root: str) -> DataFrame:
+    """Merchants holding at least one percent of transactions."""
     return analytics.approx_top_merchants(conform_transactions(spark, root))
 
 
 def approx_daily_active_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Sketched distinct transacting accounts per day."""
     return analytics.approx_daily_active_accounts(conform_transactions(spark, root))
 
 
 def sample_transactions_by_channel(spark: SparkSession, root: str, fraction: float = 0.01,
                                    seed: int = 7) -> DataFrame:
+    """A reproducible Bernoulli sample of conformed transactions for manual review."""
     return analytics.sample_transactions(conform_transactions(spark, root), fraction, seed)
 
 
 def transaction_anomaly_scores(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """Every transaction of a known account scored against the account's own pattern."""
     _, a, t = silver_frames(spark, root, as_of)
     return anomaly.transaction_anomaly_scores(a, t)
 
 
 def customer_behavior_segments(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """Customers clustered into behaviour segments for risk review."""
     return anomaly.customer_behavior_segments(*silver_frames(spark, root, as_of))
 
 
 # -- governance ---------------------------------------------------------------
 
 def caller_privileges(spark: SparkSession, root: str) -> DataFrame:
+    """Each principal's privileged and investigator flags and its groups."""
     return governance.caller_privileges(read_feed(spark, root, "group_members"))
 
 
 def mask_customer_pii(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """Each customer's SSN, email and phone beside their masked forms."""
     return governance.mask_customer_pii(conform_customers(spark, root, as_of))
 
 
 def governed_customer_360(spark: SparkSession, root: str, principal: str,
                           as_of: str = AS_OF_DEFAULT, catalog: str = "corebank") -> DataFrame:
+    """Customer 360 as ``principal`` may see it: access check, row filter, masks."""
     f = lambda n: read_feed(spark, root, n)
     return governance.governed_customer_360(customer_360(spark, root, as_of), f("group_members"),
                                             f("privilege_grants"), f("catalog_columns"), principal,
@@ -321,33 +358,40 @@ def role_scoped_exports(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAU
 
 
 def current_object_tags(spark: SparkSession, root: str) -> DataFrame:
+    """The tags currently in effect on every catalog object."""
     return governance.current_object_tags(read_feed(spark, root, "object_tags"))
 
 
 def classify_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Every inventoried column with its PII classification and the tags above it."""
     return governance.classify_columns(read_feed(spark, root, "catalog_columns"),
                                        current_object_tags(spark, root))
 
 
 def effective_access(spark: SparkSession, root: str) -> DataFrame:
+    """Every principal and table pair with a read right."""
     f = lambda n: read_feed(spark, root, n)
     return governance.effective_access(f("privilege_grants"), f("group_members"), f("catalog_columns"))
 
 
 def pii_exposure_report(spark: SparkSession, root: str, catalog: str = "corebank") -> DataFrame:
+    """Per principal, the readable PII columns and whether they are seen in clear."""
     return governance.pii_exposure_report(effective_access(spark, root), classify_columns(spark, root),
                                           caller_privileges(spark, root), catalog)
 
 
 def untagged_pii_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Columns named like a known PII category that carry no classification."""
     return governance.untagged_pii_columns(classify_columns(spark, root))
 
 
 def column_tag_report(spark: SparkSession, root: str, catalog: str = "corebank") -> DataFrame:
+    """Current column-level tags of one catalog, by table and column."""
     return governance.column_tag_report(current_object_tags(spark, root), catalog)
 
 
 def table_privilege_report(spark: SparkSession, root: str, catalog: str = "corebank") -> DataFrame:
+    """Privileges on the tables of one catalog, schema grants shown per table."""
     return governance.table_privilege_report(read_feed(spark, root, "privilege_grants"),
                                              read_feed(spark, root, "catalog_columns"), catalog)
 
@@ -356,40 +400,49 @@ def table_privilege_report(spark: SparkSession, root: str, catalog: str = "coreb
 
 def recent_audit_events(spark: SparkSession, root: str, service: str = "catalog",
                         prefix: str = "corebank", k: int = 100) -> DataFrame:
+    """The newest k audit events of a service on objects with a name prefix."""
     return observe.recent_audit_events(read_feed(spark, root, "audit_events"), service, prefix, k)
 
 
 def recent_lineage(spark: SparkSession, root: str, catalog: str = "corebank", k: int = 200) -> DataFrame:
+    """The newest k lineage edges into a catalog."""
     return observe.recent_lineage(read_feed(spark, root, "lineage_events"), catalog, k)
 
 
 def latest_event_per_principal(spark: SparkSession, root: str) -> DataFrame:
+    """Each principal's most recent audit event."""
     return observe.latest_event_per_principal(read_feed(spark, root, "audit_events"))
 
 
 def access_denied_events(spark: SparkSession, root: str) -> DataFrame:
+    """Denied requests per principal and day."""
     return observe.access_denied_events(read_feed(spark, root, "audit_events"))
 
 
 def audit_activity_by_principal_day(spark: SparkSession, root: str) -> DataFrame:
+    """Events, distinct actions and failures per principal, day and service."""
     return observe.audit_activity_by_principal_day(read_feed(spark, root, "audit_events"))
 
 
 def unused_read_grants(spark: SparkSession, root: str) -> DataFrame:
+    """Read rights with no successful audit event on the table."""
     return observe.unused_read_grants(effective_access(spark, root),
                                       read_feed(spark, root, "audit_events"))
 
 
 def lineage_edge_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct lineage edges with observation counts and first and last time."""
     return observe.lineage_edge_summary(read_feed(spark, root, "lineage_events"))
 
 
 def lineage_closure(spark: SparkSession, root: str) -> DataFrame:
+    """Every table reachable downstream of every table, with the fewest hops."""
     ensure_checkpoint_dir(spark)
     return observe.lineage_closure(read_feed(spark, root, "lineage_events"))
 
 
 def latest_lineage_per_table(spark: SparkSession, root: str) -> DataFrame:
+    """Per target table: last write, its run, and all recorded sources."""
     return observe.latest_lineage_per_table(read_feed(spark, root, "lineage_events"))
 
 
