@@ -126,3 +126,23 @@ def test_governed_view_for_sql_users(spark):
     with pytest.raises(AccessDenied):
         register_governed_view(spark, c360, members, f("privilege_grants"), f("catalog_columns"),
                                "nobody@nowhere.invalid", view="governed_c360_denied")
+
+
+def test_intended_access_matrix(spark):
+    """Each audience's group grants alone give the intended read matrix on the catalog."""
+    from strongroom.operators.governance import expand_privileges, readable_tables, tables_of
+    from strongroom.sources.feeds import read_feed
+    from tests.conftest import data_dir
+    grants = read_feed(spark, data_dir("sf0.001"), "privilege_grants")
+    tables = tables_of(read_feed(spark, data_dir("sf0.001"), "catalog_columns")).where(
+        F.col("table_catalog") == "corebank")
+    expected = {"data_engineers": 10, "compliance_officers": 6, "analysts": 2, "fraud_investigators": 3}
+    for group, n in expected.items():
+        held = expand_privileges(grants.where(F.col("grantee") == group).withColumn("principal", F.lit(group)))
+        readable = {(r.table_schema, r.table_name) for r in readable_tables(held, tables).collect()}
+        assert len(readable) == n, (group, sorted(readable))
+        if group == "compliance_officers":
+            assert ("governance", "dq_results") not in readable and ("bronze", "accounts_raw") not in readable
+        if group == "fraud_investigators":
+            assert readable == {("gold", "customer_360"), ("gold", "monthly_transaction_summary"),
+                                ("gold", "fraud_alerts")}
