@@ -59,13 +59,14 @@ def land_arrivals(spark: SparkSession, feed: DataFrame, store: TableStore, until
 
 
 def arrival_bounds(feed: DataFrame, unit: str = "month", arrival: str = "received_at") -> list[str]:
-    """Upper arrival bounds that cut the feed into batches of one ``unit`` each.
+    """Upper arrival bounds that cut the feed into batches of one ``unit`` each
+    (``day``, ``week``, ``month``, ``quarter`` or ``year``).
 
     One small aggregate: the distinct truncated arrival times, as many as there
     are units in the feed's span.
     """
-    ends = (feed.select(F.trunc(F.col(arrival), unit).cast("timestamp_ntz").alias("u"))
-            .distinct().collect())
+    start = (F.to_date(F.col(arrival)) if unit == "day" else F.trunc(F.col(arrival), unit))
+    ends = feed.select(start.cast("timestamp_ntz").alias("u")).distinct().collect()
     starts = sorted(r.u for r in ends if r.u is not None)
     bounds = [s.strftime("%Y-%m-%d %H:%M:%S.%f") for s in starts[1:]]
     last = feed.agg(F.max(arrival)).first()[0]

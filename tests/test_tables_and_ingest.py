@@ -127,3 +127,14 @@ def test_many_upsert_batches_compact_to_the_same_rows(spark):
     assert store.source_count("silver.customers") <= ingest.MAX_DELTAS
     got = ingest.read_merged(store, "silver.customers", "customer_id", "created_at")
     assert spark_rows(got) == spark_rows(conform_customers(feed))
+
+
+def test_daily_arrival_batches_cover_the_feed(spark):
+    store = _store(spark)
+    feed = read_feed(spark, data_dir("sf0.001"), "transactions_raw")
+    bounds = ingest.arrival_bounds(feed, "week")
+    days = ingest.arrival_bounds(feed, "day")
+    assert len(days) > len(bounds) > 2
+    for until in bounds:
+        ingest.land_arrivals(spark, feed, store, until)
+    assert spark_rows(store.read("bronze.transactions_raw")) == spark_rows(feed)
