@@ -478,6 +478,13 @@ def pipeline_lineage(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT)
         "target_table_catalog", "observations", "runs")
 
 
+def pipeline_stage_timings(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """Run the quarantining pipeline and report each stage's start, end and seconds."""
+    run = MedallionRun(spark, root, _store(spark, "medallion"), as_of, quarantine=True)
+    run.run()
+    return run.stage_timings()
+
+
 def restart_medallion(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT,
                       stop_after: str = "silver") -> DataFrame:
     """Stop a quarantining run after ``stop_after``, resume it, and report each stage.

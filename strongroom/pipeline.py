@@ -17,7 +17,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -203,6 +203,21 @@ class MedallionRun:
         """Every stage outcome recorded in this store: run id, stage, status, time, detail."""
         return self.store.read_records("runs.stage_log", _LOG)
 
+    def stage_timings(self) -> DataFrame:
+        """Per run and stage: status, start, end and seconds, from the run log.
+
+        A stage starts when the record before it in its run was written (the
+        run's opening record for the first stage) and ends at its own record.
+        The log is a few rows per run, so the window over a run is small.
+        """
+        log = self.stage_log().withColumn("at_ts", F.to_timestamp("at"))
+        w = Window.partitionBy("run_id").orderBy("at_ts")
+        timed = log.withColumn("started_at", F.lag("at_ts").over(w))
+        return (timed.where(F.col("stage") != RUN_MARKER)
+                .select("run_id", "stage", "status", "started_at", F.col("at_ts").alias("ended_at"),
+                        ((F.unix_micros("at_ts") - F.unix_micros("started_at")) / F.lit(1e6))
+                        .alias("seconds")))
+
     def open_runs(self) -> set[str]:
         """Runs that started and have not ended (running, or stopped before the end)."""
         rows = (self.stage_log().where(F.col("stage") == RUN_MARKER)

@@ -138,3 +138,13 @@ def test_daily_arrival_batches_cover_the_feed(spark):
     for until in bounds:
         ingest.land_arrivals(spark, feed, store, until)
     assert spark_rows(store.read("bronze.transactions_raw")) == spark_rows(feed)
+
+
+def test_stage_timings_cover_every_stage(spark):
+    from strongroom.pipeline import STAGES, MedallionRun
+    run = MedallionRun(spark, data_dir("sf0.001"), _store(spark), quarantine=True)
+    run.run()
+    rows = run.stage_timings().collect()
+    assert [r.stage for r in sorted(rows, key=lambda r: r.ended_at)] == STAGES
+    assert all(r.seconds is not None and r.seconds >= 0 for r in rows)
+    assert all(r.started_at <= r.ended_at for r in rows)
