@@ -478,6 +478,18 @@ def pipeline_lineage(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT)
         "target_table_catalog", "observations", "runs")
 
 
+def dq_results_history(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """Run the quarantining pipeline twice into one store; return the kept quality history.
+
+    Each run replaces ``governance.dq_results`` and appends its nine rows, with
+    its run id, to ``governance.dq_results_history``.
+    """
+    store = _store(spark, "medallion")
+    for _ in range(2):
+        MedallionRun(spark, root, store, as_of, quarantine=True).run()
+    return store.read("governance.dq_results_history")
+
+
 def pipeline_stage_timings(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     """Run the quarantining pipeline and report each stage's start, end and seconds."""
     run = MedallionRun(spark, root, _store(spark, "medallion"), as_of, quarantine=True)

@@ -173,6 +173,12 @@ class MedallionRun:
         c, a, t = self._silver()
         results = quality.dq_results(c, a, t, self.as_of)
         self.store.replace(results, "governance.dq_results")
+        # every run's results are also kept, by run id, to trend quality over runs;
+        # a resumed run that already appended its rows does not append them again
+        history = "governance.dq_results_history"
+        if self.store.last_mark(history) != self.run_id:
+            latest = self.store.read("governance.dq_results")
+            self.store.append(latest.withColumn("run_id", F.lit(self.run_id)), history, mark=self.run_id)
         self._lineage("governance.dq_results", ["silver.customers", "silver.accounts",
                                                 "silver.transactions"])
         return quality.dq_report(self.store.read("governance.dq_results"))

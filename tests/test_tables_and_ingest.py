@@ -148,3 +148,13 @@ def test_stage_timings_cover_every_stage(spark):
     assert [r.stage for r in sorted(rows, key=lambda r: r.ended_at)] == STAGES
     assert all(r.seconds is not None and r.seconds >= 0 for r in rows)
     assert all(r.started_at <= r.ended_at for r in rows)
+
+
+def test_quality_history_keeps_every_run(spark):
+    from strongroom import jobs
+    hist = jobs.dq_results_history(spark, data_dir("odd"))
+    runs = {r.run_id: r["count"] for r in hist.groupBy("run_id").count().collect()}
+    assert len(runs) == 2 and set(runs.values()) == {9}
+    # the same feeds give the same metrics in both runs
+    per_check = hist.groupBy("check_name").agg(F.countDistinct("metric_value", "status").alias("n"))
+    assert per_check.where("n > 1").count() == 0
