@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strongroom.functions.text import as_of_literal
 from strongroom.operators import marts
 from strongroom.operators.conform import conform_transactions, drop_null_keys
 from strongroom.operators.ingest import merge_by_key
