@@ -32,12 +32,17 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
 def duplicate_transaction_report(raw: DataFrame) -> DataFrame:
     """Transaction ids delivered more than once: copies, distinct amounts, arrival span, exact copies.
 
-    Identical rows are first collapsed with a count (grouping treats NULLs as
-    equal, and combines map-side), so an id's rows are exact copies exactly
-    when one distinct row remains for it.
+    Repeated ids are found from the id column alone (a narrow shuffle,
+    combined map-side); only their rows are then grouped on every column,
+    which collapses identical rows (NULLs equal), so an id's rows are exact
+    copies exactly when one distinct row remains for it. Full rows cross the
+    network once, and only for the few ids that repeat.
     """
     df = drop_null_keys(raw, ["transaction_id"])
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = (df.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select("transaction_id"))
+    rows = df.join(repeated, "transaction_id", "left_semi")
+    distinct_rows = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_id = distinct_rows.groupBy("transaction_id").agg(
         F.sum("_n").alias("copies"),
         F.count_distinct("amount").alias("distinct_amounts"),
@@ -45,7 +50,7 @@ def duplicate_transaction_report(raw: DataFrame) -> DataFrame:
         F.max("received_at").alias("last_received_at"),
         F.count(F.lit(1)).alias("_variants"),
     )
-    return per_id.where(F.col("copies") > 1).select(
+    return per_id.select(
         "transaction_id", F.col("copies").cast("bigint").alias("copies"),
         F.col("distinct_amounts").cast("bigint").alias("distinct_amounts"),
         "first_received_at", "last_received_at",
