@@ -14,10 +14,17 @@ from strongroom.llm.decontamination import find_contamination
 from strongroom.llm.license_scans import scan_licenses
 from strongroom.llm.packing import pack_documents
 from strongroom.llm.quality_rules import score_quality
+from strongroom.llm.repeated_spans import remove_repeats
 from strongroom.llm.token_shards import write_token_shards
+from strongroom.llm.url_filters import filter_urls
 from strongroom.session import new_run_dir
 
 
+#: Host, path and verdict of the rules for crawled pages.
+URL_RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+             ("net", "/es/", "block"), ("net", "/fr/", "block"))
+
+
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
@@ -32,6 +39,12 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     return score_quality(_table(spark, root, "documents"))
 
 
+def url_filters(spark: SparkSession, root: str) -> DataFrame:
+    """Judge the URL of every crawled page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return filter_urls(_table(spark, root, "pages"), rules)
+
+
 def packing(spark: SparkSession, root: str) -> DataFrame:
     """Pack every document into training sequences."""
     return pack_documents(_table(spark, root, "documents"), ranks_file())
@@ -50,3 +63,8 @@ def token_shards(spark: SparkSession, root: str) -> DataFrame:
 def decontamination(spark: SparkSession, root: str) -> DataFrame:
     """Find the benchmark items that each document repeats."""
     return find_contamination(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def repeated_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Measure what every document repeats of earlier ones, and digest what remains."""
+    return remove_repeats(_table(spark, root, "documents"), with_text=False)
