@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.llm.decontamination import find_contamination
 from strongroom.llm.license_scans import scan_licenses
+from strongroom.llm.near_duplicates import group_near_duplicates
 from strongroom.llm.packing import pack_documents
 from strongroom.llm.quality_rules import score_quality
 from strongroom.llm.repeated_spans import remove_repeats
@@ -50,6 +51,11 @@ def packing(spark: SparkSession, root: str) -> DataFrame:
     return pack_documents(_table(spark, root, "documents"), ranks_file())
 
 
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Group documents that share 85 % of their three-word shingles."""
+    return group_near_duplicates(_table(spark, root, "documents"), shingle_words=3, percent=85)
+
+
 def license_scans(spark: SparkSession, root: str) -> DataFrame:
     """Find licence statements in every document."""
     return scan_licenses(_table(spark, root, "documents"))
