@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.plans.skew import find_hot_keys, hot_key_join
-from strongroom.session import ensure_checkpoint_dir
+from strongroom.plans.stored import stored
 
 MAX_ROUNDS = 10_000
 
@@ -80,27 +80,29 @@ def bipartite_components(edges: DataFrame, checkpoint: bool = True) -> DataFrame
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``(src, dst)`` edges, labelled by smallest node.
 
-    Each round every node joins the neighbour (or itself) that comes first in a
-    hash order drawn anew, and edges are rewritten between the survivors. A
-    fixed share of the nodes vanishes per round on average, so the rounds grow
-    with the logarithm of the longest chain. Nodes are integers.
+    Each round every node moves to the neighbour (or itself) that comes first,
+    and edges are rewritten between the survivors. The first round orders nodes
+    by number, which folds stars around their smallest node at once; later ones
+    draw a new hash order, so that on average a fixed share of the nodes
+    vanishes and the rounds grow with the logarithm of the longest chain.
+    Nodes are integers.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.select("src", "dst").where("src is not null and dst is not null")
+    edges = stored(edges.select("src", "dst").where("src is not null and dst is not null").distinct(), "graph-edges")
     labels = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint()
-    edges = edges.where("src <> dst").distinct().checkpoint()
-    turn = 0
+    edges, rounds = edges.where("src <> dst"), []
     while not edges.isEmpty():
-        turn += 1
+        order = (lambda c: F.col(c)) if not rounds else (lambda c, n=len(rounds): F.xxhash64(F.col(c), F.lit(n)))
+        first = lambda c: F.struct(order(c).alias("place"), F.col(c).alias("target"))
         ends = edges.union(edges.select("dst", "src")).toDF("label", "near")
-        rank = lambda c: F.struct(F.xxhash64(F.col(c), F.lit(turn)).alias("rank"), F.col(c).alias("target"))
-        moves = (ends.groupBy("label").agg(F.min(rank("near")).alias("best"))
-                 .select("label", F.least("best", rank("label"))["target"].alias("target"))).checkpoint()
+        moves = stored(ends.groupBy("label").agg(F.min(first("near")).alias("best"))
+                       .select("label", F.least("best", first("label"))["target"].alias("target")), "graph-moves")
+        rounds.append(moves)
         to = lambda side: moves.select(F.col("label").alias(side), F.col("target").alias(f"{side}_to"))
-        labels = labels.join(moves, "label", "left").select("node", F.coalesce("target", "label").alias("label")).checkpoint()
-        edges = (edges.join(to("src"), "src").join(to("dst"), "dst")
-                 .select(F.least("src_to", "dst_to").alias("src"), F.greatest("src_to", "dst_to").alias("dst"))
-                 .where("src <> dst").distinct().checkpoint())
+        edges = stored(edges.join(to("src"), "src").join(to("dst"), "dst")
+                       .select(F.least("src_to", "dst_to").alias("src"), F.greatest("src_to", "dst_to").alias("dst"))
+                       .where("src <> dst").distinct(), "graph-edges")
+    for moves in rounds:
+        labels = labels.join(moves, "label", "left").select("node", F.coalesce("target", "label").alias("label"))
+    labels = stored(labels, "graph-labels")
     smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
     return labels.join(smallest, "label").select("node", "component")
