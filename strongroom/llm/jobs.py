@@ -9,9 +9,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strongroom.llm.decontamination import find_contamination
+from strongroom.llm.language_id import predict_language, train_language_model
 from strongroom.llm.license_scans import scan_licenses
+from strongroom.llm.lm_scoring import score_texts
 from strongroom.llm.near_duplicates import group_near_duplicates
 from strongroom.llm.packing import pack_documents
 from strongroom.llm.quality_rules import score_quality
@@ -46,6 +49,11 @@ def url_filters(spark: SparkSession, root: str) -> DataFrame:
     return filter_urls(_table(spark, root, "pages"), rules)
 
 
+def lm_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document; a fifth of them, by a hash of the id, is held out of training."""
+    return score_texts(_table(spark, root, "documents"), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1)
+
+
 def packing(spark: SparkSession, root: str) -> DataFrame:
     """Pack every document into training sequences."""
     return pack_documents(_table(spark, root, "documents"), ranks_file())
@@ -74,3 +82,11 @@ def decontamination(spark: SparkSession, root: str) -> DataFrame:
 def repeated_spans(spark: SparkSession, root: str) -> DataFrame:
     """Measure what every document repeats of earlier ones, and digest what remains."""
     return remove_repeats(_table(spark, root, "documents"), with_text=False)
+
+
+def language_id(spark: SparkSession, root: str) -> DataFrame:
+    """Predict every document's language; a quarter, by a hash of the id, is held out of training."""
+    docs = _table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(True))
+    predicted = predict_language(docs, train_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -18,9 +18,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.llm.tables import stored
 from strongroom.llm.words import lower_words
 from strongroom.plans.graph import connected_components
+from strongroom.plans.stored import stored
 
 #: Groups of minhashes, and minhashes in each. Of pairs with similarity 0.85, fewer than
 #: one in 20,000 agree in less than two groups.
@@ -154,7 +154,7 @@ def _meetings(sketches: DataFrame) -> DataFrame:
 
 
 def link_sets(docs: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Each document with one of its component, by exact similarity of the sets.
+    """Each document with the smallest of its component, by exact similarity of the sets.
 
     Overlaps are counted through an index from shingles to the documents that have them.
     """
@@ -175,10 +175,10 @@ def link_sets(docs: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tu
         if not waiting[root]:
             continue
         waiting[root] = False
-        queue = [root]
+        queue, component = [root], []
         while queue:
             x = queue.pop()
-            links.append((int(docs[x]), int(docs[root])))
+            component.append(int(docs[x]))
             own = number[ends[x] - sizes[x]:ends[x]]
             own = own[counts[own] > 1]
             size = counts[own]
@@ -187,6 +187,7 @@ def link_sets(docs: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tu
             near = np.flatnonzero(waiting & (shared > 0) & (100 * shared >= percent * (sizes[x] + sizes - shared)))
             waiting[near] = False
             queue.extend(near.tolist())
+        links += [(doc, min(component)) for doc in component]
     return links
 
 

@@ -103,11 +103,12 @@ class Part:
                 fingerprint = _mix(fingerprint * _B + eight[end + word])
         return start + a, strings, anchors[start], fingerprint, self.ids[text[start] - 1]
 
-    def firsts(self) -> tuple[np.ndarray, np.ndarray]:
-        """Contexts in fingerprint and document order, and where each fingerprint begins."""
-        order = np.lexsort((self.doc, self.print))
+    def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Contexts in fingerprint order, where each fingerprint begins, and its smallest document."""
+        order = np.argsort(self.print)
         prints = self.print[order]
-        return order, np.flatnonzero(np.r_[True, prints[1:] != prints[:-1]][:len(prints)])
+        firsts = np.flatnonzero(np.r_[True, prints[1:] != prints[:-1]][:len(prints)])
+        return order, firsts, np.minimum.reduceat(self.doc[order], firsts) if len(firsts) else self.doc
 
 
 def _gather(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -163,15 +164,31 @@ def _shared(table: pa.Table) -> pa.Table:
 def later_copies(data: np.ndarray, start: np.ndarray, strings: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """A bit for each string of each context: whether an earlier document has it.
 
-    All strings are put into suffix order, equal ones by document. A string's longest
+    The strings are put into suffix order, equal ones by document. A string's longest
     earlier match is then with the nearest smaller document before it, and reaches
-    `LENGTH` bytes exactly if that document opens the stretch of equal strings.
+    `LENGTH` bytes exactly if that document opens the stretch of equal strings. Strings
+    whose hash no other shares cannot have a match and are left out of the order.
     """
     first = np.cumsum(strings) - strings
     nth = np.arange(strings.sum()) - np.repeat(first, strings)
     at, doc = np.repeat(start, strings) + nth, np.repeat(docs, strings)
     eight = _eight(data)
     words = [eight[at + w] for w in _WORDS]
+    hashes = np.zeros(len(at), np.uint64)
+    for w in words:
+        hashes = _mix(hashes * _B + w)
+    place = np.uint64((1 << len(at).bit_length()) - 1)
+    packed = np.sort((hashes & ~place) | np.arange(len(at), dtype=np.uint64))
+    alike = (packed[1:] ^ packed[:-1]) <= place
+    likely = (packed[np.r_[False, alike] | np.r_[alike, False]] & place).astype(np.int64)
+    copied = np.zeros(len(at), bool)
+    if len(likely):
+        copied[likely] = _has_earlier([w[likely] for w in words], doc[likely])
+    return np.bitwise_or.reduceat(copied.astype(np.uint64) << nth.astype(np.uint64), first)
+
+
+def _has_earlier(words: list[np.ndarray], doc: np.ndarray) -> np.ndarray:
+    """Whether the predecessor with a smaller document shares all of a string's words."""
     order = np.lexsort((doc, *reversed(words)))
     shorter = np.zeros(len(order), bool)  # less than LENGTH bytes in common with the predecessor
     shorter[0] = True
@@ -180,42 +197,43 @@ def later_copies(data: np.ndarray, start: np.ndarray, strings: np.ndarray, docs:
     opening = np.maximum.accumulate(np.where(shorter, np.arange(len(order)), 0))
     copied = np.empty(len(order), bool)
     copied[order] = doc[order] > doc[order[opening]]
-    return np.add.reduceat(copied.astype(np.uint64) << nth.astype(np.uint64), first)
+    return copied
 
 
 def _judge(table: pa.Table) -> pa.Table:
     """For a bucket's contexts, which of their strings are later copies."""
     parts = np.repeat(table["part"].to_numpy(), [len(x) // 8 for x in table["anchors"].to_pylist()])
     anchors, prints = _arrays(table, "anchors", np.uint64), _arrays(table, "prints", np.uint64)
-    docs, strings = _arrays(table, "docs", np.int64), _arrays(table, "strings", np.int64)
-    data = _arrays(table, "bytes", np.uint8)
+    docs, strings = _arrays(table, "docs", np.int64), _arrays(table, "strings", np.uint8).astype(np.int64)
+    sizes = [len(x) * (LENGTH - 1) + int(np.frombuffer(x, np.uint8).sum(dtype=np.int64)) for x in table["strings"].to_pylist()]
+    data = np.frombuffer(b"".join(pa.decompress(x, n, "zstd", asbytes=True) for x, n in zip(table["bytes"].to_pylist(), sizes)), np.uint8)
     start = np.cumsum(strings + LENGTH - 1) - (strings + LENGTH - 1)
 
-    order = np.lexsort((docs, prints, anchors))
+    order = np.lexsort((prints, anchors))
     anchor, prints_, doc = anchors[order], prints[order], docs[order]
     new = np.r_[True, (anchor[1:] != anchor[:-1]) | (prints_[1:] != prints_[:-1])]
     firsts = np.flatnonzero(new)
+    least = np.minimum.reduceat(doc, firsts)
     masks = np.zeros(len(firsts), np.uint64)
     same = anchor[firsts][1:] == anchor[firsts][:-1]
     differing = np.flatnonzero(np.r_[False, same] | np.r_[same, False])
     if len(differing):
         chosen = order[firsts[differing]]
-        masks[differing] = later_copies(data, start[chosen], strings[chosen], docs[chosen])
+        masks[differing] = later_copies(data, start[chosen], strings[chosen], least[differing])
     context = np.cumsum(new) - 1
     whole = (np.uint64(1) << strings[order].astype(np.uint64)) - np.uint64(1)
-    mask = np.where(doc > doc[firsts][context], whole, masks[context])
+    mask = np.where(doc > least[context], whole, masks[context])
     told = mask > 0
     return _table([{"part": p} | c for p, c in _dealt(parts[order][told], {"prints": prints_[told], "masks": mask[told]})], COPIES)
 
 
 def _removed(part: Part, copies: pa.Table) -> np.ndarray:
     """Which bytes of the part's texts lie in later copies."""
-    order, firsts = part.firsts()
+    order, firsts, least = part.distinct()
     edge = np.zeros(len(part.data) + 1, np.int32)
     if len(order):
-        first = np.repeat(firsts, np.diff(np.r_[firsts, len(order)]))
         later = np.empty(len(order), bool)
-        later[order] = part.doc[order] > part.doc[order[first]]
+        later[order] = part.doc[order] > np.repeat(least, np.diff(np.r_[firsts, len(order)]))
         np.add.at(edge, part.start[later], 1)
         np.add.at(edge, part.start[later] + part.strings[later] + LENGTH - 1, -1)
         prints, masks = _arrays(copies, "prints", np.uint64), _arrays(copies, "masks", np.uint64)
@@ -263,12 +281,13 @@ def remove_repeats(docs: DataFrame, with_text: bool = True, id_col: str = "doc_i
         if not table.num_rows:
             return CONTEXTS.empty_table()
         part = Part(table)
-        order, firsts = part.firsts()
+        order, firsts, docs = part.distinct()
         chosen = order[firsts]
         anchors = part.anchor[chosen]
         # Anchors with several contexts here may have a later copy here.
         values, n = np.unique(anchors, return_counts=True)
-        chosen = chosen[_within(anchors, np.sort(_arrays(shared, "anchors", np.uint64))) | _within(anchors, values[n > 1])]
+        sent = _within(anchors, np.sort(_arrays(shared, "anchors", np.uint64))) | _within(anchors, values[n > 1])
+        chosen, docs = chosen[sent], docs[sent]
         number = table["part"][0].as_py()
         rows = []
         buckets = bucket(part.anchor[chosen])
@@ -276,9 +295,10 @@ def remove_repeats(docs: DataFrame, with_text: bool = True, id_col: str = "doc_i
         values, at = np.unique(buckets[by_bucket], return_index=True)
         for value, a, b in zip(values, at, np.r_[at[1:], len(by_bucket)]):
             own = chosen[by_bucket[a:b]]
+            texts = _gather(part.data, part.start[own], part.strings[own] + LENGTH - 1)
             rows.append({"bucket": int(value), "part": number, "anchors": part.anchor[own].tobytes(), "prints": part.print[own].tobytes(),
-                         "docs": part.doc[own].tobytes(), "strings": part.strings[own].tobytes(),
-                         "bytes": _gather(part.data, part.start[own], part.strings[own] + LENGTH - 1).tobytes()})
+                         "docs": docs[by_bucket[a:b]].tobytes(), "strings": part.strings[own].astype(np.uint8).tobytes(),
+                         "bytes": pa.compress(texts.tobytes(), "zstd", asbytes=True)})
         return _table(rows, CONTEXTS)
 
     results = pa.schema([("doc", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
