@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SIZES = (1, 2, 3, 4)
-BUCKETS = 1 << 15
+BUCKETS = 1 << 13
 #: Most labelled documents fitted, whatever the input's size.
-TRAIN_ROWS = 6_000
+TRAIN_ROWS = 2_000
 #: Characters hashed at a time, to bound a task's memory.
 SLAB = 1 << 20
 UNKNOWN = "und"
@@ -50,7 +50,7 @@ def ngram_counts(text: str) -> np.ndarray:
             for k in range(size):
                 hashed = (hashed ^ points[k:k + len(hashed)]) * _MULTIPLIER
             own = hashed[max(0, before - size + 1):]
-            counts += np.bincount((own >> np.uint64(49)).astype(np.int64), minlength=BUCKETS)
+            counts += np.bincount((own >> np.uint64(51)).astype(np.int64), minlength=BUCKETS)
     return counts
 
 
@@ -123,6 +123,21 @@ def _document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
     return int(found[0]), found[1:]
 
 
+def _sample(labelled: DataFrame, rows: int) -> tuple[np.ndarray, list[str]]:
+    """N-gram counts and labels of at most `rows` different texts, those with the smallest hashes."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [ngram_counts(t.as_py()).astype(np.float32).tobytes() for t in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch.column(1)], ["counts", "label"])
+
+    hashed = labelled.withColumn("hash", F.xxhash64("text"))
+    chosen = F.broadcast(hashed.select("hash").distinct().orderBy("hash").limit(rows))
+    texts = hashed.join(chosen, "hash").groupBy("hash").agg(F.min(F.struct("label", "text")).alias("first"))
+    found = texts.orderBy("hash").select("first.text", "first.label").mapInArrow(count, "counts binary, label string").collect()
+    return np.frombuffer(b"".join(x.counts for x in found), np.float32).reshape(-1, BUCKETS), [x.label for x in found]
+
+
 def train_language_model(docs: DataFrame, train_rows: int = TRAIN_ROWS, text_col: str = "text", label_col: str = "lang") -> LanguageModel:
     """Learn from the documents that have a text and a label.
 
@@ -130,15 +145,15 @@ def train_language_model(docs: DataFrame, train_rows: int = TRAIN_ROWS, text_col
     frequencies cover every one. Without any labelled text the model knows no language.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(label_col).cast("string").alias("label")).dropna()
-    sample = labelled.distinct().orderBy(F.xxhash64("text"), "label").limit(train_rows).toPandas()
+    counts, given = _sample(labelled, train_rows)
     n, seen = _document_frequencies(labelled)
     idf = np.log((1 + n) / (1 + seen)) + 1
-    languages = tuple(sorted(set(sample["label"])))
+    languages = tuple(sorted(set(given)))
     model = LanguageModel(languages, idf, np.zeros((BUCKETS, len(languages))))
     if not languages:
         return model
-    features = np.array([model.features(ngram_counts(t)) for t in sample["text"]], np.float32)
-    labels = np.array([languages.index(x) for x in sample["label"]])
+    features = np.array([model.features(x) for x in counts], np.float32)
+    labels = np.array([languages.index(x) for x in given])
     held = np.arange(len(labels)) % 5 == 4
     model = LanguageModel(languages, idf, fit(features[~held], labels[~held], len(languages)))
     return calibrate(model, features[held], labels[held])
