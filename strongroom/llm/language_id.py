@@ -15,13 +15,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 SIZES = (1, 2, 3, 4)
 BUCKETS = 1 << 13
 #: Most labelled documents fitted, whatever the input's size.
-TRAIN_ROWS = 2_000
+TRAIN_ROWS = 1_500
 #: Characters hashed at a time, to bound a task's memory.
 SLAB = 1 << 20
 UNKNOWN = "und"
@@ -123,7 +123,7 @@ def _document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
     return int(found[0]), found[1:]
 
 
-def _sample(labelled: DataFrame, rows: int) -> tuple[np.ndarray, list[str]]:
+def _sample(labelled: DataFrame, rows: int) -> list[Row]:
     """N-gram counts and labels of at most `rows` different texts, those with the smallest hashes."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,8 +134,7 @@ def _sample(labelled: DataFrame, rows: int) -> tuple[np.ndarray, list[str]]:
     hashed = labelled.withColumn("hash", F.xxhash64("text"))
     chosen = F.broadcast(hashed.select("hash").distinct().orderBy("hash").limit(rows))
     texts = hashed.join(chosen, "hash").groupBy("hash").agg(F.min(F.struct("label", "text")).alias("first"))
-    found = texts.orderBy("hash").select("first.text", "first.label").mapInArrow(count, "counts binary, label string").collect()
-    return np.frombuffer(b"".join(x.counts for x in found), np.float32).reshape(-1, BUCKETS), [x.label for x in found]
+    return texts.orderBy("hash").select("first.text", "first.label").mapInArrow(count, "counts binary, label string").collect()
 
 
 def train_language_model(docs: DataFrame, train_rows: int = TRAIN_ROWS, text_col: str = "text", label_col: str = "lang") -> LanguageModel:
@@ -145,15 +144,17 @@ def train_language_model(docs: DataFrame, train_rows: int = TRAIN_ROWS, text_col
     frequencies cover every one. Without any labelled text the model knows no language.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(label_col).cast("string").alias("label")).dropna()
-    counts, given = _sample(labelled, train_rows)
+    sample = _sample(labelled, train_rows)
     n, seen = _document_frequencies(labelled)
     idf = np.log((1 + n) / (1 + seen)) + 1
-    languages = tuple(sorted(set(given)))
+    languages = tuple(sorted({row.label for row in sample}))
     model = LanguageModel(languages, idf, np.zeros((BUCKETS, len(languages))))
     if not languages:
         return model
-    features = np.array([model.features(x) for x in counts], np.float32)
-    labels = np.array([languages.index(x) for x in given])
+    features = np.empty((len(sample), BUCKETS), np.float32)
+    for into, row in zip(features, sample):
+        into[:] = model.features(np.frombuffer(row.counts, np.float32))
+    labels = np.array([languages.index(row.label) for row in sample])
     held = np.arange(len(labels)) % 5 == 4
     model = LanguageModel(languages, idf, fit(features[~held], labels[~held], len(languages)))
     return calibrate(model, features[held], labels[held])
