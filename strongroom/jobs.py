@@ -305,13 +305,13 @@ def approx_daily_active_accounts(spark: SparkSession, root: str) -> DataFrame:
 def sample_transactions_by_channel(spark: SparkSession, root: str, fraction: float = 0.01,
                                    seed: int = 7) -> DataFrame:
     """A reproducible Bernoulli sample of conformed transactions for manual review."""
-    return analytics.sample_transactions(conform_transactions(spark, root), fraction, seed)
+    feed = read_feed(spark, root, "transactions_raw").where(analytics.sampled_row(fraction, seed))
+    return _conform_transactions(feed).select(*analytics.SAMPLE_COLUMNS)
 
 
 def transaction_anomaly_scores(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
-    """Every transaction of a known account scored against the account's own pattern."""
-    _, a, t = silver_frames(spark, root, as_of)
-    return anomaly.transaction_anomaly_scores(a, t)
+    """Every transaction scored against its account's own pattern."""
+    return anomaly.transaction_anomaly_scores(silver_frames(spark, root, as_of)[2])
 
 
 def customer_behavior_segments(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:

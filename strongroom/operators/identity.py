@@ -37,10 +37,10 @@ def shared_identifier_pairs(customers: DataFrame) -> DataFrame:
     a = held.select("kind", "value", F.col("customer_id").alias("customer_id_a"))
     b = held.select("kind", "value", F.col("customer_id").alias("customer_id_b"))
     pairs = a.join(b, ["kind", "value"], "inner").where(F.col("customer_id_a") < F.col("customer_id_b"))
-    return pairs.select("customer_id_a", "customer_id_b", F.col("kind").alias("shared")).distinct()
+    return pairs.select("customer_id_a", "customer_id_b", F.col("kind").alias("shared"))
 
 
-def identity_clusters(customers: DataFrame, checkpoint: bool = True) -> DataFrame:
+def identity_clusters(customers: DataFrame) -> DataFrame:
     """Customers in clusters of two or more, linked through shared SSNs or phones.
 
     Customers and identifier values form a bipartite graph; its connected
@@ -48,7 +48,7 @@ def identity_clusters(customers: DataFrame, checkpoint: bool = True) -> DataFram
     """
     links = identifier_links(customers).select(
         F.col("customer_id").alias("left"), F.concat_ws(":", "kind", "value").alias("right"))
-    comp = bipartite_components(links, checkpoint=checkpoint)
+    comp = bipartite_components(links)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     # one giant cluster would make its id a hot join key, so hot ids are salted
     return (hot_key_join(comp, sizes.where(F.col("cluster_size") >= 2), "component", "inner")

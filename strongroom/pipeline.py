@@ -264,7 +264,7 @@ class MedallionRun:
                 try:
                     self._stage_fn(stage)()
                 except Exception as exc:  # a failing stage stops the run
-                    self._log(run_id, stage, FAILED, str(exc)[:500])
+                    self._log(run_id, stage, FAILED, str(exc))
                     statuses.append((stage, FAILED))
                     blocked = True
                     continue

@@ -12,11 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.plans.skew import find_hot_keys, hot_key_join
+from strongroom.plans.skew import hot_key_join
 from strongroom.plans.stored import stored
 
-MAX_ROUNDS = 10_000
-
 
 def _cut(df: DataFrame, checkpoint: bool) -> DataFrame:
     return df.checkpoint(eager=True) if checkpoint else df.cache()
@@ -33,7 +31,7 @@ def transitive_closure(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
     closure = _cut(edges.withColumn("hops", F.lit(1)), checkpoint)
     frontier = closure
     hops = 1
-    while hops < MAX_ROUNDS:
+    while True:
         step = (frontier.select("src", F.col("dst").alias("mid"))
                 .join(edges.select(F.col("src").alias("mid"), "dst"), "mid", "inner")
                 .select("src", "dst").distinct())
@@ -42,39 +40,23 @@ def transitive_closure(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
         new = _cut(new.withColumn("hops", F.lit(hops)), checkpoint)
         if new.isEmpty():
             break
-        closure = _cut(closure.unionByName(new), checkpoint)
+        closure = closure.unionByName(new)
         frontier = new
     return closure
 
 
-def bipartite_components(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
+def bipartite_components(edges: DataFrame) -> DataFrame:
     """``(left, component)``: components of a bipartite graph, labelled by smallest left node.
 
     ``edges`` holds ``(left, right)`` pairs, for example customers and the
-    identifiers they carry. Linking every left node to shared right nodes,
-    instead of to each other, keeps the edge count linear: a right node shared
-    by a million left nodes is a million edges, not half a trillion pairs.
-    Each round moves labels right (smallest label per right node) and back
-    left (smallest label per left node); both are partial aggregates, and
-    the join on right nodes routes hot ones through a broadcast. The loop ends
-    when no left label changes.
+    identifiers they carry. All left nodes of a right node are linked to its
+    smallest one, which keeps the edge count linear: a right node shared by a
+    million left nodes is a million edges, not half a trillion pairs.
     """
-    edges = _cut(edges.select("left", "right").where(
-        F.col("left").isNotNull() & F.col("right").isNotNull()).distinct(), checkpoint)
-    hot = find_hot_keys(edges, "right")
-    labels = _cut(edges.select("left").distinct().withColumn("label", F.col("left")), checkpoint)
-    for _ in range(MAX_ROUNDS):
-        right_labels = (edges.join(labels, "left", "inner")
-                        .groupBy("right").agg(F.min("label").alias("rlabel")))
-        back = (hot_key_join(edges, right_labels, "right", "inner", hot_keys=hot)
-                .groupBy("left").agg(F.min("rlabel").alias("nlabel")))
-        updated = _cut(labels.join(back, "left", "left").select(
-            "left", F.least("label", F.coalesce("nlabel", "label")).alias("label"),
-            (F.coalesce("nlabel", "label") < F.col("label")).alias("changed")), checkpoint)
-        if updated.where("changed").isEmpty():
-            return updated.select("left", F.col("label").alias("component"))
-        labels = updated.select("left", "label")
-    raise RuntimeError("components did not converge")
+    edges = edges.select("left", "right").where(F.col("left").isNotNull() & F.col("right").isNotNull())
+    hubs = edges.groupBy("right").agg(F.min("left").alias("dst"))
+    stars = hot_key_join(edges, hubs, "right").select(F.col("left").alias("src"), "dst")
+    return connected_components(stars).select(F.col("node").alias("left"), "component")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ hash of the row, so a recomputed task assigns the same salt), and the
 dimension rows of hot keys are replicated once per salt. The join then runs on
 ``(key, salt)``, which spreads a hot key over ``SALTS`` tasks. Cold keys keep
 salt 0 and a single dimension copy. Both sides are scanned once; only the
-dimension rows of hot keys are copied, at most ``MAX_HOT_KEYS × SALTS`` rows.
+dimension rows of hot keys are copied, at most ``SALTS / HOT_SHARE`` rows.
 Every fact row meets exactly one copy of its dimension row, so the result is
 the plain join, row for row.
 """
@@ -23,42 +23,26 @@ from pyspark.sql import types as T
 HOT_SHARE = 0.01
 # Sampled share of the fact side used to find hot keys.
 SAMPLE_FRACTION = 0.01
-# The hot-key list is a literal in the plan, so it is bounded; at HOT_SHARE no
-# more than 1 / HOT_SHARE keys can qualify.
-MAX_HOT_KEYS = 1000
 # Tasks a hot key is spread over.
 SALTS = 32
-# Below this estimated size a whole fact side fits in a few tasks, so skew
-# cannot hurt and the sample is not worth its two small jobs.
-MIN_SALTING_BYTES = 256 * 1024 * 1024
 
 _SALT = "_salt"
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (from file sizes; no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def find_hot_keys(fact: DataFrame, key: str, share: float = HOT_SHARE,
                   fraction: float = SAMPLE_FRACTION, seed: int = 17) -> list:
     """Keys whose estimated share of ``fact``'s rows is at least ``share``.
 
     Reads only the key column of a Bernoulli sample; the per-key counts stay
-    distributed and only the keys above the share reach the driver. Inputs
-    the optimizer estimates below ``MIN_SALTING_BYTES`` have no hot keys to
-    worry about and are not sampled.
+    distributed and only the keys above the share reach the driver: at most ``1 / share`` of them.
     """
-    if estimated_bytes(fact) < MIN_SALTING_BYTES:
-        return []
     counts = (fact.select(key).where(F.col(key).isNotNull())
               .sample(fraction=fraction, seed=seed).groupBy(key).count().cache())
     try:
         total = counts.agg(F.sum("count")).first()[0]
         if not total:
             return []
-        rows = (counts.where(F.col("count") >= F.lit(max(share * total, 2.0)))
-                .orderBy(F.col("count").desc()).limit(MAX_HOT_KEYS).collect())
+        rows = (counts.where(F.col("count") >= F.lit(max(share * total, 2.0))).collect())
     finally:
         counts.unpersist()
     return [r[key] for r in rows]
@@ -79,14 +63,17 @@ def hot_key_join(fact: DataFrame, dim: DataFrame, key: str | list[str], how: str
     keys = [key] if isinstance(key, str) else list(key)
     hot_col = hot_on or keys[0]
     hot = find_hot_keys(fact, hot_col) if hot_keys is None else hot_keys
-    if not hot:
+    keeps_unmatched = how in ("left", "left_anti")
+    if not hot and not keeps_unmatched:
         return fact.join(dim, keys, how)
-    is_hot = F.col(hot_col).isin(hot)
+    is_hot = F.col(hot_col).isin(hot) if hot else F.lit(False)
+    # rows without a key match nothing, wherever they go, so they are spread as well
+    spread = is_hot | F.col(hot_col).isNull() if keeps_unmatched else is_hot
     atomic = [f.name for f in fact.schema.fields
               if not isinstance(f.dataType, (T.MapType, T.ArrayType, T.StructType))]
     row_hash = F.xxhash64(*[F.col(c) for c in atomic])
     salted_fact = fact.withColumn(
-        _SALT, F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
+        _SALT, F.when(spread, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int"))
     copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     salted_dim = dim.withColumn(_SALT, F.explode(copies))
     return salted_fact.join(salted_dim, keys + [_SALT], how).drop(_SALT)

@@ -35,7 +35,7 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict | None, name: str,
 
 def land_transactions_stream(spark: SparkSession, landing_dir: str, bronze_path: str,
                              checkpoint: str, trigger: dict | None = None,
-                             max_files_per_trigger: int | None = 4) -> StreamingQuery:
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append every arriving feed row, unchanged, to a bronze folder (file sink)."""
     rows = read_arrivals(spark, landing_dir, "transactions_raw", max_files_per_trigger)
     return _start(rows, checkpoint, trigger, "land_transactions", path=bronze_path)
@@ -44,7 +44,7 @@ def land_transactions_stream(spark: SparkSession, landing_dir: str, bronze_path:
 def conform_transactions_stream(spark: SparkSession, landing_dir: str, silver_path: str,
                                 checkpoint: str, as_of: str = AS_OF_DEFAULT,
                                 trigger: dict | None = None,
-                                max_files_per_trigger: int | None = 4) -> StreamingQuery:
+                                max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Conform and flag arriving rows and append them to a silver folder (file sink).
 
     Conforming is row-by-row, so no state and no watermark are needed and no
@@ -57,7 +57,7 @@ def conform_transactions_stream(spark: SparkSession, landing_dir: str, silver_pa
 
 def dedup_transactions_stream(spark: SparkSession, landing_dir: str, store: TableStore,
                               checkpoint: str, trigger: dict | None = None,
-                              max_files_per_trigger: int | None = 4,
+                              max_files_per_trigger: int | None = None,
                               table: str = "bronze.transactions_latest") -> StreamingQuery:
     """Keep the latest arrival per transaction id, batch by batch.
 
@@ -83,7 +83,7 @@ def dedup_transactions_stream(spark: SparkSession, landing_dir: str, store: Tabl
 def fraud_alerts_stream(spark: SparkSession, landing_dir: str, customers: DataFrame,
                         accounts: DataFrame, store: TableStore, checkpoint: str,
                         as_of: str = AS_OF_DEFAULT, trigger: dict | None = None,
-                        max_files_per_trigger: int | None = 4,
+                        max_files_per_trigger: int | None = None,
                         table: str = "gold.fraud_alerts") -> StreamingQuery:
     """Flag arriving transactions, enrich with the current silver owners, append alerts.
 
@@ -103,7 +103,7 @@ def fraud_alerts_stream(spark: SparkSession, landing_dir: str, customers: DataFr
 
 def monthly_summary_stream(spark: SparkSession, landing_dir: str, accounts: DataFrame,
                            store: TableStore, checkpoint: str, as_of: str = AS_OF_DEFAULT,
-                           trigger: dict | None = None, max_files_per_trigger: int | None = 4,
+                           trigger: dict | None = None, max_files_per_trigger: int | None = None,
                            table: str = "gold.monthly_transaction_summary") -> StreamingQuery:
     """Keep the gold monthly summary current as transactions arrive.
 
@@ -151,7 +151,7 @@ def _finish(sums: DataFrame) -> DataFrame:
         F.col("txn_count").cast("bigint").alias("txn_count"),
         F.col("total_amount").cast(marts.TOTAL).alias("total_amount"),
         F.when(F.col("amount_count") > 0,
-               marts.exact_average(F.col("total_amount"), F.col("amount_count"))).alias("avg_amount"),
+               marts.exact_average(F.col("total_amount").cast(marts.TOTAL), F.col("amount_count"))).alias("avg_amount"),
         F.col("flagged_txn_count").cast("bigint").alias("flagged_txn_count"),
         F.col("amount_count").cast("bigint").alias("amount_count"), "_month_key")
 
@@ -163,7 +163,7 @@ def served_monthly_summary(stored: DataFrame) -> DataFrame:
 
 def land_audit_events_stream(spark: SparkSession, landing_dir: str, store: TableStore,
                              checkpoint: str, trigger: dict | None = None,
-                             max_files_per_trigger: int | None = 4,
+                             max_files_per_trigger: int | None = None,
                              table: str = "platform.audit_events") -> StreamingQuery:
     """Append each audit event once, dropping repeated deliveries of an event id.
 

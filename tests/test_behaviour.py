@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import functions as F
 
 from strongroom import jobs
+from strongroom.operators.anomaly import AMOUNT_WEIGHT, FOREIGN_WEIGHT, MERCHANT_WEIGHT, PRIOR_WEIGHT, transaction_anomaly_scores
 from tests.conftest import data_dir
 
 
-def test_anomaly_scores_cover_known_accounts(spark):
+def test_every_transaction_has_a_score(spark):
     folder = data_dir("sf0.001")
     scores = jobs.transaction_anomaly_scores(spark, folder)
-    _, a, t = jobs.silver_frames(spark, folder)
-    assert scores.count() == t.join(a.select("account_id"), "account_id", "left_semi").count()
-    stable = scores.where(F.col("account_history") >= 5)
-    assert stable.where(F.col("anomaly_score").isNull() & F.col("amount").isNotNull()).count() == 0
-    # a flagged high-value transaction scores above its account's typical transaction
-    med = stable.groupBy("is_flagged").agg(F.expr("percentile(anomaly_score, 0.5)").alias("m"))
+    _, _, t = jobs.silver_frames(spark, folder)
+    assert scores.count() == t.count()
+    assert scores.where("anomaly_score IS NULL OR merchant_share > 1").count() == 0
+    # a flagged high-value transaction scores above a typical one
+    med = scores.groupBy("is_flagged").agg(F.expr("percentile(anomaly_score, 0.5)").alias("m"))
     m = {r.is_flagged: r.m for r in med.collect()}
     assert m[True] > m[False]
 
@@ -28,36 +30,20 @@ def test_segments_assign_every_active_customer(spark):
     assert 1 <= seg.select("segment").distinct().count() <= 5
 
 
-def test_anomaly_scores_match_a_pandas_recomputation(spark):
-    import math
-
-    import pandas as pd
-
-    from strongroom.operators.anomaly import AMOUNT_WEIGHT, FOREIGN_WEIGHT, MERCHANT_WEIGHT, MIN_HISTORY
-    folder = data_dir("odd")
-    _, a, t = jobs.silver_frames(spark, folder)
-    tx = t.select("transaction_id", "account_id", "merchant", "amount", "is_foreign").toPandas()
-    known = set(r.account_id for r in a.select("account_id").collect())
-    tx = tx[tx.account_id.isin(known)].copy()
-    tx["la"] = tx.amount.map(lambda v: None if v is None else math.log1p(abs(float(v))))
-    prof = tx.groupby("account_id").la.agg(["count", "mean", lambda s: s.std(ddof=0)])
-    prof.columns = ["history", "mu", "sigma"]
-    habit = tx.groupby(["account_id", "merchant"], dropna=False).size().rename("at_m")
-    expected = {}
-    for r in tx.itertuples():
-        p = prof.loc[r.account_id]
-        if p.history < MIN_HISTORY or r.la is None or pd.isna(r.la):
-            continue
-        z = (r.la - p.mu) / max(p.sigma, 0.1)
-        share = 0.0 if pd.isna(r.merchant) else habit.loc[(r.account_id, r.merchant)] / p.history
-        expected.setdefault(r.transaction_id, []).append(
-            AMOUNT_WEIGHT * max(z, 0.0) + MERCHANT_WEIGHT * (1 - share) + FOREIGN_WEIGHT * (r.is_foreign is True))
-    got = {}
-    for r in jobs.transaction_anomaly_scores(spark, folder).where("anomaly_score IS NOT NULL").collect():
-        got.setdefault(r.transaction_id, []).append(r.anomaly_score)
-    assert set(got) == set(expected)
-    for k, v in expected.items():
-        assert sorted(round(x, 6) for x in got[k]) == sorted(round(x, 6) for x in v)
+def test_anomaly_scores_of_a_short_history(spark):
+    # made-up transactions: one account with two rows, one row without account, amount or merchant each
+    rows = [(1, 7, 10.0, "m", False), (2, 7, 1000.0, "n", True), (3, None, 10.0, "m", False), (4, 8, None, None, None)]
+    txns = spark.createDataFrame(rows, "transaction_id long, account_id long, amount double, merchant string, is_foreign boolean").selectExpr(
+        "*", "null as txn_timestamp", "'USA' as country", "false as is_flagged")
+    got = {r.transaction_id: r for r in transaction_anomaly_scores(txns).collect()}
+    logs = [math.log1p(x) for x in (10, 1000, 10)]
+    mean, square = sum(logs) / 3, sum(x * x for x in logs) / 3
+    mu = (logs[0] + logs[1] + PRIOR_WEIGHT * mean) / (2 + PRIOR_WEIGHT)
+    sigma = math.sqrt((logs[0] ** 2 + logs[1] ** 2 + PRIOR_WEIGHT * square) / (2 + PRIOR_WEIGHT) - mu * mu)
+    assert math.isclose(got[2].anomaly_score, AMOUNT_WEIGHT * (logs[1] - mu) / sigma + MERCHANT_WEIGHT / 2 + FOREIGN_WEIGHT)
+    assert math.isclose(got[3].amount_z, (logs[0] - mean) / math.sqrt(square - mean * mean))
+    assert (got[3].account_history, got[3].merchant_share) == (0, 0.0)
+    assert (got[4].amount_z, got[4].merchant_share, got[4].anomaly_score) == (None, None, 0.0)
 
 
 def test_behaviour_features_match_a_pandas_recomputation(spark):

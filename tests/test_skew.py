@@ -33,12 +33,14 @@ def test_salted_join_on_two_keys(spark, frames):
     assert spark_rows(salted) == spark_rows(fact.join(habits, ["k", "m"], "left"))
 
 
-def test_hot_keys_found_from_a_sample(spark, frames, monkeypatch):
+def test_hot_keys_found_from_a_sample(spark, frames):
     fact, _ = frames
-    monkeypatch.setattr(skew, "MIN_SALTING_BYTES", 0)
     big = fact.unionByName(fact).unionByName(fact)
     assert 1 in skew.find_hot_keys(big, "k", share=0.2, fraction=1.0)
-    # an input the optimizer sizes as small is not sampled at all
-    monkeypatch.setattr(skew, "MIN_SALTING_BYTES", 1024)
-    monkeypatch.setattr(skew, "estimated_bytes", lambda df: 10)
-    assert skew.find_hot_keys(big, "k", share=0.2, fraction=1.0) == []
+
+
+def test_rows_without_key_are_spread(spark):
+    fact = spark.range(1000).selectExpr("id", "cast(null as long) as k")
+    dim = spark.createDataFrame([(1, "a")], "k long, name string")
+    assert skew.hot_key_join(fact, dim, "k", "left_anti").count() == 1000
+    assert skew.hot_key_join(fact, dim, "k", "left").where("name is null").count() == 1000
