@@ -28,7 +28,9 @@ from strongroom.plans.stored import stored
 #: Word classes; the last is the text's end alone.
 CLASSES = 2048
 STATES = 6
-ROUNDS = 4
+ROUNDS = 3
+#: Training reads texts in stretches of this many words, which run side by side.
+STRETCH = 256
 #: The end token. No word contains a space.
 END = b" "
 #: Distinct words of a part at most, before the next part begins.
@@ -144,7 +146,7 @@ class HiddenMarkov:
         return posterior[:running[0]].sum(0), moves * self.move, emitted
 
 
-def _groups(batch: pa.RecordBatch, column: int, most: int = 200_000) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+def _groups(batch: pa.RecordBatch, column: int, most: int) -> Iterator[tuple[list[int], list[np.ndarray]]]:
     """Rows of a batch with their word numbers, in groups of a bounded number of words."""
     rows, texts, size = [], [], 0
     for i, numbers in enumerate(batch.column(column)):
@@ -159,7 +161,11 @@ def _groups(batch: pa.RecordBatch, column: int, most: int = 200_000) -> Iterator
 
 
 def train(encoded: DataFrame, class_counts: np.ndarray, states: int = STATES, rounds: int = ROUNDS) -> HiddenMarkov:
-    """Baum-Welch over all training texts; each round sums the partitions' expected counts."""
+    """Baum-Welch over all training texts; each round sums the partitions' expected counts.
+
+    Every word of every text is used, but states are not carried from one stretch of a
+    text to the next.
+    """
     random = np.random.default_rng(0)
     share = (class_counts + 0.5) / (class_counts + 0.5).sum()
     noisy = share[:, None] * random.uniform(0.5, 1.5, (CLASSES, states))
@@ -170,8 +176,8 @@ def train(encoded: DataFrame, class_counts: np.ndarray, states: int = STATES, ro
         def count(batches: Iterable[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:
             sums = None
             for batch in batches:
-                for _, texts in _groups(batch, 0):
-                    found = model.expected([t % CLASSES for t in texts])
+                for _, texts in _groups(batch, 0, 400_000):
+                    found = model.expected([t[i:i + STRETCH] % CLASSES for t in texts for i in range(0, len(t), STRETCH)])
                     sums = found if sums is None else [a + b for a, b in zip(sums, found)]
             if sums is not None:
                 flat = np.concatenate([x.ravel() for x in sums])
@@ -205,7 +211,7 @@ def score_texts(docs: DataFrame, held_out, states: int = STATES, rounds: int = R
                                           F.col(text_col).alias("text"))), "encoded-texts")
     listed = (encoded.where("words is not null").select("part", F.explode(F.arrays_zip("words", "word_numbers", "counts")).alias("w"))
               .select("part", "w.words", "w.word_numbers", "w.counts"))
-    totals = listed.groupBy("words").agg(F.sum("counts").alias("count"))
+    totals = stored(listed.groupBy("words").agg(F.sum("counts").alias("count")), "word-totals")
     kind = F.pmod(F.col("word_numbers"), F.lit(CLASSES))
     # One count for each word that a part has; a common word has one row per part.
     told = stored(listed.select("part", "words", "word_numbers").join(totals, "words")
@@ -237,7 +243,7 @@ def score_texts(docs: DataFrame, held_out, states: int = STATES, rounds: int = R
         log_word = np.log10((known + 0.5) / whole)
         out = []
         for batch in texts.to_batches():
-            for rows, own in _groups(batch, 2):
+            for rows, own in _groups(batch, 2, 3_000_000):
                 classes = [np.where(known[t] > 0, t % CLASSES, CLASSES) for t in own]
                 for i, t, of_classes in zip(rows, own, model.forward(classes)):
                     seen = t[known[t] > 0]
