@@ -213,7 +213,8 @@ def _confirmed(docs: DataFrame, families: DataFrame, size: int, percent: int) ->
         return pa.table({"src": [a for a, _ in found], "dst": [b for _, b in found]}, pa.schema([("src", pa.int64()), ("dst", pa.int64())]))
 
     kind = "array<struct<family:bigint,a:int,b:int>>"
-    return (docs.join(members, "doc").select("doc", "text", "tasks").mapInArrow(sets, f"doc long, tasks {kind}, shingles binary")
+    # Always a shuffle join: the members grow with the documents, so they are never broadcast.
+    return (docs.join(members.hint("merge"), "doc").select("doc", "text", "tasks").mapInArrow(sets, f"doc long, tasks {kind}, shingles binary")
             .select("doc", "shingles", F.explode("tasks").alias("task")).select("doc", "shingles", "task.*")
             .groupBy("family", "a", "b").applyInArrow(link, "src long, dst long").where("src <> dst"))
 
