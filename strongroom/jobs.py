@@ -8,9 +8,10 @@ in the cluster's shared checkpoint folder and return what they committed.
 
 from __future__ import annotations
 
+import logging
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.operators import (analytics, anomaly, constraints, governance, identity, ingest,
@@ -20,11 +21,14 @@ from strongroom.operators.conform import (conform_accounts as _conform_accounts,
                                           conform_transactions as _conform_transactions,
                                           dedup_transactions as _dedup_transactions)
 from strongroom.pipeline import MedallionRun, status_frame
-from strongroom.schemas import AS_OF_DEFAULT
+from strongroom.schemas import AS_OF_DEFAULT, MASK_POLICIES, SILVER
 from strongroom.session import ensure_checkpoint_dir, new_run_dir
+from strongroom.silver import broken_rules, publish, write_checked
 from strongroom.sources.feeds import read_feed
 from strongroom.sources.tables import TableStore
 
+log = logging.getLogger(__name__)
+
 
 def _store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, new_run_dir(spark, label))
@@ -66,19 +70,42 @@ def land_transactions(spark: SparkSession, root: str, unit: str = "month") -> Da
 
 # -- silver -------------------------------------------------------------------
 
-def conform_customers(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+def _replace_silver(store: TableStore, table: str, conformed: DataFrame, violations: Column) -> DataFrame:
+    """Write conformed rows once and return them; they replace the silver table if all are valid.
+
+    Otherwise the old silver table stays, and the broken rules are logged and
+    kept with their row counts in ``reports.blocked_writes``.
+    """
+    rows = write_checked(store, table, conformed, violations)
+    found = broken_rules(store, rows)
+    if found:
+        log.warning("silver.%s not replaced: %s", table, found)
+        store.append_records("reports.blocked_writes",
+                             [{"table": f"silver.{table}", "rule": rule, "rows": n} for rule, n in found.items()])
+    else:
+        publish(store, f"silver.{table}", rows.valid, SILVER[table])
+    return store.spark.read.schema(rows.schema).parquet(rows.path).select(*SILVER[table].fieldNames())
+
+
+def conform_customers(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT,
+                              store: TableStore | None = None) -> DataFrame:
     """Silver customers: NULL ids dropped, newest version per id, names and email tidied, stamped."""
-    return _conform_customers(read_feed(spark, root, "customers_raw"), as_of)
+    conformed = _conform_customers(read_feed(spark, root, "customers_raw"), as_of)
+    return _replace_silver(store or _store(spark, "silver"), "customers", conformed, constraints.customer_violations(as_of))
 
 
-def conform_accounts(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+def conform_accounts(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT,
+                             store: TableStore | None = None) -> DataFrame:
     """Silver accounts: NULL ids dropped, latest open date per id, values unchanged, stamped."""
-    return _conform_accounts(read_feed(spark, root, "accounts_raw"), as_of)
+    conformed = _conform_accounts(read_feed(spark, root, "accounts_raw"), as_of)
+    return _replace_silver(store or _store(spark, "silver"), "accounts", conformed, constraints.account_violations())
 
 
-def conform_transactions(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+def conform_transactions(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT,
+                                 store: TableStore | None = None) -> DataFrame:
     """Silver transactions: NULL ids dropped, fraud flags and reason, amount in cents, stamped."""
-    return _conform_transactions(read_feed(spark, root, "transactions_raw"), as_of)
+    conformed = _conform_transactions(read_feed(spark, root, "transactions_raw"), as_of)
+    return _replace_silver(store or _store(spark, "silver"), "transactions", conformed, constraints.transaction_violations())
 
 
 def dedup_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -88,7 +115,7 @@ def dedup_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_customers(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     """Split conformed customers into silver and a quarantine table; return the quarantined rows."""
-    valid, rejected = constraints.quarantine_customers(conform_customers(spark, root, as_of), as_of)
+    valid, rejected = constraints.quarantine_customers(silver_frames(spark, root, as_of)[0], as_of)
     store = _store(spark, "quarantine")
     store.replace(valid, "silver.customers")
     store.replace(rejected, "quarantine.customers")
@@ -97,7 +124,7 @@ def quarantine_customers(spark: SparkSession, root: str, as_of: str = AS_OF_DEFA
 
 def quarantine_transactions(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     """Split conformed transactions into silver and a quarantine table; return the quarantined rows."""
-    valid, rejected = constraints.quarantine_transactions(conform_transactions(spark, root, as_of))
+    valid, rejected = constraints.quarantine_transactions(silver_frames(spark, root, as_of)[2])
     store = _store(spark, "quarantine")
     store.replace(valid, "silver.transactions")
     store.replace(rejected, "quarantine.transactions")
@@ -210,31 +237,42 @@ def late_arrival_report(spark: SparkSession, root: str, lateness: timedelta = ti
 
 def shared_identifier_pairs(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     """Pairs of customers sharing a nine-digit SSN or an exact phone number."""
-    return identity.shared_identifier_pairs(conform_customers(spark, root, as_of))
+    return identity.shared_identifier_pairs(silver_frames(spark, root, as_of)[0])
 
 
 def identity_clusters(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     """Customers grouped into clusters linked through shared SSNs or phones."""
     ensure_checkpoint_dir(spark)
-    return identity.identity_clusters(conform_customers(spark, root, as_of))
+    return identity.identity_clusters(silver_frames(spark, root, as_of)[0])
 
 
 # -- gold ---------------------------------------------------------------------
 
-def customer_360(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
-    """The gold customer 360 table computed from the feeds."""
-    return marts.customer_360(*silver_frames(spark, root, as_of))
+def _replace_gold(store: TableStore, name: str, mart: DataFrame, partition_by: str | None = None) -> DataFrame:
+    store.replace(mart, f"gold.{name}", partition_by)
+    return store.read(f"gold.{name}")
 
 
-def monthly_transaction_summary(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
-    """The gold per-account monthly summary computed from the feeds."""
+def customer_360(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT,
+                 store: TableStore | None = None) -> DataFrame:
+    """Replace the gold customer 360 table, computed from the feeds."""
+    return _replace_gold(store or _store(spark, "gold"), "customer_360",
+                         marts.customer_360(*silver_frames(spark, root, as_of)))
+
+
+def monthly_transaction_summary(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT,
+                                store: TableStore | None = None) -> DataFrame:
+    """Replace the gold per-account monthly summary, computed from the feeds."""
     _, a, t = silver_frames(spark, root, as_of)
-    return marts.monthly_transaction_summary(a, t)
+    return _replace_gold(store or _store(spark, "gold"), "monthly_transaction_summary",
+                         marts.monthly_transaction_summary(a, t), partition_by="txn_month")
 
 
-def fraud_alerts(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
-    """The gold fraud alert table computed from the feeds."""
-    return marts.fraud_alerts(*silver_frames(spark, root, as_of))
+def fraud_alerts(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT,
+                 store: TableStore | None = None) -> DataFrame:
+    """Replace the gold fraud alert table, computed from the feeds."""
+    return _replace_gold(store or _store(spark, "gold"), "fraud_alerts",
+                         marts.fraud_alerts(*silver_frames(spark, root, as_of)))
 
 
 def refresh_monthly_summary(spark: SparkSession, root: str, month: str = "2025-11-01 00:00:00",
@@ -251,13 +289,13 @@ def refresh_monthly_summary(spark: SparkSession, root: str, month: str = "2025-1
 
 def flagged_rate_by_channel_month(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     """Rows, flagged rows and flagged share per channel and month."""
-    return analytics.flagged_rate_by_channel_month(conform_transactions(spark, root, as_of))
+    return analytics.flagged_rate_by_channel_month(silver_frames(spark, root, as_of)[2])
 
 
 def top_merchants_by_flagged_amount(spark: SparkSession, root: str, k: int = 20,
                                     as_of: str = AS_OF_DEFAULT) -> DataFrame:
     """The k merchants with the largest alert amounts."""
-    return analytics.top_merchants_by_flagged_amount(fraud_alerts(spark, root, as_of), k)
+    return analytics.top_merchants_by_flagged_amount(marts.fraud_alerts(*silver_frames(spark, root, as_of)), k)
 
 
 def foreign_exposure_by_country(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
@@ -274,7 +312,7 @@ def inactive_account_activity(spark: SparkSession, root: str, as_of: str = AS_OF
 
 def investigator_alert_queue(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     """One line per customer with alerts, for the fraud investigators."""
-    return analytics.investigator_alert_queue(fraud_alerts(spark, root, as_of))
+    return analytics.investigator_alert_queue(marts.fraud_alerts(*silver_frames(spark, root, as_of)))
 
 
 def flag_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
@@ -284,22 +322,22 @@ def flag_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_merchants_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Sketched distinct merchants per month."""
-    return analytics.approx_distinct_merchants_by_month(conform_transactions(spark, root))
+    return analytics.approx_distinct_merchants_by_month(silver_frames(spark, root)[2])
 
 
 def approx_amount_percentiles_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Sketched 50th, 90th and 99th amount percentiles per transaction type."""
-    return analytics.approx_amount_percentiles_by_type(conform_transactions(spark, root))
+    return analytics.approx_amount_percentiles_by_type(silver_frames(spark, root)[2])
 
 
 def approx_top_merchants(spark: SparkSession, root: str) -> DataFrame:
     """Merchants holding at least one percent of transactions."""
-    return analytics.approx_top_merchants(conform_transactions(spark, root))
+    return analytics.approx_top_merchants(silver_frames(spark, root)[2])
 
 
 def approx_daily_active_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Sketched distinct transacting accounts per day."""
-    return analytics.approx_daily_active_accounts(conform_transactions(spark, root))
+    return analytics.approx_daily_active_accounts(silver_frames(spark, root)[2])
 
 
 def sample_transactions_by_channel(spark: SparkSession, root: str, fraction: float = 0.01,
@@ -328,18 +366,26 @@ def caller_privileges(spark: SparkSession, root: str) -> DataFrame:
 
 def mask_customer_pii(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     """Each customer's SSN, email and phone beside their masked forms."""
-    return governance.mask_customer_pii(conform_customers(spark, root, as_of))
+    return governance.mask_customer_pii(silver_frames(spark, root, as_of)[0])
 
 
 def governed_customer_360(spark: SparkSession, root: str, principal: str,
                           as_of: str = AS_OF_DEFAULT, catalog: str = "corebank") -> DataFrame:
     """Customer 360 as ``principal`` may see it: access check, row filter, masks."""
     f = lambda n: read_feed(spark, root, n)
-    return governance.governed_customer_360(customer_360(spark, root, as_of), f("group_members"),
+    return governance.governed_customer_360(marts.customer_360(*silver_frames(spark, root, as_of)), f("group_members"),
                                             f("privilege_grants"), f("catalog_columns"), principal,
                                             catalog)
 
 
+def masked_fraud_alerts(spark: SparkSession, root: str, groups: tuple[str, ...] = ("fraud_investigators",),
+                        as_of: str = AS_OF_DEFAULT, catalog: str = "corebank", refuse: bool = False) -> DataFrame:
+    """Fraud alerts as a caller in ``groups`` may see them: access check, then the masks set as policies."""
+    f = lambda *feed: read_feed(spark, root, *feed)
+    return governance.masked_fraud_alerts(marts.fraud_alerts(*silver_frames(spark, root, as_of)), f("mask_policies", MASK_POLICIES),
+                                          f("privilege_grants"), f("catalog_columns"), list(groups), catalog, refuse)
+
+
 EXPORT_COLUMNS = ["customer_id", "email", "phone", "ssn", "flagged_txn_count", "total_txn_amount"]
 
 
@@ -464,6 +510,21 @@ def run_medallion_quarantined(spark: SparkSession, root: str, as_of: str = AS_OF
     return store.read("governance.dq_results")
 
 
+def run_stage(spark: SparkSession, root: str, stage: str = "gold", as_of: str = AS_OF_DEFAULT,
+              store: TableStore | None = None) -> DataFrame:
+    """Run one stage alone on the tables a store holds; returns its customer 360 table.
+
+    Without a store, a quarantining run fills a new one first.
+    """
+    if store is None:
+        store = _store(spark, "medallion")
+        statuses = MedallionRun(spark, root, store, as_of, quarantine=True).run()
+        if any(status != "SUCCEEDED" for _, status in statuses):
+            raise RuntimeError(f"pipeline did not fill the store: {statuses}")
+    MedallionRun(spark, root, store, as_of, quarantine=True).run_stage(stage)
+    return store.read("gold.customer_360")
+
+
 def pipeline_lineage(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     """Run the quarantining pipeline and summarise the table lineage it recorded.
 

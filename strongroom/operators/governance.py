@@ -122,15 +122,54 @@ def register_governed_view(spark, c360: DataFrame, members: DataFrame, grants: D
     governed.createOrReplaceTempView(view)
 
 
-def audience_access(grants: DataFrame, columns: DataFrame, audience: str,
-                    catalog: str = "corebank") -> bool:
-    """Whether a member of ``audience`` alone, with no direct grant, can read customer 360."""
-    schema, table = GOVERNED_TABLE
-    held = expand_privileges(grants.where(F.col("grantee") == audience)
-                             .withColumn("principal", F.lit(audience)))
-    readable = readable_tables(held, tables_of(columns))
-    return not readable.where((F.col("table_catalog") == catalog) & (F.col("table_schema") == schema)
-                              & (F.col("table_name") == table)).isEmpty()
+def groups_can_read(grants: DataFrame, columns: DataFrame, groups: list[str], table: tuple[str, str, str]) -> bool:
+    """Whether grants to these groups alone give read access to ``(catalog, schema, table)``."""
+    held = expand_privileges(grants.where(F.col("grantee").isin(groups)).withColumn("principal", F.lit("caller")))
+    wanted = tables_of(columns)
+    for column, name in zip(TABLE_KEY, table):
+        wanted = wanted.where(F.col(column) == name)
+    return not readable_tables(held, wanted).isEmpty()
+
+
+def masked_for(df: DataFrame, policies: DataFrame, groups: list[str], table: tuple[str, str, str]) -> DataFrame:
+    """``df`` with the masks set on its text columns, as a member of ``groups`` sees it.
+
+    The latest policy row of a column holds; one without a prefix removes the
+    mask. A masked value is the prefix and the part that stays visible: the
+    text after the first ``keep_after`` up to the next, or else the last
+    ``keep_last`` characters. Only the table's own policies, at most one a
+    column, are read to build the plan.
+    """
+    for column, name in zip(TABLE_KEY, table):
+        policies = policies.where(F.col(column) == name)
+    text = [name for name, kind in df.dtypes if kind == "string"]
+    current = latest_per_key(policies.where(F.col("column_name").isin(text)), ["column_name"], "set_at")
+    masks = {}
+    for p in current.where("mask_prefix is not null").collect():
+        if set(p.exempt_groups or []) & set(groups):
+            continue
+        value = F.col(p.column_name)
+        if p.keep_after is None:
+            seen = F.right(value, F.lit(p.keep_last or 0))
+        else:
+            seen = F.when(F.contains(value, F.lit(p.keep_after)), F.split_part(value, F.lit(p.keep_after), F.lit(2)))
+        masks[p.column_name] = F.concat(F.lit(p.mask_prefix), seen)
+    return df.withColumns(masks) if masks else df
+
+
+def masked_fraud_alerts(alerts: DataFrame, policies: DataFrame, grants: DataFrame, columns: DataFrame,
+                        groups: list[str], catalog: str = "corebank", refuse: bool = False) -> DataFrame:
+    """Fraud alerts as a caller in ``groups`` may see them.
+
+    Without a read right the result is empty, or :class:`AccessDenied` is
+    raised when ``refuse`` is set.
+    """
+    table = (catalog, "gold", "fraud_alerts")
+    if not groups_can_read(grants, columns, groups, table):
+        if refuse:
+            raise AccessDenied(f"{', '.join(groups) or 'no group'} may not read {'.'.join(table)}")
+        return alerts.limit(0)
+    return masked_for(alerts, policies, groups, table)
 
 
 def role_scoped_exports(c360: DataFrame, grants: DataFrame, columns: DataFrame,
@@ -138,7 +177,7 @@ def role_scoped_exports(c360: DataFrame, grants: DataFrame, columns: DataFrame,
     """Per audience with read access, its governed copy of customer 360."""
     out = {}
     for audience in AUDIENCES:
-        if audience_access(grants, columns, audience, catalog):
+        if groups_can_read(grants, columns, [audience], (catalog, *GOVERNED_TABLE)):
             out[audience] = apply_policy(c360, privileged=audience in PRIVILEGED_GROUPS,
                                          investigator=audience == INVESTIGATOR_GROUP)
     return out

@@ -25,6 +25,7 @@ from strongroom.operators import constraints, governance, marts, observe, qualit
 from strongroom.operators.conform import conform_accounts, conform_customers, conform_transactions
 from strongroom.operators.ingest import land_arrivals, land_feed
 from strongroom.schemas import AS_OF_DEFAULT, FEEDS, LINEAGE_EVENTS, SILVER
+from strongroom.silver import broken_rules, publish, write_checked
 from strongroom.sources.feeds import check_feed_types, feed_path, read_feed
 from strongroom.sources.tables import TableStore
 
@@ -109,35 +110,19 @@ class MedallionRun:
                              ["transaction_id", "account_id", "txn_timestamp", "amount", "currency",
                               "violations"]),
         }
-        parts, found = {}, {}
+        written, found = {}, {}
         for table, (df, violations, _) in conformed.items():
-            if df.schema != SILVER[table]:
-                df = df.select(*[F.col(f.name).cast(f.dataType) for f in SILVER[table].fields])
-            tagged = df.withColumn("violations", violations).withColumn(
-                "_valid", F.size("violations") == 0)
-            path = s.write_folder(tagged, f"staging.{table}", partition_by="_valid")
-            valid, invalid = f"{path}/_valid=true", f"{path}/_valid=false"
-            parts[table] = (valid if s.path_exists(valid) else None,
-                            invalid if s.path_exists(invalid) else None, tagged.schema)
-            if parts[table][1] and not self.quarantine:
-                counts = (self.spark.read.parquet(invalid)
-                          .select(F.explode("violations").alias("rule")).groupBy("rule").count())
-                found.update({f"{table}.{r.rule}": r["count"] for r in counts.collect()})
+            written[table] = write_checked(s, table, df, violations)
+            if not self.quarantine:
+                found |= broken_rules(s, written[table])
         if found:
             raise constraints.SilverViolation(f"silver blocked by {found}")
-        for table, (valid, invalid, schema) in parts.items():
-            if valid:
-                s.commit_folder(f"silver.{table}", valid, SILVER[table])
-            else:
-                s.replace(self.spark.createDataFrame([], SILVER[table]), f"silver.{table}")
+        for table, rows in written.items():
+            publish(s, f"silver.{table}", rows.valid, SILVER[table])
             self._lineage(f"silver.{table}", [BRONZE_OF[table]])
             if self.quarantine:
-                keep = conformed[table][2]
-                rejected_schema = T.StructType([schema[c] for c in keep])
-                if invalid:
-                    s.commit_folder(f"quarantine.{table}", invalid, rejected_schema)
-                else:
-                    s.replace(self.spark.createDataFrame([], rejected_schema), f"quarantine.{table}")
+                rejected = T.StructType([rows.schema[c] for c in conformed[table][2]])
+                publish(s, f"quarantine.{table}", rows.invalid, rejected)
 
     def _feed(self, name: str) -> DataFrame:
         return read_feed(self.spark, self.landing, name)
@@ -195,15 +180,26 @@ class MedallionRun:
                                                     self.catalog), "reports.table_privileges")
 
     # -- running --------------------------------------------------------------
+    def run_stage(self, stage: str) -> None:
+        """Run one stage alone on the stored tables.
+
+        Its tables are replaced together at the end; if it fails, they all
+        keep their contents. Tables of other stages are not touched.
+        """
+        self.run_id = self.run_id or uuid.uuid4().hex
+        with self.store.together():
+            self._stage_fn(stage)()
+
     def _stage_fn(self, stage: str):
         return {"setup": self.setup, "bronze": self.bronze, "silver": self.silver, "gold": self.gold,
                 "governance": self.governance, "quality": self.quality_checks,
                 "observe": self.observe}[stage]
 
-    def _log(self, run_id: str, stage: str, status: str, detail: str | None = None) -> None:
+    def _log(self, run_id: str, stage: str, status: str, detail: str | None = None,
+             once: str | None = None) -> None:
         at = datetime.now(timezone.utc).isoformat()
         self.store.append_records("runs.stage_log", [
-            {"run_id": run_id, "stage": stage, "status": status, "at": at, "detail": detail}])
+            {"run_id": run_id, "stage": stage, "status": status, "at": at, "detail": detail}], once)
 
     def stage_log(self) -> DataFrame:
         """Every stage outcome recorded in this store: run id, stage, status, time, detail."""
@@ -224,13 +220,33 @@ class MedallionRun:
                         ((F.unix_micros("at_ts") - F.unix_micros("started_at")) / F.lit(1e6))
                         .alias("seconds")))
 
-    def open_runs(self) -> set[str]:
-        """Runs that started and have not ended (running, or stopped before the end)."""
+    def _starts(self) -> dict[str, tuple[int, int]]:
+        """Times each run was opened and closed."""
         rows = (self.stage_log().where(F.col("stage") == RUN_MARKER)
                 .groupBy("run_id").agg(F.count_if(F.col("status") == RUNNING).alias("started"),
-                                       F.count_if(F.col("status") == ENDED).alias("ended"))
-                .where("started > ended").collect())
-        return {r.run_id for r in rows}
+                                       F.count_if(F.col("status") == ENDED).alias("ended")).collect())
+        return {r.run_id: (r.started, r.ended) for r in rows}
+
+    def open_runs(self) -> set[str]:
+        """Runs that started and have not ended (running, or stopped before the end)."""
+        return {run for run, (started, ended) in self._starts().items() if started > ended}
+
+    def _open(self, run_id: str) -> None:
+        """Record the run's start, unless another run is open.
+
+        The n-th start of a store is the one file of that number, so of two
+        runs that start at the same time only one goes on.
+        """
+        starts = self._starts()
+        running = {run for run, (started, ended) in starts.items() if started > ended}
+        if running - {run_id}:
+            raise RunInProgress(f"run {min(running - {run_id})} has not ended; resume it with its run_id")
+        if run_id not in running:
+            number = sum(started for started, _ in starts.values())
+            try:
+                self._log(run_id, RUN_MARKER, RUNNING, once=f"start-{number:08d}")
+            except OSError as taken:
+                raise RunInProgress("another run has just started") from taken
 
     def finished_stages(self, run_id: str) -> set[str]:
         rows = (self.stage_log()
@@ -247,11 +263,7 @@ class MedallionRun:
         """
         run_id = run_id or uuid.uuid4().hex
         self.run_id = run_id
-        others = self.open_runs() - {run_id}
-        if others:
-            raise RunInProgress(f"run {sorted(others)[0]} has not ended; resume it with its run_id")
-        if run_id not in self.open_runs():
-            self._log(run_id, RUN_MARKER, RUNNING)
+        self._open(run_id)
         done = self.finished_stages(run_id)
         statuses, blocked = [], False
         for stage in STAGES:
@@ -262,7 +274,7 @@ class MedallionRun:
                 statuses.append((stage, SUCCEEDED))
             else:
                 try:
-                    self._stage_fn(stage)()
+                    self.run_stage(stage)
                 except Exception as exc:  # a failing stage stops the run
                     self._log(run_id, stage, FAILED, str(exc))
                     statuses.append((stage, FAILED))

@@ -109,6 +109,18 @@ CATALOG_COLUMNS = _struct(
     ("ordinal_position", T.IntegerType()),
 )
 
+MASK_POLICIES = _struct(
+    ("table_catalog", T.StringType()),
+    ("table_schema", T.StringType()),
+    ("table_name", T.StringType()),
+    ("column_name", T.StringType()),
+    ("mask_prefix", T.StringType()),
+    ("keep_last", T.IntegerType()),
+    ("keep_after", T.StringType()),
+    ("exempt_groups", T.ArrayType(T.StringType())),
+    ("set_at", TS),
+)
+
 # Every input the pipeline reads, by feed name.
 FEEDS: dict[str, T.StructType] = {
     "customers_raw": CUSTOMERS_RAW,

@@ -25,6 +25,8 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +58,25 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Files and commits waiting for the end of a `together` block.
+        self._held_files: list[tuple[str, str, str]] | None = None
+        self._held_commits: dict[str, list[T.Row]] = {}
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Commit all writes made inside at the end, or none of them if the block fails.
+
+        Tables are written to their folders at once; only the small commit
+        records wait. Inside the block this store reads its own new versions.
+        """
+        self._held_files = []
+        try:
+            yield
+            files = self._held_files
+        finally:
+            self._held_files, self._held_commits = None, {}
+        for tmp, final, text in files:
+            self._write_file(tmp, final, text)
 
     # -- locations -------------------------------------------------------
     def location(self, name: str) -> str:
@@ -83,6 +104,8 @@ class TableStore:
                   "part_values": None if part_values is None else json.dumps(part_values),
                   "mark": mark, "schema": schema.json()}
         log = self._log(name)
+        if self._held_files is not None:
+            self._held_commits.setdefault(name, []).append(T.Row(**record))
         self._write_file(f"{log}/.{seq}.tmp", f"{log}/{seq}.json", json.dumps(record) + "\n")
 
     def _hadoop_path(self, path: str):
@@ -91,6 +114,9 @@ class TableStore:
         return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def _write_file(self, tmp: str, final: str, text: str) -> None:
+        if self._held_files is not None:
+            self._held_files.append((tmp, final, text))
+            return
         tmp_path, fs = self._hadoop_path(tmp)
         final_path, _ = self._hadoop_path(final)
         out = fs.create(tmp_path, False)
@@ -102,10 +128,11 @@ class TableStore:
             raise OSError(f"could not commit {final}")
 
     def _commits(self, name: str) -> list:
+        held = self._held_commits.get(name, [])
         if not self.path_exists(self._log(name)):
-            return []  # no log yet means no table yet
+            return list(held)  # no log yet means no committed table yet
         log = self.spark.read.schema(_LOG_SCHEMA).json(self._log(name))
-        return sorted(log.collect(), key=lambda r: r.seq)
+        return sorted(log.collect() + held, key=lambda r: r.seq)
 
     # -- writes ----------------------------------------------------------
     def replace(self, df: DataFrame, name: str, partition_by: str | None = None) -> str:
@@ -161,16 +188,19 @@ class TableStore:
         return bool(fs.exists(hpath))
 
     # -- small append-only record logs ------------------------------------
-    def append_records(self, name: str, rows: list[dict]) -> None:
+    def append_records(self, name: str, rows: list[dict], once: str | None = None) -> None:
         """Append small records (run logs, lineage edges) as one JSON file.
 
         For bookkeeping rows written a few at a time, this avoids a Spark job
-        per append; the file appears whole or not at all.
+        per append; the file appears whole or not at all. Of several appends
+        with the same ``once`` only the first succeeds, the others raise.
         """
-        seq = self._seq()
+        seq = once or self._seq()
         folder = f"{self.location(name)}/records"
         text = "".join(json.dumps(r, default=_json_value) + "\n" for r in rows)
-        self._write_file(f"{folder}/.{seq}.tmp", f"{folder}/{seq}.json", text)
+        if once and self.path_exists(f"{folder}/{once}.json"):
+            raise FileExistsError(f"{folder}/{once}.json")
+        self._write_file(f"{folder}/.{self._seq()}.tmp", f"{folder}/{seq}.json", text)
 
     def read_records(self, name: str, schema: T.StructType) -> DataFrame:
         """All records appended to ``name``, read with ``schema``."""

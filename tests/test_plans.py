@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from strongroom import jobs
+from strongroom.operators import marts
 from tests.conftest import data_dir
 
 
@@ -11,19 +12,19 @@ def plan(df) -> str:
 
 
 def test_fraud_alerts_pushes_flag_predicate_to_scan(spark):
-    p = plan(jobs.fraud_alerts(spark, data_dir("sf0.001")))
+    p = plan(marts.fraud_alerts(*jobs.silver_frames(spark, data_dir("sf0.001"))))
     assert "PushedFilters: [IsNotNull(transaction_id), Or(GreaterThan(amount,3000.000)" in p
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
 
 
 def test_customer_360_has_no_expand_and_aggregates_before_joining(spark):
-    p = plan(jobs.customer_360(spark, data_dir("sf0.001")))
+    p = plan(marts.customer_360(*jobs.silver_frames(spark, data_dir("sf0.001"))))
     assert "Expand" not in p
     assert "HashAggregate" in p
 
 
 def test_dedup_limits_each_key_before_the_shuffle(spark):
-    p = plan(jobs.conform_customers(spark, data_dir("sf0.001")))
+    p = plan(jobs.silver_frames(spark, data_dir("sf0.001"))[0])
     assert "WindowGroupLimit" in p
     assert p.count("WindowGroupLimit") >= 2
 
