@@ -240,6 +240,11 @@ def shared_identifier_pairs(spark: SparkSession, root: str, as_of: str = AS_OF_D
     return identity.shared_identifier_pairs(silver_frames(spark, root, as_of)[0])
 
 
+def shared_identifier_holders(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    """Every SSN or phone that several customers hold, with its holders."""
+    return identity.shared_identifier_holders(silver_frames(spark, root, as_of)[0])
+
+
 def identity_clusters(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     """Customers grouped into clusters linked through shared SSNs or phones."""
     ensure_checkpoint_dir(spark)

@@ -40,6 +40,18 @@ def shared_identifier_pairs(customers: DataFrame) -> DataFrame:
     return pairs.select("customer_id_a", "customer_id_b", F.col("kind").alias("shared"))
 
 
+def shared_identifier_holders(customers: DataFrame) -> DataFrame:
+    """Every SSN or phone that several customers hold, one row per holder.
+
+    Linear in the customers, also for a placeholder value that very many hold:
+    its rows are spread over several tasks.
+    """
+    links = identifier_links(customers)
+    shared = links.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    return (hot_key_join(links, shared, ["kind", "value"], hot_on="value")
+            .select(F.col("kind").alias("shared"), F.col("value").alias("identifier"), "customer_id", "holders"))
+
+
 def identity_clusters(customers: DataFrame) -> DataFrame:
     """Customers in clusters of two or more, linked through shared SSNs or phones.
 
