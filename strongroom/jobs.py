@@ -14,14 +14,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.operators import (analytics, anomaly, constraints, governance, identity, ingest,
-                                  marts, observe, profiling, quality)
+from strongroom.operators import (analytics, anomaly, constraints, discovery, governance, identity, ingest,
+                                  marts, observe, profiling, quality, reconcile, travel)
 from strongroom.operators.conform import (conform_accounts as _conform_accounts,
                                           conform_customers as _conform_customers,
                                           conform_transactions as _conform_transactions,
+                                          customer_history as _customer_history,
                                           dedup_transactions as _dedup_transactions)
 from strongroom.pipeline import MedallionRun, status_frame
-from strongroom.schemas import AS_OF_DEFAULT, MASK_POLICIES, SILVER
+from strongroom.schemas import ACCESS_DECISIONS, AS_OF_DEFAULT, MASK_POLICIES, SILVER
 from strongroom.session import ensure_checkpoint_dir, new_run_dir
 from strongroom.silver import broken_rules, publish, write_checked
 from strongroom.sources.feeds import read_feed
@@ -108,6 +109,13 @@ def conform_transactions(spark: SparkSession, root: str, as_of: str = AS_OF_DEFA
     return _replace_silver(store or _store(spark, "silver"), "transactions", conformed, constraints.transaction_violations())
 
 
+def customer_history(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Replace the table of all customer versions with the periods they were valid."""
+    store = store or _store(spark, "silver")
+    store.replace(_customer_history(read_feed(spark, root, "customers_raw")), "silver.customer_history")
+    return store.read("silver.customer_history")
+
+
 def dedup_transactions(spark: SparkSession, root: str) -> DataFrame:
     """One row per transaction id from the raw feed: its latest arrival."""
     return _dedup_transactions(read_feed(spark, root, "transactions_raw"))
@@ -320,6 +328,29 @@ def investigator_alert_queue(spark: SparkSession, root: str, as_of: str = AS_OF_
     return analytics.investigator_alert_queue(marts.fraud_alerts(*silver_frames(spark, root, as_of)))
 
 
+def impossible_travel_alerts(spark: SparkSession, root: str, window: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Card-present transactions on accounts used in another country shortly before."""
+    return travel.impossible_travel_alerts(silver_frames(spark, root)[2], window)
+
+
+def reconcile_transactions(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT,
+                           store: TableStore | None = None) -> DataFrame:
+    """Outcome of every landed transaction; raises if the gold tables do not add up to it.
+
+    The gold tables are those of ``store``, or else new ones made from the feeds.
+    """
+    if store is None:
+        store = _store(spark, "gold")
+        customer_360(spark, root, as_of, store)
+        monthly_transaction_summary(spark, root, as_of, store)
+    customers, accounts, _ = silver_frames(spark, root, as_of)
+    store.replace(reconcile.reconcile_transactions(read_feed(spark, root, "transactions_raw"), accounts, customers),
+                  "reports.reconciliation")
+    outcomes = store.read("reports.reconciliation")
+    reconcile.check_gold(outcomes, store.read("gold.customer_360"), store.read("gold.monthly_transaction_summary"))
+    return outcomes
+
+
 def flag_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Alert counts by reason under a grid of rule thresholds."""
     return analytics.flag_threshold_sweep(read_feed(spark, root, "transactions_raw"))
@@ -436,6 +467,12 @@ def untagged_pii_columns(spark: SparkSession, root: str) -> DataFrame:
     return governance.untagged_pii_columns(classify_columns(spark, root))
 
 
+def discover_pii_columns(spark: SparkSession, root: str, catalog: str = "corebank") -> DataFrame:
+    """Text columns of the three raw feeds that hold SSNs, phones or emails, and whether they are tagged."""
+    tables = {name: read_feed(spark, root, name) for name in ("customers_raw", "accounts_raw", "transactions_raw")}
+    return discovery.discover_pii_columns(tables, read_feed(spark, root, "object_tags"), catalog)
+
+
 def column_tag_report(spark: SparkSession, root: str, catalog: str = "corebank") -> DataFrame:
     """Current column-level tags of one catalog, by table and column."""
     return governance.column_tag_report(current_object_tags(spark, root), catalog)
@@ -481,6 +518,13 @@ def unused_read_grants(spark: SparkSession, root: str) -> DataFrame:
                                       read_feed(spark, root, "audit_events"))
 
 
+def grant_usage(spark: SparkSession, root: str) -> DataFrame:
+    """How often, by how many principals and when last each privilege in effect allowed an access."""
+    return observe.grant_usage(read_feed(spark, root, "privilege_grants"),
+                               read_feed(spark, root, "access_decisions", ACCESS_DECISIONS),
+                               read_feed(spark, root, "audit_events"))
+
+
 def lineage_edge_summary(spark: SparkSession, root: str) -> DataFrame:
     """Distinct lineage edges with observation counts and first and last time."""
     return observe.lineage_edge_summary(read_feed(spark, root, "lineage_events"))

@@ -77,6 +77,21 @@ def conform_customers(raw: DataFrame, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     return stamp_ingestion(tidy_customer_text(df), as_of)
 
 
+def customer_history(raw: DataFrame) -> DataFrame:
+    """Every version of each customer with the period it was valid.
+
+    Rows that share id and ``created_at`` are one version; an undated one is the
+    oldest. Repeats are dropped before versions are ordered.
+    """
+    df = drop_null_keys(raw.select(*CUSTOMER_COLUMNS), ["customer_id"])
+    versions = tidy_customer_text(latest_per_key(df, ["customer_id", "created_at"], []))
+    in_order = Window.partitionBy("customer_id").orderBy(F.col("created_at").asc_nulls_first())
+    following = F.lead("created_at").over(in_order)
+    return (versions.withColumns({"valid_to": following, "is_current": following.isNull()})
+            .withColumnRenamed("created_at", "valid_from")
+            .select(*CUSTOMER_COLUMNS[:-1], "valid_from", "valid_to", "is_current"))
+
+
 def conform_accounts(raw: DataFrame, as_of: str = AS_OF_DEFAULT) -> DataFrame:
     """Silver accounts: one row per account id, latest ``open_date`` first; values unchanged."""
     df = drop_null_keys(raw.select(*ACCOUNT_COLUMNS), ["account_id"])

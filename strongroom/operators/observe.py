@@ -96,6 +96,27 @@ EDGE_KEY = ["source_table_full_name", "source_type", "target_table_full_name", "
             "target_table_catalog"]
 
 
+def grant_usage(grants: DataFrame, decisions: DataFrame, audit: DataFrame) -> DataFrame:
+    """Per privilege in effect: accesses it allowed, by how many principals, and the last time.
+
+    Decisions meet their events by event id, which spreads evenly, and are
+    added up per grant and principal before anything is grouped by grant.
+    """
+    grant = ["grantee", "privilege_type", "table_catalog", "table_schema", "table_name"]
+    events = audit.groupBy("event_id").agg(F.max(_email()).alias("email"), F.max("event_time").alias("event_time"))
+    used = (decisions.where(F.col("grantee").isNotNull()).select("event_id", *grant)
+            .join(events, "event_id", "left").distinct())
+    usage = (used.groupBy(*grant, "email").agg(F.count(F.lit(1)).alias("n"), F.max("event_time").alias("at"))
+             .groupBy(*[F.col(c).alias(f"_{c}") for c in grant])
+             .agg(F.sum("n").alias("uses"), F.count("email").alias("principals"), F.max("at").alias("last_used_at")))
+    same = F.lit(True)
+    for c in grant:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return grants.select(*grant).distinct().join(usage, same, "left").select(
+        *grant, F.coalesce("uses", F.lit(0)).cast("long").alias("uses"),
+        F.coalesce("principals", F.lit(0)).cast("long").alias("principals"), "last_used_at")
+
+
 def lineage_edge_summary(lineage: DataFrame) -> DataFrame:
     """Distinct edges with their observation count, distinct runs and first and last time."""
     return lineage.groupBy(*EDGE_KEY).agg(

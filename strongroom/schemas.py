@@ -121,6 +121,15 @@ MASK_POLICIES = _struct(
     ("set_at", TS),
 )
 
+ACCESS_DECISIONS = _struct(
+    ("event_id", T.StringType()),
+    ("grantee", T.StringType()),
+    ("privilege_type", T.StringType()),
+    ("table_catalog", T.StringType()),
+    ("table_schema", T.StringType()),
+    ("table_name", T.StringType()),
+)
+
 # Every input the pipeline reads, by feed name.
 FEEDS: dict[str, T.StructType] = {
     "customers_raw": CUSTOMERS_RAW,
