@@ -14,7 +14,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.operators import (analytics, anomaly, constraints, discovery, governance, identity, ingest,
+from strongroom.operators import (analytics, anomaly, constraints, discovery, erasure, governance, identity, ingest,
                                   marts, observe, profiling, quality, reconcile, travel)
 from strongroom.operators.conform import (conform_accounts as _conform_accounts,
                                           conform_customers as _conform_customers,
@@ -559,17 +559,33 @@ def run_medallion_quarantined(spark: SparkSession, root: str, as_of: str = AS_OF
     return store.read("governance.dq_results")
 
 
+def _filled_store(spark: SparkSession, root: str, as_of: str) -> TableStore:
+    """A new store filled by a quarantining run."""
+    store = _store(spark, "medallion")
+    statuses = MedallionRun(spark, root, store, as_of, quarantine=True).run()
+    if any(status != "SUCCEEDED" for _, status in statuses):
+        raise RuntimeError(f"pipeline did not fill the store: {statuses}")
+    return store
+
+
+def erase_customers(spark: SparkSession, root: str, customers: list[int] | None = None,
+                    as_of: str = AS_OF_DEFAULT, store: TableStore | None = None) -> DataFrame:
+    """Erase customers from every table of a store and report what was deleted for each.
+
+    ``customers`` are their ids, by default all whose accounts are all closed.
+    Without a store, a quarantining run fills a new one first.
+    """
+    ids = None if customers is None else spark.createDataFrame([(i,) for i in customers], "customer_id long")
+    return erasure.erase_customers(store or _filled_store(spark, root, as_of), ids)
+
+
 def run_stage(spark: SparkSession, root: str, stage: str = "gold", as_of: str = AS_OF_DEFAULT,
               store: TableStore | None = None) -> DataFrame:
     """Run one stage alone on the tables a store holds; returns its customer 360 table.
 
     Without a store, a quarantining run fills a new one first.
     """
-    if store is None:
-        store = _store(spark, "medallion")
-        statuses = MedallionRun(spark, root, store, as_of, quarantine=True).run()
-        if any(status != "SUCCEEDED" for _, status in statuses):
-            raise RuntimeError(f"pipeline did not fill the store: {statuses}")
+    store = store or _filled_store(spark, root, as_of)
     MedallionRun(spark, root, store, as_of, quarantine=True).run_stage(stage)
     return store.read("gold.customer_360")
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.text import month_start
 from strongroom.plans.skew import hot_key_join
+from strongroom.sources.tables import TableStore
 
 TOTAL = "decimal(23,2)"
 AVERAGE = "decimal(13,2)"
@@ -134,3 +135,11 @@ def fraud_alerts(customers: DataFrame, accounts: DataFrame, txns: DataFrame) ->
         "channel", "country", "flagged_reason")
     joined = hot_key_join(flagged, account_owners(customers, accounts), "account_id")
     return joined.select(*ALERT_COLUMNS)
+
+
+def replace_gold(store: TableStore) -> None:
+    """Rebuild the three gold tables from the silver tables of a store."""
+    c, a, t = (store.read(f"silver.{name}") for name in ("customers", "accounts", "transactions"))
+    store.replace(customer_360(c, a, t), "gold.customer_360")
+    store.replace(monthly_transaction_summary(a, t), "gold.monthly_transaction_summary", partition_by="txn_month")
+    store.replace(fraud_alerts(c, a, t), "gold.fraud_alerts")

@@ -132,14 +132,10 @@ class MedallionRun:
         return s.read("silver.customers"), s.read("silver.accounts"), s.read("silver.transactions")
 
     def gold(self) -> None:
-        c, a, t = self._silver()
+        marts.replace_gold(self.store)
         every = ["silver.customers", "silver.accounts", "silver.transactions"]
-        self.store.replace(marts.customer_360(c, a, t), "gold.customer_360")
         self._lineage("gold.customer_360", every)
-        self.store.replace(marts.monthly_transaction_summary(a, t), "gold.monthly_transaction_summary",
-                           partition_by="txn_month")
         self._lineage("gold.monthly_transaction_summary", every[1:])
-        self.store.replace(marts.fraud_alerts(c, a, t), "gold.fraud_alerts")
         self._lineage("gold.fraud_alerts", every)
 
     def governance(self) -> None:
