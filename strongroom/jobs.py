@@ -2,8 +2,9 @@
 
 Every function takes ``(spark, root)``, where ``root`` is the landing folder
 holding one ``<feed>.parquet`` per feed, plus keyword parameters with the
-pipeline's defaults. Jobs that persist tables write them under a fresh folder
-in the cluster's shared checkpoint folder and return what they committed.
+pipeline's defaults. Jobs that persist tables write them to the given
+``store``, where a later call replaces or resumes them, or else to a new one in
+the cluster's shared checkpoint folder, and return what they committed.
 """
 
 from __future__ import annotations
@@ -44,22 +45,25 @@ def silver_frames(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT):
 
 # -- landing ------------------------------------------------------------------
 
-def land_customers(spark: SparkSession, root: str) -> DataFrame:
+def land_customers(spark: SparkSession, root: str,
+                   store: TableStore | None = None) -> DataFrame:
     """Replace bronze customers with the customer feed, unchanged, read with its declared types."""
-    return ingest.land_feed(spark, root, "customers_raw", _store(spark, "land"))
+    return ingest.land_feed(spark, root, "customers_raw", store or _store(spark, "land"))
 
 
-def land_accounts(spark: SparkSession, root: str) -> DataFrame:
+def land_accounts(spark: SparkSession, root: str,
+                  store: TableStore | None = None) -> DataFrame:
     """Replace bronze accounts with the account feed, unchanged, read with its declared types."""
-    return ingest.land_feed(spark, root, "accounts_raw", _store(spark, "land"))
+    return ingest.land_feed(spark, root, "accounts_raw", store or _store(spark, "land"))
 
 
-def land_transactions(spark: SparkSession, root: str, unit: str = "month") -> DataFrame:
+def land_transactions(spark: SparkSession, root: str, unit: str = "month",
+                      store: TableStore | None = None) -> DataFrame:
     """Load the transaction feed in arrival batches of one ``unit``, then once more.
 
     The final repeated load finds nothing new past the recorded progress.
     """
-    store = _store(spark, "land")
+    store = store or _store(spark, "land")
     feed = read_feed(spark, root, "transactions_raw")
     bounds = ingest.arrival_bounds(feed, unit)
     for until in bounds:
@@ -121,19 +125,21 @@ def dedup_transactions(spark: SparkSession, root: str) -> DataFrame:
     return _dedup_transactions(read_feed(spark, root, "transactions_raw"))
 
 
-def quarantine_customers(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+def quarantine_customers(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT,
+                         store: TableStore | None = None) -> DataFrame:
     """Split conformed customers into silver and a quarantine table; return the quarantined rows."""
     valid, rejected = constraints.quarantine_customers(silver_frames(spark, root, as_of)[0], as_of)
-    store = _store(spark, "quarantine")
+    store = store or _store(spark, "quarantine")
     store.replace(valid, "silver.customers")
     store.replace(rejected, "quarantine.customers")
     return store.read("quarantine.customers")
 
 
-def quarantine_transactions(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+def quarantine_transactions(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT,
+                            store: TableStore | None = None) -> DataFrame:
     """Split conformed transactions into silver and a quarantine table; return the quarantined rows."""
     valid, rejected = constraints.quarantine_transactions(silver_frames(spark, root, as_of)[2])
-    store = _store(spark, "quarantine")
+    store = store or _store(spark, "quarantine")
     store.replace(valid, "silver.transactions")
     store.replace(rejected, "quarantine.transactions")
     return store.read("quarantine.transactions")
@@ -153,34 +159,37 @@ def _batches_by_year(feed: DataFrame, column: str, groups: int) -> list[F.Column
     return [F.year(column).between(c[0], c[-1]) for c in reversed(chunks)] + [F.col(column).isNull()]
 
 
-def upsert_customers(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+def upsert_customers(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT,
+                     store: TableStore | None = None) -> DataFrame:
     """Merge the customer feed in batches of ``created_at`` year ranges, newest first.
 
     Older versions arrive after newer ones, and the first batch is merged again
     at the end to show that a rerun changes nothing.
     """
-    store = _store(spark, "upsert")
+    store = store or _store(spark, "upsert")
     feed = read_feed(spark, root, "customers_raw")
     batches = _batches_by_year(feed, "created_at", 3)
     for cond in batches + batches[:1]:
-        ingest.upsert_customers(spark, store, feed.where(cond), as_of)
+        ingest.upsert_customers(store, feed.where(cond), as_of)
     return ingest.read_merged(store, "silver.customers", "customer_id", "created_at")
 
 
-def upsert_accounts(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+def upsert_accounts(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT,
+                    store: TableStore | None = None) -> DataFrame:
     """Merge the account feed in batches of ``open_date`` year ranges, newest first, one twice."""
-    store = _store(spark, "upsert")
+    store = store or _store(spark, "upsert")
     feed = read_feed(spark, root, "accounts_raw")
     batches = _batches_by_year(feed, "open_date", 3)
     for cond in batches + batches[:1]:
-        ingest.upsert_accounts(spark, store, feed.where(cond), as_of)
+        ingest.upsert_accounts(store, feed.where(cond), as_of)
     return ingest.read_merged(store, "silver.accounts", "account_id", "open_date")
 
 
 def upsert_transactions(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT,
-                        unit: str = "month") -> DataFrame:
+                        unit: str = "month",
+                        store: TableStore | None = None) -> DataFrame:
     """Merge the transaction feed in arrival batches, resuming from recorded progress."""
-    store = _store(spark, "upsert")
+    store = store or _store(spark, "upsert")
     feed = read_feed(spark, root, "transactions_raw")
     bounds = ingest.arrival_bounds(feed, unit)
     for until in bounds + bounds[-1:]:
@@ -188,7 +197,7 @@ def upsert_transactions(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAU
         batch = feed.where(F.col("received_at") <= F.lit(until).cast("timestamp_ntz"))
         if mark is not None:
             batch = batch.where(F.col("received_at") > F.lit(mark).cast("timestamp_ntz"))
-        ingest.upsert_transactions(spark, store, batch, as_of, mark=until)
+        ingest.upsert_transactions(store, batch, as_of, mark=until)
     return ingest.read_merged(store, "silver.transactions", "transaction_id", "_received_at")
 
 
@@ -219,9 +228,10 @@ def check_violations(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT)
     return constraints.check_violations(*silver_frames(spark, root, as_of), as_of=as_of)
 
 
-def dq_results(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+def dq_results(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT,
+               store: TableStore | None = None) -> DataFrame:
     """Compute, persist and return the nine silver quality checks, sorted for reporting."""
-    store = _store(spark, "quality")
+    store = store or _store(spark, "quality")
     store.replace(quality.dq_results(*silver_frames(spark, root, as_of), as_of=as_of),
                   "governance.dq_results")
     return quality.dq_report(store.read("governance.dq_results"))
@@ -406,12 +416,17 @@ def mask_customer_pii(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT
 
 
 def governed_customer_360(spark: SparkSession, root: str, principal: str,
-                          as_of: str = AS_OF_DEFAULT, catalog: str = "corebank") -> DataFrame:
-    """Customer 360 as ``principal`` may see it: access check, row filter, masks."""
+                          as_of: str = AS_OF_DEFAULT, catalog: str = "corebank", refuse: bool = True,
+                          store: TableStore | None = None) -> DataFrame:
+    """Customer 360 as ``principal`` may see it: access check, row filter, masks.
+
+    A caller without read access is refused, or gets no rows if ``refuse`` is
+    off. Serves the gold table of ``store``; without one it is computed from the feeds.
+    """
     f = lambda n: read_feed(spark, root, n)
-    return governance.governed_customer_360(marts.customer_360(*silver_frames(spark, root, as_of)), f("group_members"),
-                                            f("privilege_grants"), f("catalog_columns"), principal,
-                                            catalog)
+    c360 = store.read("gold.customer_360") if store else marts.customer_360(*silver_frames(spark, root, as_of))
+    return governance.governed_customer_360(c360, f("group_members"), f("privilege_grants"), f("catalog_columns"),
+                                            principal, catalog, refuse)
 
 
 def masked_fraud_alerts(spark: SparkSession, root: str, groups: tuple[str, ...] = ("fraud_investigators",),

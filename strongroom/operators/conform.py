@@ -9,6 +9,8 @@ Ties are broken by the remaining columns so reruns keep the same row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -110,16 +112,18 @@ def flag_reason(df: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
 
 
 def conform_transactions(raw: DataFrame, as_of: str = AS_OF_DEFAULT,
-                         rules: FraudRules = DEFAULT_RULES) -> DataFrame:
+                         rules: FraudRules = DEFAULT_RULES, keep: Sequence[str] = ()) -> DataFrame:
     """Silver transactions: NULL ids dropped, flagged, amount in cents, stamped.
 
+    Columns named in ``keep`` pass unchanged.
+
     Repeated ids are kept: the feed's redeliveries are resolved separately by
     :func:`dedup_transactions`. This is a narrow, shuffle-free projection.
     """
     df = drop_null_keys(raw, ["transaction_id"])
     df = flag_transactions(df, rules)
     df = df.withColumn("amount", to_cents(F.col("amount")))
-    df = df.select(*TRANSACTION_COLUMNS, *FLAG_COLUMNS)
+    df = df.select(*TRANSACTION_COLUMNS, *FLAG_COLUMNS, *keep)
     return stamp_ingestion(df, as_of)
 
 

@@ -5,9 +5,9 @@ progress mark stored in the same commit as the rows, so a stopped load resumes
 after the last committed batch and a repeated load adds nothing.
 
 Silver upserts merge on read: a batch appends its newest row per key as a
-delta, readers keep the newest version per key, and every few batches the
-deltas are compacted into one version bucketed by key hash. A batch costs its
-own size, not the table's.
+delta, and readers keep the newest version per key. A batch costs its own
+size, not the table's. :func:`compact_merged` folds the deltas into one
+version; it rewrites the table, so it is called on its own, not by a merge.
 """
 
 from __future__ import annotations
@@ -15,13 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strongroom.operators.conform import conform_accounts, conform_customers, conform_transactions
+from strongroom.operators.conform import (conform_accounts, conform_customers, conform_transactions,
+                                          dedup_transactions)
 from strongroom.schemas import AS_OF_DEFAULT, FEEDS
 from strongroom.sources.feeds import check_feed_types, feed_path, read_feed
 from strongroom.sources.tables import TableStore
 
-BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
+_SEQ = "_seq"
 
 
 def land_feed(spark: SparkSession, landing_root: str, name: str, store: TableStore) -> DataFrame:
@@ -75,36 +75,22 @@ def arrival_bounds(feed: DataFrame, unit: str = "month", arrival: str = "receive
 
 # -- silver upserts -----------------------------------------------------------
 
-def bucket_of(key: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-# Appended deltas a merged table may hold before it is compacted into one version.
-MAX_DELTAS = 8
-_SEQ = "_seq"
+def merge_by_key(store: TableStore, table: str, incoming: DataFrame, mark: str | None = None) -> None:
+    """Merge ``incoming`` (one row per key) into ``table``.
 
+    The batch is appended as a delta tagged with a commit sequence number;
+    readers (:func:`read_merged`) keep per key the row with the greatest
+    version, the earliest committed row winning ties. So a stored row gives way
+    only to a greater version (or to any, where its own is NULL), and merging
+    the same batch twice changes nothing.
+    """
+    store.append(incoming.withColumn(_SEQ, F.lit(store.commit_count(table)).cast("long")), table, mark=mark)
 
-def merge_by_key(spark: SparkSession, store: TableStore, table: str, incoming: DataFrame,
-                 key: str, version: str, buckets: int = DEFAULT_BUCKETS,
-                 mark: str | None = None) -> None:
-    """Merge ``incoming`` (one row per key) into ``table``; greater ``version`` wins.
 
-    Merge on read: the batch is appended as a delta, tagged with a commit
-    sequence number, and readers (:func:`read_merged`) keep per key the row
-    with the greatest version, the earliest committed row winning ties. So a
-    stored row is replaced only by a row with a greater version (or one with a
-    version where the stored one is NULL), and merging the same batch twice
-    changes nothing. Writing costs the batch, not the table; after
-    ``MAX_DELTAS`` deltas the table is compacted into one version, bucketed by
-    key hash so later reads shuffle per bucket.
-    """
-    seq = store.commit_count(table)
-    delta = (incoming.withColumn(BUCKET, bucket_of(key, buckets))
-             .withColumn(_SEQ, F.lit(seq).cast("long")))
-    store.append(delta, table, mark=mark, partition_by=BUCKET)
-    if store.source_count(table) > MAX_DELTAS:
-        merged = read_merged(store, table, key, version, keep_bookkeeping=True)
-        store.replace(merged.withColumn(_SEQ, F.lit(0).cast("long")), table, partition_by=BUCKET)
+def compact_merged(store: TableStore, table: str, key: str, version: str) -> None:
+    """Rewrite a merged table as one version holding one row per key."""
+    merged = read_merged(store, table, key, version, keep_bookkeeping=True)
+    store.replace(merged.withColumn(_SEQ, F.lit(0).cast("long")), table)
 
 
 def read_merged(store: TableStore, table: str, key: str, version: str,
@@ -116,22 +102,17 @@ def read_merged(store: TableStore, table: str, key: str, version: str,
     return latest if keep_bookkeeping else served(latest)
 
 
-def upsert_customers(spark: SparkSession, store: TableStore, batch: DataFrame,
-                     as_of: str = AS_OF_DEFAULT, buckets: int = DEFAULT_BUCKETS) -> None:
+def upsert_customers(store: TableStore, batch: DataFrame, as_of: str = AS_OF_DEFAULT) -> None:
     """Merge one customer feed batch into ``silver.customers``; newer ``created_at`` wins."""
-    merge_by_key(spark, store, "silver.customers", conform_customers(batch, as_of),
-                 "customer_id", "created_at", buckets)
+    merge_by_key(store, "silver.customers", conform_customers(batch, as_of))
 
 
-def upsert_accounts(spark: SparkSession, store: TableStore, batch: DataFrame,
-                    as_of: str = AS_OF_DEFAULT, buckets: int = DEFAULT_BUCKETS) -> None:
+def upsert_accounts(store: TableStore, batch: DataFrame, as_of: str = AS_OF_DEFAULT) -> None:
     """Merge one account feed batch into ``silver.accounts``; later ``open_date`` wins."""
-    merge_by_key(spark, store, "silver.accounts", conform_accounts(batch, as_of),
-                 "account_id", "open_date", buckets)
+    merge_by_key(store, "silver.accounts", conform_accounts(batch, as_of))
 
 
-def upsert_transactions(spark: SparkSession, store: TableStore, batch: DataFrame,
-                        as_of: str = AS_OF_DEFAULT, buckets: int = DEFAULT_BUCKETS,
+def upsert_transactions(store: TableStore, batch: DataFrame, as_of: str = AS_OF_DEFAULT,
                         mark: str | None = None) -> None:
     """Merge one arrival batch into a deduplicated ``silver.transactions``.
 
@@ -139,12 +120,8 @@ def upsert_transactions(spark: SparkSession, store: TableStore, batch: DataFrame
     stored row is replaced only by a later arrival. The arrival time is kept
     in the hidden column ``_received_at`` for that comparison.
     """
-    from strongroom.operators.conform import dedup_transactions
-    latest = dedup_transactions(batch).withColumnRenamed("received_at", "_received_at")
-    conformed = conform_transactions(latest, as_of).join(
-        latest.select("transaction_id", "_received_at"), "transaction_id")
-    merge_by_key(spark, store, "silver.transactions", conformed, "transaction_id", "_received_at",
-                 buckets, mark)
+    latest = dedup_transactions(batch).withColumn("_received_at", F.col("received_at"))
+    merge_by_key(store, "silver.transactions", conform_transactions(latest, as_of, keep=["_received_at"]), mark)
 
 
 def served(df: DataFrame) -> DataFrame:

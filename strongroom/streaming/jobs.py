@@ -73,8 +73,7 @@ def dedup_transactions_stream(spark: SparkSession, landing_dir: str, store: Tabl
         from strongroom.operators.conform import latest_per_key
         latest = latest_per_key(drop_null_keys(batch, ["transaction_id"]), ["transaction_id"],
                                 "received_at")
-        merge_by_key(spark, store, table, latest, "transaction_id", "received_at",
-                     mark=batch_mark(batch_id))
+        merge_by_key(store, table, latest, mark=batch_mark(batch_id))
 
     return _start(rows, checkpoint, trigger, "dedup_transactions",
                   batch_fn=idempotent(store, table, write))

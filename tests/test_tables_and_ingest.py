@@ -70,7 +70,7 @@ def test_upsert_is_idempotent_and_order_free(spark):
     for order in ([0, 1], [1, 0, 1]):
         store = _store(spark)
         for i in order:
-            ingest.upsert_customers(spark, store, halves[i])
+            ingest.upsert_customers(store, halves[i])
         results.append(spark_rows(ingest.read_merged(store, "silver.customers", "customer_id",
                                                      "created_at")))
     assert results[0] == results[1]
@@ -119,14 +119,16 @@ def test_many_upsert_batches_compact_to_the_same_rows(spark):
     from strongroom.operators.conform import conform_customers
     store = _store(spark)
     feed = read_feed(spark, data_dir("odd"), "customers_raw")
-    # thirteen batches (each calendar month, then the undated rows): more than a merged
-    # table keeps as deltas, so it is compacted along the way
+    # each calendar month, then the undated rows
     batches = [F.month("created_at") == m for m in range(12, 0, -1)] + [F.col("created_at").isNull()]
     for cond in batches:
-        ingest.upsert_customers(spark, store, feed.where(cond))
-    assert store.source_count("silver.customers") <= ingest.MAX_DELTAS
-    got = ingest.read_merged(store, "silver.customers", "customer_id", "created_at")
-    assert spark_rows(got) == spark_rows(conform_customers(feed))
+        ingest.upsert_customers(store, feed.where(cond))
+    expected = spark_rows(conform_customers(feed))
+    assert store.source_count("silver.customers") == len(batches)
+    assert spark_rows(ingest.read_merged(store, "silver.customers", "customer_id", "created_at")) == expected
+    ingest.compact_merged(store, "silver.customers", "customer_id", "created_at")
+    assert store.source_count("silver.customers") == 1
+    assert spark_rows(ingest.read_merged(store, "silver.customers", "customer_id", "created_at")) == expected
 
 
 def test_daily_arrival_batches_cover_the_feed(spark):
