@@ -14,7 +14,7 @@ import pytest
 from strongroom.llm.jobs import ranks_file
 from strongroom.llm.packing import TIERS, pack_documents
 from strongroom.llm.token_shards import permute, read_records, write_token_shards
-from strongroom.llm.tokens import document_ids
+from strongroom.llm.tokens import DOCUMENT_END, document_ids, encoding, tokenizer
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no vocabulary")
 
@@ -44,6 +44,19 @@ def test_every_id_is_packed_once(odd_docs, odd_rows, no_docs):
     assert pack_documents(no_docs, ranks_file()).count() == 0
 
 
+def test_long_white_space_is_encoded(spark):
+    text = "one" + " " * 1_200_000 + "two"
+    ids = document_ids(text, ranks_file())
+    assert encoding(ranks_file()).decode(ids[:-1].tolist()) == text and ids[-1] == DOCUMENT_END
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert sum(r.length for r in pack_documents(docs, ranks_file()).collect()) == len(ids)
+
+
+def test_both_encoders_agree(odd_rows):
+    for text in [*(r[1] or "" for r in odd_rows), "a<|endoftext|>b", "it's  1\u00bd \n\n x\t "]:
+        assert document_ids(text, ranks_file())[:-1].tolist() == tokenizer(ranks_file()).encode(text).ids
+
+
 def test_permutation():
     for size in (1, 2, 3, 100, 1025):
         assert sorted(permute(np.arange(size), size, key=7)) == list(range(size))
