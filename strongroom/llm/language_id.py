@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SIZES = (1, 2, 3, 4)
 BUCKETS = 1 << 13
@@ -160,12 +161,13 @@ def train_language_model(docs: DataFrame, train_rows: int = TRAIN_ROWS, text_col
     return calibrate(model, features[held], labels[held])
 
 
-def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text",
+                     carried: tuple[str, ...] = ()) -> DataFrame:
     """The likeliest language of every whole text, and its probability.
 
-    Returns the id, `lang_pred` and `score`. A NULL text and one without any letter are
-    `und` with score 0, as is every text if the model knows no language. Repeated rows
-    are judged alike; other columns are ignored.
+    Returns the id, the `carried` columns as they are, `lang_pred` and `score`. A NULL text
+    and one without any letter are `und` with score 0, as is every text if the model knows
+    no language. Repeated rows are judged alike; other columns are ignored.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)  # fixed size: buckets times languages
 
@@ -173,7 +175,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_i
         known = sent.value
         for batch in batches:
             names, scores = [], []
-            for text in batch.column(1):
+            for text in batch.column(text_col):
                 text = text.as_py()
                 if not text or not known.languages or not any(map(str.isalpha, text)):
                     names.append(UNKNOWN)
@@ -182,8 +184,9 @@ def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_i
                 p = known.probabilities(known.features(ngram_counts(text)))
                 names.append(known.languages[int(p.argmax())])
                 scores.append(float(p.max()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                             [id_col, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, returned), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
+                                             [*returned, "lang_pred", "score"])
 
-    id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(predict, f"`{id_col}` {id_type}, lang_pred string, score double")
+    returned = list(dict.fromkeys([id_col, *carried]))
+    schema = T.StructType([docs.schema[c] for c in returned]).add("lang_pred", "string").add("score", "double")
+    return docs.select(*dict.fromkeys([*returned, text_col])).mapInArrow(predict, schema)
