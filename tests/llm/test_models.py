@@ -35,6 +35,17 @@ def test_language_on_held_out_texts(spark, odd_docs, no_docs):
     assert {r.lang_pred for r in predict_language(docs, nothing).collect()} == {"und"}
 
 
+def test_rare_language_is_known(spark):
+    common = [(i, text, "en") for i, text, lang in labelled(9_000) if lang == "en"]
+    rare = [(10_000 + i, text, "de") for i, text, lang in labelled(12) if lang == "de"]
+    docs = spark.createDataFrame(common + rare, "doc_id int, text string, lang string")
+    model = train_language_model(docs, train_rows=300)
+    assert model.languages == ("de", "en")
+    unseen = spark.createDataFrame(labelled(240)[100:], "doc_id int, text string, lang string").where("lang <> 'fr'")
+    got = predict_language(unseen, model, carried=("lang",)).collect()
+    assert np.mean([r.lang == r.lang_pred for r in got]) > 0.95
+
+
 def test_forward_recursion_is_exact():
     pick = np.random.default_rng(3)
     normal = lambda x: x / x.sum(-1, keepdims=True)
