@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from strongroom.llm.decontamination import find_contamination
 from strongroom.llm.language_id import predict_language, train_language_model
 from strongroom.llm.license_scans import scan_licenses
+from strongroom.llm.line_dedup import drop_common_lines
 from strongroom.llm.lm_scoring import score_texts
 from strongroom.llm.near_duplicates import group_near_duplicates
 from strongroom.llm.packing import pack_documents
@@ -90,3 +91,8 @@ def language_id(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(True))
     predicted = predict_language(docs, train_language_model(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def common_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Drop lines that ten or more documents share, and digest what remains."""
+    return drop_common_lines(_table(spark, root, "documents"), min_docs=10, with_text=False)
