@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import logging
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.operators import (analytics, anomaly, constraints, discovery, erasure, governance, identity, ingest,
+from strongroom.operators import (analytics, anomaly, catalog as catalog_changes, constraints, discovery, erasure, governance, identity, ingest,
                                   marts, observe, profiling, quality, reconcile, travel)
 from strongroom.operators.conform import (conform_accounts as _conform_accounts,
                                           conform_customers as _conform_customers,
@@ -23,9 +24,10 @@ from strongroom.operators.conform import (conform_accounts as _conform_accounts,
                                           customer_history as _customer_history,
                                           dedup_transactions as _dedup_transactions)
 from strongroom.pipeline import MedallionRun, status_frame
-from strongroom.schemas import ACCESS_DECISIONS, AS_OF_DEFAULT, MASK_POLICIES, SILVER
+from strongroom.operators.policies import FILTERS_TABLE, MASKS_TABLE
+from strongroom.schemas import ACCESS_DECISIONS, AS_OF_DEFAULT, MASK_POLICIES, ROW_FILTERS, SILVER
 from strongroom.session import ensure_checkpoint_dir, new_run_dir
-from strongroom.silver import broken_rules, publish, write_checked
+from strongroom.silver import broken_rules, publish, publish_split, write_checked
 from strongroom.sources.feeds import read_feed
 from strongroom.sources.tables import TableStore
 
@@ -43,6 +45,29 @@ def silver_frames(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT):
             _conform_transactions(read_feed(spark, root, "transactions_raw"), as_of))
 
 
+def _silver_of(spark: SparkSession, root: str, as_of: str, store: TableStore | None):
+    """The silver tables a store holds, or else those conformed from the feeds."""
+    names = ("customers", "accounts", "transactions")
+    if store and all(store.exists(f"silver.{name}") for name in names):
+        return tuple(ingest.read_silver(store, name) for name in names)
+    return silver_frames(spark, root, as_of)
+
+
+def _landed(spark: SparkSession, root: str, name: str, store: TableStore | None) -> DataFrame:
+    """A feed as a store's bronze layer holds it, or else from the landing folder."""
+    if store and store.exists(f"bronze.{name}"):
+        return store.read(f"bronze.{name}")
+    return read_feed(spark, root, name)
+
+
+def _tags(spark: SparkSession, root: str, store: TableStore | None) -> DataFrame:
+    return catalog_changes.tag_log(store, _landed(spark, root, "object_tags", store))
+
+
+def _grants(spark: SparkSession, root: str, store: TableStore | None) -> DataFrame:
+    return catalog_changes.grants_in_effect(store, _landed(spark, root, "privilege_grants", store))
+
+
 # -- landing ------------------------------------------------------------------
 
 def land_customers(spark: SparkSession, root: str,
@@ -125,24 +150,25 @@ def dedup_transactions(spark: SparkSession, root: str) -> DataFrame:
     return _dedup_transactions(read_feed(spark, root, "transactions_raw"))
 
 
+def _quarantine(store: TableStore, table: str, conformed: DataFrame, violations: Column) -> DataFrame:
+    """Write conformed rows once; the valid and the rejected ones become their tables together."""
+    with store.together():
+        publish_split(store, write_checked(store, table, conformed, violations))
+    return store.read(f"quarantine.{table}")
+
+
 def quarantine_customers(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT,
                          store: TableStore | None = None) -> DataFrame:
     """Split conformed customers into silver and a quarantine table; return the quarantined rows."""
-    valid, rejected = constraints.quarantine_customers(silver_frames(spark, root, as_of)[0], as_of)
-    store = store or _store(spark, "quarantine")
-    store.replace(valid, "silver.customers")
-    store.replace(rejected, "quarantine.customers")
-    return store.read("quarantine.customers")
+    conformed = _conform_customers(read_feed(spark, root, "customers_raw"), as_of)
+    return _quarantine(store or _store(spark, "quarantine"), "customers", conformed, constraints.customer_violations(as_of))
 
 
 def quarantine_transactions(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT,
                             store: TableStore | None = None) -> DataFrame:
     """Split conformed transactions into silver and a quarantine table; return the quarantined rows."""
-    valid, rejected = constraints.quarantine_transactions(silver_frames(spark, root, as_of)[2])
-    store = store or _store(spark, "quarantine")
-    store.replace(valid, "silver.transactions")
-    store.replace(rejected, "quarantine.transactions")
-    return store.read("quarantine.transactions")
+    conformed = _conform_transactions(read_feed(spark, root, "transactions_raw"), as_of)
+    return _quarantine(store or _store(spark, "quarantine"), "transactions", conformed, constraints.transaction_violations())
 
 
 def _batches_by_year(feed: DataFrame, column: str, groups: int) -> list[F.Column]:
@@ -230,10 +256,13 @@ def check_violations(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT)
 
 def dq_results(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT,
                store: TableStore | None = None) -> DataFrame:
-    """Compute, persist and return the nine silver quality checks, sorted for reporting."""
+    """Compute, persist and return the nine quality checks, sorted for reporting.
+
+    They test the silver tables of ``store``, or else those conformed from the feeds.
+    """
+    silver = _silver_of(spark, root, as_of, store)
     store = store or _store(spark, "quality")
-    store.replace(quality.dq_results(*silver_frames(spark, root, as_of), as_of=as_of),
-                  "governance.dq_results")
+    store.replace(quality.dq_results(*silver, as_of=as_of), "governance.dq_results")
     return quality.dq_report(store.read("governance.dq_results"))
 
 
@@ -299,14 +328,15 @@ def fraud_alerts(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT,
 
 
 def refresh_monthly_summary(spark: SparkSession, root: str, month: str = "2025-11-01 00:00:00",
-                            as_of: str = AS_OF_DEFAULT) -> DataFrame:
-    """Build the summary, then rebuild one month in place; returns that month's rows."""
-    store = _store(spark, "gold")
-    _, a, t = silver_frames(spark, root, as_of)
-    name = "gold.monthly_transaction_summary"
-    store.replace(marts.monthly_transaction_summary(a, t), name, partition_by="txn_month")
-    fresh = marts.monthly_summary_for_month(a, t, month)
-    store.replace_partitions(fresh, name, "txn_month", [month])
+                            as_of: str = AS_OF_DEFAULT, store: TableStore | None = None) -> DataFrame:
+    """Rebuild one month of a store's gold monthly summary in place; returns that month's rows.
+
+    Only that month is read, computed and written. It is computed from the store's
+    silver tables, or else from the feeds.
+    """
+    _, a, t = _silver_of(spark, root, as_of, store)
+    store, name = store or _store(spark, "gold"), "gold.monthly_transaction_summary"
+    store.replace_partitions(marts.monthly_summary_for_month(a, t, month), name, "txn_month", [month])
     return store.read(name).where(F.col("txn_month") == F.lit(month).cast("timestamp_ntz"))
 
 
@@ -433,20 +463,55 @@ def masked_fraud_alerts(spark: SparkSession, root: str, groups: tuple[str, ...]
                         as_of: str = AS_OF_DEFAULT, catalog: str = "corebank", refuse: bool = False) -> DataFrame:
     """Fraud alerts as a caller in ``groups`` may see them: access check, then the masks set as policies."""
     f = lambda *feed: read_feed(spark, root, *feed)
-    return governance.masked_fraud_alerts(marts.fraud_alerts(*silver_frames(spark, root, as_of)), f("mask_policies", MASK_POLICIES),
-                                          f("privilege_grants"), f("catalog_columns"), list(groups), catalog, refuse)
+    return governance.governed_read(marts.fraud_alerts(*silver_frames(spark, root, as_of)), (catalog, "gold", "fraud_alerts"), list(groups),
+                                    f("privilege_grants"), f("catalog_columns"), f("mask_policies", MASK_POLICIES), refuse=refuse)
+
+
+# Row filters in effect unless a store or the caller has others.
+ROW_FILTERS_DEFAULT = (("corebank", "gold", "customer_360", "flagged_txn_count", Decimal(0), "fraud_investigators"),)
+
+
+def governed_read(spark: SparkSession, root: str, table: str = "corebank.gold.customer_360",
+                  groups: tuple[str, ...] = ("analysts", "fraud_investigators"), row_filters: tuple[tuple, ...] = ROW_FILTERS_DEFAULT,
+                  as_of: str = AS_OF_DEFAULT, refuse: bool = False, store: TableStore | None = None) -> DataFrame:
+    """Any table as a caller in ``groups`` may see it: access check, row filters, masks.
+
+    The table, the masks and the row filters are those of ``store`` where it has
+    them. Otherwise the table is made from the feeds and the masks are the feed's.
+    """
+    catalog, schema, name = table.split(".")
+    held = lambda policies: store is not None and store.exists(policies)
+    filters = store.read(FILTERS_TABLE) if held(FILTERS_TABLE) else spark.createDataFrame(list(row_filters), ROW_FILTERS)
+    masks = store.read(MASKS_TABLE) if held(MASKS_TABLE) else read_feed(spark, root, "mask_policies", MASK_POLICIES)
+    rows = store.read(f"{schema}.{name}") if store else _from_feeds(spark, root, schema, name, as_of)
+    return governance.governed_read(rows, (catalog, schema, name), list(groups), _grants(spark, root, store),
+                                    _landed(spark, root, "catalog_columns", store), masks, filters, refuse)
+
+
+def _from_feeds(spark: SparkSession, root: str, schema: str, name: str, as_of: str) -> DataFrame:
+    """One table of the bronze, silver or gold layer, computed from the feeds."""
+    if schema == "bronze":
+        return read_feed(spark, root, name)
+    c, a, t = silver_frames(spark, root, as_of)
+    return {"silver.customers": lambda: c, "silver.accounts": lambda: a, "silver.transactions": lambda: t,
+            "gold.customer_360": lambda: marts.customer_360(c, a, t), "gold.fraud_alerts": lambda: marts.fraud_alerts(c, a, t),
+            "gold.monthly_transaction_summary": lambda: marts.monthly_transaction_summary(a, t)}[f"{schema}.{name}"]()
 
 
 EXPORT_COLUMNS = ["customer_id", "email", "phone", "ssn", "flagged_txn_count", "total_txn_amount"]
 
 
 def role_scoped_exports(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT,
-                        catalog: str = "corebank") -> DataFrame:
-    """Write each audience's governed copy to its own store; return them tagged by audience."""
+                        catalog: str = "corebank", locations: dict[str, str] | None = None) -> DataFrame:
+    """Write each audience's governed copy to its own location; return them tagged by audience.
+
+    ``locations`` names a folder per audience, whose storage permissions admit that
+    audience only. Audiences without one get a new folder in the shared folder.
+    """
     c360 = customer_360(spark, root, as_of)
     exports = governance.role_scoped_exports(c360, read_feed(spark, root, "privilege_grants"),
                                              read_feed(spark, root, "catalog_columns"), catalog)
-    stores = {a: _store(spark, f"export-{a}") for a in exports}
+    stores = {a: TableStore(spark, (locations or {}).get(a) or new_run_dir(spark, f"export-{a}")) for a in exports}
     governance.write_role_exports(exports, lambda a: stores[a])
     written = {a: stores[a].read("exports.customer_360") for a in exports}
     if not written:
@@ -454,21 +519,36 @@ def role_scoped_exports(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAU
     return governance.union_exports(written, EXPORT_COLUMNS)
 
 
-def current_object_tags(spark: SparkSession, root: str) -> DataFrame:
-    """The tags currently in effect on every catalog object."""
-    return governance.current_object_tags(read_feed(spark, root, "object_tags"))
+def current_object_tags(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """The tags currently in effect on every catalog object, with those set in ``store``."""
+    return governance.current_object_tags(_tags(spark, root, store))
 
 
-def classify_columns(spark: SparkSession, root: str) -> DataFrame:
+def classify_columns(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Every inventoried column with its PII classification and the tags above it."""
-    return governance.classify_columns(read_feed(spark, root, "catalog_columns"),
-                                       current_object_tags(spark, root))
+    return governance.classify_columns(_landed(spark, root, "catalog_columns", store),
+                                       current_object_tags(spark, root, store))
 
 
-def effective_access(spark: SparkSession, root: str) -> DataFrame:
-    """Every principal and table pair with a read right."""
-    f = lambda n: read_feed(spark, root, n)
-    return governance.effective_access(f("privilege_grants"), f("group_members"), f("catalog_columns"))
+def tag_pii_columns(spark: SparkSession, root: str, catalog: str = "corebank", as_of: str = AS_OF_DEFAULT,
+                    store: TableStore | None = None) -> DataFrame:
+    """Set the missing tags of columns that hold personal data; returns the tags set."""
+    store = store or _store(spark, "catalog")
+    tables = {name: _landed(spark, root, name, store) for name in ("customers_raw", "accounts_raw", "transactions_raw")}
+    return catalog_changes.tag_pii_columns(store, tables, _landed(spark, root, "object_tags", store),
+                                           _landed(spark, root, "catalog_columns", store), catalog, as_of)
+
+
+def sync_role_grants(spark: SparkSession, root: str, catalog: str = "corebank", store: TableStore | None = None) -> DataFrame:
+    """Grant and revoke until a catalog's grants match the role matrix; returns every grant with what was done."""
+    store = store or _store(spark, "catalog")
+    return catalog_changes.sync_role_grants(store, _landed(spark, root, "privilege_grants", store), catalog)
+
+
+def effective_access(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Every principal and table pair with a read right, by the grants in effect."""
+    return governance.effective_access(_grants(spark, root, store), _landed(spark, root, "group_members", store),
+                                       _landed(spark, root, "catalog_columns", store))
 
 
 def pii_exposure_report(spark: SparkSession, root: str, catalog: str = "corebank") -> DataFrame:
@@ -477,9 +557,9 @@ def pii_exposure_report(spark: SparkSession, root: str, catalog: str = "corebank
                                           caller_privileges(spark, root), catalog)
 
 
-def untagged_pii_columns(spark: SparkSession, root: str) -> DataFrame:
+def untagged_pii_columns(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Columns named like a known PII category that carry no classification."""
-    return governance.untagged_pii_columns(classify_columns(spark, root))
+    return governance.untagged_pii_columns(classify_columns(spark, root, store))
 
 
 def discover_pii_columns(spark: SparkSession, root: str, catalog: str = "corebank") -> DataFrame:
@@ -488,15 +568,14 @@ def discover_pii_columns(spark: SparkSession, root: str, catalog: str = "coreban
     return discovery.discover_pii_columns(tables, read_feed(spark, root, "object_tags"), catalog)
 
 
-def column_tag_report(spark: SparkSession, root: str, catalog: str = "corebank") -> DataFrame:
+def column_tag_report(spark: SparkSession, root: str, catalog: str = "corebank", store: TableStore | None = None) -> DataFrame:
     """Current column-level tags of one catalog, by table and column."""
-    return governance.column_tag_report(current_object_tags(spark, root), catalog)
+    return governance.column_tag_report(current_object_tags(spark, root, store), catalog)
 
 
-def table_privilege_report(spark: SparkSession, root: str, catalog: str = "corebank") -> DataFrame:
+def table_privilege_report(spark: SparkSession, root: str, catalog: str = "corebank", store: TableStore | None = None) -> DataFrame:
     """Privileges on the tables of one catalog, schema grants shown per table."""
-    return governance.table_privilege_report(read_feed(spark, root, "privilege_grants"),
-                                             read_feed(spark, root, "catalog_columns"), catalog)
+    return governance.table_privilege_report(_grants(spark, root, store), _landed(spark, root, "catalog_columns", store), catalog)
 
 
 # -- audit and lineage --------------------------------------------------------
@@ -574,13 +653,18 @@ def run_medallion_quarantined(spark: SparkSession, root: str, as_of: str = AS_OF
     return store.read("governance.dq_results")
 
 
+def _finished_run(spark: SparkSession, root: str, as_of: str, store: TableStore) -> MedallionRun:
+    """A quarantining run into ``store``; raises if a stage did not succeed."""
+    run = MedallionRun(spark, root, store, as_of, quarantine=True)
+    statuses = run.run()
+    if any(status != "SUCCEEDED" for _, status in statuses):
+        raise RuntimeError(f"pipeline did not finish: {statuses}")
+    return run
+
+
 def _filled_store(spark: SparkSession, root: str, as_of: str) -> TableStore:
     """A new store filled by a quarantining run."""
-    store = _store(spark, "medallion")
-    statuses = MedallionRun(spark, root, store, as_of, quarantine=True).run()
-    if any(status != "SUCCEEDED" for _, status in statuses):
-        raise RuntimeError(f"pipeline did not fill the store: {statuses}")
-    return store
+    return _finished_run(spark, root, as_of, _store(spark, "medallion")).store
 
 
 def erase_customers(spark: SparkSession, root: str, customers: list[int] | None = None,
@@ -612,8 +696,7 @@ def pipeline_lineage(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT)
     ``system.lineage_events`` in the layout of the platform's lineage log, so
     :func:`lineage_edge_summary` reports on them directly.
     """
-    run = MedallionRun(spark, root, _store(spark, "medallion"), as_of, quarantine=True)
-    run.run()
+    run = _finished_run(spark, root, as_of, _store(spark, "medallion"))
     return observe.lineage_edge_summary(run.lineage_events()).select(
         "source_table_full_name", "source_type", "target_table_full_name", "target_type",
         "target_table_catalog", "observations", "runs")
@@ -627,7 +710,7 @@ def dq_results_history(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAUL
     """
     store = _store(spark, "medallion")
     for _ in range(2):
-        MedallionRun(spark, root, store, as_of, quarantine=True).run()
+        _finished_run(spark, root, as_of, store)
     return store.read("governance.dq_results_history")
 
 

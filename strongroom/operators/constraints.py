@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.plans.skew import hot_key_join
+from strongroom.plans.stored import stored
 from strongroom.schemas import AS_OF_DEFAULT, REQUIRED_COLUMNS, VALID_STATUSES
 
 
@@ -46,13 +46,12 @@ def primary_key_violations(tables: dict[str, tuple[DataFrame, str]]) -> DataFram
 def foreign_key_violations(customers: DataFrame, accounts: DataFrame, txns: DataFrame) -> DataFrame:
     """Accounts without a customer and transaction rows without an account.
 
-    A NULL reference is a violation. The transaction side is the large one and
-    is skewed by account, so its anti join routes hot accounts via broadcast.
+    A NULL reference is a violation.
     """
     acc = orphans(accounts.select("account_id", "customer_id"),
                   customers.select("customer_id"), "customer_id")
     txn = orphans(txns.select("transaction_id", "account_id"),
-                  accounts.select("account_id"), "account_id", skewed=True)
+                  accounts.select("account_id"), "account_id")
     return (acc.select(F.lit("accounts_to_customers").alias("relation"),
                        F.col("account_id").alias("child_id"), F.col("customer_id").alias("parent_id"))
             .unionByName(txn.select(F.lit("transactions_to_accounts").alias("relation"),
@@ -60,12 +59,14 @@ def foreign_key_violations(customers: DataFrame, accounts: DataFrame, txns: Data
                                     F.col("account_id").alias("parent_id"))))
 
 
-def orphans(child: DataFrame, parent: DataFrame, key: str, skewed: bool = False) -> DataFrame:
-    """Child rows whose ``key`` matches no parent row; NULL keys are orphans too."""
-    parent_keys = parent.select(key).distinct()
-    if skewed:
-        return hot_key_join(child, parent_keys, key, "left_anti")
-    return child.join(parent_keys, key, "left_anti")
+def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Child rows whose ``key`` matches no parent row; NULL keys are orphans too.
+
+    Missing keys are found among the distinct keys, so a key with many rows costs
+    no more than another. Only their rows are then fetched.
+    """
+    missing = stored(child.select(key).distinct().join(parent.select(key), key, "left_anti"), "missing-keys")
+    return child.join(missing, key, "left_semi").unionByName(child.where(F.col(key).isNull()))
 
 
 def check_violations(customers: DataFrame, accounts: DataFrame, txns: DataFrame,
@@ -122,59 +123,10 @@ def transaction_violations() -> Column:
     return _violation_list(checks)
 
 
-def split_valid(df: DataFrame, violations: Column) -> tuple[DataFrame, DataFrame]:
-    """``(valid rows, rows with a non-empty violations list)``.
-
-    The list is computed once per row; both outputs are filters of the same
-    projection, so together they hold exactly the input rows.
-    """
-    tagged = df.withColumn("violations", violations)
-    valid = tagged.where(F.size("violations") == 0).drop("violations")
-    rejected = tagged.where(F.size("violations") > 0)
-    return valid, rejected
-
-
-def quarantine_customers(customers: DataFrame, as_of: str = AS_OF_DEFAULT) -> tuple[DataFrame, DataFrame]:
-    """Conformed customers split into silver rows and quarantined rows with reasons."""
-    valid, rejected = split_valid(customers, customer_violations(as_of))
-    return valid, rejected.select("customer_id", "email", "ssn", "dob", "violations")
-
-
-def quarantine_accounts(accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    valid, rejected = split_valid(accounts, account_violations())
-    return valid, rejected.select("account_id", "customer_id", "status", "violations")
-
-
-def quarantine_transactions(txns: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Conformed transaction rows split into silver rows and quarantined rows."""
-    valid, rejected = split_valid(txns, transaction_violations())
-    return valid, rejected.select("transaction_id", "account_id", "txn_timestamp", "amount",
-                                  "currency", "violations")
-
-
 class SilverViolation(Exception):
     """A blocking silver constraint failed; the table was not written."""
 
 
-def blocking_violations(tables: dict[str, DataFrame], as_of: str = AS_OF_DEFAULT) -> dict:
-    """Counts of every blocking NULL and CHECK violation, from one aggregate per table."""
-    c, a, t = tables["customers"], tables["accounts"], tables["transactions"]
-    found = {}
-    for name, df, extra in [
-        ("customers", c, ("dob_before_today", dob_not_past(as_of))),
-        ("accounts", a, ("status_valid", status_invalid())),
-        ("transactions", t, ("amount_positive", amount_not_positive())),
-    ]:
-        cols = REQUIRED_COLUMNS[name]
-        aggs = [F.count_if(F.col(col).isNull()).alias(col) for col in cols]
-        aggs.append(F.count_if(F.coalesce(extra[1], F.lit(False))).alias(extra[0]))
-        row = df.agg(*aggs).first().asDict()
-        for k, v in row.items():
-            if v:
-                found[f"{name}.{k}"] = v
-    return found
-
-
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

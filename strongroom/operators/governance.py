@@ -1,10 +1,9 @@
 """Who may see what: caller privileges, masks, row filter, tags and grants.
 
 Spark has no column masks, row filters, tags or grants of its own, so they
-are data and expressions here. Tags and grants are ordinary tables; a
-caller's privileges are resolved once, from the membership table, into two
-booleans that become literals in the served plan, where Catalyst folds the
-mask branches away. This library is not a security boundary: anyone who can
+are rows of ordinary tables here. A caller's groups are resolved once, from the
+membership table; the policies that concern them become expressions of the
+served plan (:mod:`strongroom.operators.policies`). This library is not a security boundary: anyone who can
 read the stored files bypasses it, so governed copies for untrusted readers
 are written to separately protected locations (:func:`write_role_exports`).
 """
@@ -17,9 +16,10 @@ from pyspark.sql import functions as F
 from strongroom.functions.masks import (INVESTIGATOR_GROUP, PRIVILEGED_GROUPS, mask_email,
                                         mask_phone, mask_ssn)
 from strongroom.operators.conform import latest_per_key
+from strongroom.operators.policies import (CUSTOMER_360_FILTERS, CUSTOMER_360_MASKS, TABLE_KEY, governed,
+                                           masks_in_effect, of_table)
 
 TAG_KEY = ["catalog_name", "schema_name", "table_name", "column_name", "tag_name"]
-TABLE_KEY = ["table_catalog", "table_schema", "table_name"]
 COLUMN_KEY = TABLE_KEY + ["column_name"]
 
 # Privileges a read needs, and what ALL PRIVILEGES stands for.
@@ -36,11 +36,6 @@ AUDIENCES = ["data_engineers", "compliance_officers", "analysts", "fraud_investi
 
 # -- callers ----------------------------------------------------------------
 
-def group_membership(members: DataFrame, groups: list[str], name: str = "member") -> DataFrame:
-    """Per principal: whether it belongs to any of ``groups`` (exact names)."""
-    return members.groupBy("principal").agg(F.bool_or(F.col("group_name").isin(groups)).alias(name))
-
-
 def caller_privileges(members: DataFrame) -> DataFrame:
     """Per principal: privileged, investigator and its sorted distinct groups.
 
@@ -55,12 +50,10 @@ def caller_privileges(members: DataFrame) -> DataFrame:
     )
 
 
-def resolve_caller(members: DataFrame, principal: str) -> tuple[bool, bool]:
-    """``(privileged, investigator)`` of one caller; one small filtered aggregate."""
+def groups_of(members: DataFrame, principal: str) -> list[str]:
+    """The groups of one caller; none if it is unknown."""
     row = caller_privileges(members.where(F.col("principal") == principal)).first()
-    if row is None:
-        return False, False
-    return bool(row.privileged), bool(row.investigator)
+    return list(row.groups) if row else []
 
 
 # -- masks and row filter ---------------------------------------------------
@@ -75,18 +68,6 @@ def mask_customer_pii(customers: DataFrame) -> DataFrame:
     )
 
 
-def apply_policy(c360: DataFrame, privileged: bool, investigator: bool) -> DataFrame:
-    """Row filter on stored counts first, then the masks, for one resolved caller."""
-    df = c360.where(F.col("flagged_txn_count") > 0) if investigator else c360
-    if privileged:
-        return df
-    return df.withColumns({
-        "ssn": mask_ssn(F.col("ssn")),
-        "email": mask_email(F.col("email")),
-        "phone": mask_phone(F.col("phone")),
-    })
-
-
 class AccessDenied(PermissionError):
     """The caller holds no read right on the table."""
 
@@ -107,8 +88,7 @@ def governed_customer_360(c360: DataFrame, members: DataFrame, grants: DataFrame
         if refuse:
             raise AccessDenied(f"{principal} may not read {catalog}.{schema}.{table}")
         return c360.limit(0)
-    privileged, investigator = resolve_caller(members, principal)
-    return apply_policy(c360, privileged, investigator)
+    return governed(c360, groups_of(members, principal), CUSTOMER_360_FILTERS, CUSTOMER_360_MASKS)
 
 
 def register_governed_view(spark, c360: DataFrame, members: DataFrame, grants: DataFrame,
@@ -125,51 +105,23 @@ def register_governed_view(spark, c360: DataFrame, members: DataFrame, grants: D
 def groups_can_read(grants: DataFrame, columns: DataFrame, groups: list[str], table: tuple[str, str, str]) -> bool:
     """Whether grants to these groups alone give read access to ``(catalog, schema, table)``."""
     held = expand_privileges(grants.where(F.col("grantee").isin(groups)).withColumn("principal", F.lit("caller")))
-    wanted = tables_of(columns)
-    for column, name in zip(TABLE_KEY, table):
-        wanted = wanted.where(F.col(column) == name)
-    return not readable_tables(held, wanted).isEmpty()
+    return not readable_tables(held, of_table(tables_of(columns), table)).isEmpty()
 
 
-def masked_for(df: DataFrame, policies: DataFrame, groups: list[str], table: tuple[str, str, str]) -> DataFrame:
-    """``df`` with the masks set on its text columns, as a member of ``groups`` sees it.
+def governed_read(df: DataFrame, table: tuple[str, str, str], groups: list[str], grants: DataFrame, columns: DataFrame,
+                  masks: DataFrame, filters: DataFrame | None = None, refuse: bool = False) -> DataFrame:
+    """The rows ``df`` of ``(catalog, schema, table)`` as a caller in ``groups`` may see them.
 
-    The latest policy row of a column holds; one without a prefix removes the
-    mask. A masked value is the prefix and the part that stays visible: the
-    text after the first ``keep_after`` up to the next, or else the last
-    ``keep_last`` characters. Only the table's own policies, at most one a
-    column, are read to build the plan.
-    """
-    for column, name in zip(TABLE_KEY, table):
-        policies = policies.where(F.col(column) == name)
-    text = [name for name, kind in df.dtypes if kind == "string"]
-    current = latest_per_key(policies.where(F.col("column_name").isin(text)), ["column_name"], "set_at")
-    masks = {}
-    for p in current.where("mask_prefix is not null").collect():
-        if set(p.exempt_groups or []) & set(groups):
-            continue
-        value = F.col(p.column_name)
-        if p.keep_after is None:
-            seen = F.right(value, F.lit(p.keep_last or 0))
-        else:
-            seen = F.when(F.contains(value, F.lit(p.keep_after)), F.split_part(value, F.lit(p.keep_after), F.lit(2)))
-        masks[p.column_name] = F.concat(F.lit(p.mask_prefix), seen)
-    return df.withColumns(masks) if masks else df
-
-
-def masked_fraud_alerts(alerts: DataFrame, policies: DataFrame, grants: DataFrame, columns: DataFrame,
-                        groups: list[str], catalog: str = "corebank", refuse: bool = False) -> DataFrame:
-    """Fraud alerts as a caller in ``groups`` may see them.
-
-    Without a read right the result is empty, or :class:`AccessDenied` is
-    raised when ``refuse`` is set.
+    Row filters and masks come from the policy tables, so any table is governed
+    by new rows alone. Without a read right the result is empty, or
+    :class:`AccessDenied` is raised when ``refuse`` is set.
     """
-    table = (catalog, "gold", "fraud_alerts")
     if not groups_can_read(grants, columns, groups, table):
         if refuse:
             raise AccessDenied(f"{', '.join(groups) or 'no group'} may not read {'.'.join(table)}")
-        return alerts.limit(0)
-    return masked_for(alerts, policies, groups, table)
+        return df.limit(0)
+    rules = [] if filters is None else of_table(filters, table).where(F.col("group_name").isin(groups)).distinct().collect()
+    return governed(df, groups, rules, masks_in_effect(masks, table))
 
 
 def role_scoped_exports(c360: DataFrame, grants: DataFrame, columns: DataFrame,
@@ -178,8 +130,7 @@ def role_scoped_exports(c360: DataFrame, grants: DataFrame, columns: DataFrame,
     out = {}
     for audience in AUDIENCES:
         if groups_can_read(grants, columns, [audience], (catalog, *GOVERNED_TABLE)):
-            out[audience] = apply_policy(c360, privileged=audience in PRIVILEGED_GROUPS,
-                                         investigator=audience == INVESTIGATOR_GROUP)
+            out[audience] = governed(c360, [audience], CUSTOMER_360_FILTERS, CUSTOMER_360_MASKS)
     return out
 
 

@@ -22,6 +22,11 @@ from strongroom.sources.feeds import check_feed_types, feed_path, read_feed
 from strongroom.sources.tables import TableStore
 
 _SEQ = "_seq"
+# Key and version of the merged silver tables.
+MERGED = {"customers": ("customer_id", "created_at"), "accounts": ("account_id", "open_date"),
+          "transactions": ("transaction_id", "_received_at")}
+# An arrival time before every row's.
+BEFORE_ALL = "0001-01-01 00:00:00.000000"
 
 
 def land_feed(spark: SparkSession, landing_root: str, name: str, store: TableStore) -> DataFrame:
@@ -43,7 +48,8 @@ def land_arrivals(spark: SparkSession, feed: DataFrame, store: TableStore, until
     ``until`` is the arrival time the landing zone is complete up to. The
     batch's rows and its new progress mark are committed together, so a run
     that stops before the commit leaves nothing behind and the next run loads
-    the same rows again. Returns 1 if a batch was committed, else 0.
+    the same rows again. The first load creates the table even if nothing has
+    arrived. Returns 1 if a batch was committed, else 0.
     """
     mark = store.last_mark(table) if store.exists(table) else None
     upper = F.lit(until).cast("timestamp_ntz")
@@ -51,6 +57,8 @@ def land_arrivals(spark: SparkSession, feed: DataFrame, store: TableStore, until
     if mark is not None:
         batch = batch.where(F.col(arrival) > F.lit(mark).cast("timestamp_ntz"))
     if batch.isEmpty():
+        if not store.exists(table):
+            store.append(batch, table)
         return 0
     store.append(batch, table, mark=until)
     return 1
@@ -61,7 +69,7 @@ def arrival_bounds(feed: DataFrame, unit: str = "month", arrival: str = "receive
     (``day``, ``week``, ``month``, ``quarter`` or ``year``).
 
     One small aggregate: the distinct truncated arrival times, as many as there
-    are units in the feed's span.
+    are units in the feed's span. A feed without rows has one batch, which is empty.
     """
     start = (F.to_date(F.col(arrival)) if unit == "day" else F.trunc(F.col(arrival), unit))
     ends = feed.select(start.cast("timestamp_ntz").alias("u")).distinct().collect()
@@ -70,7 +78,7 @@ def arrival_bounds(feed: DataFrame, unit: str = "month", arrival: str = "receive
     last = feed.agg(F.max(arrival)).first()[0]
     if last is not None:
         bounds.append(last.strftime("%Y-%m-%d %H:%M:%S.%f"))
-    return bounds
+    return bounds or [BEFORE_ALL]
 
 
 # -- silver upserts -----------------------------------------------------------
@@ -102,6 +110,12 @@ def read_merged(store: TableStore, table: str, key: str, version: str,
     return latest if keep_bookkeeping else served(latest)
 
 
+def read_silver(store: TableStore, table: str) -> DataFrame:
+    """A stored silver table, whether it was replaced as a whole or merged batch by batch."""
+    merged = _SEQ in store.read(f"silver.{table}").columns
+    return read_merged(store, f"silver.{table}", *MERGED[table]) if merged else store.read(f"silver.{table}")
+
+
 def upsert_customers(store: TableStore, batch: DataFrame, as_of: str = AS_OF_DEFAULT) -> None:
     """Merge one customer feed batch into ``silver.customers``; newer ``created_at`` wins."""
     merge_by_key(store, "silver.customers", conform_customers(batch, as_of))

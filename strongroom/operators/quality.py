@@ -1,9 +1,9 @@
 """The nine silver data-quality checks.
 
-Each silver table is scanned once: one global aggregate per table computes all
-of its metrics, and the two reference checks are anti joins on key columns
-only. The nine metrics are then unpivoted into ``check_name, metric_value,
-status`` rows. A FAIL raises nothing; the results are data.
+Each silver table is scanned once for all of its metrics. A missing parent shows
+when the child, reduced to one row a key, meets the parent's keys. The nine
+metrics are then unpivoted into ``check_name, metric_value, status`` rows. A FAIL
+raises nothing; the results are data.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.text import as_of_literal
-from strongroom.operators.constraints import orphans
 from strongroom.schemas import AS_OF_DEFAULT
 
 METRIC = "decimal(27,2)"
@@ -31,73 +30,54 @@ def _metric(name: str, value: Column, rule: str) -> Column:
     return F.struct(F.lit(name).alias("check_name"), v.alias("metric_value"), status.alias("status"))
 
 
-def flagged_share(flag: Column) -> Column:
-    """100 × rows with a true flag ÷ all rows, rounded half up to 2 places; NULL on no rows."""
-    flagged = F.count_if(flag.eqNullSafe(True)).cast("decimal(20,0)")
-    rows = F.count(F.lit(1)).cast("decimal(20,0)")
-    return F.round(F.try_divide(flagged * F.lit(100), rows), 2)
-
-
-# -- individual checks: aggregate Columns that share one scan per table --------
-
-def row_count_check(name: str) -> Column:
-    """PASS when the table has rows."""
-    return _metric(name, F.count(F.lit(1)), "pass_if_positive")
-
+def share(part: Column, rows: Column) -> Column:
+    """100 × part ÷ rows, rounded half up to 2 places; NULL on no rows."""
+    whole = rows.cast("decimal(20,0)")
+    return F.round(F.try_divide(part.cast("decimal(20,0)") * F.lit(100), whole), 2)
 
-def duplicate_keys_check(key: str, name: str) -> Column:
-    """Rows minus distinct keys (a NULL key counts as surplus); PASS when 0."""
-    return _metric(name, F.count(F.lit(1)) - F.count_distinct(key), "pass_if_zero")
-
-
-def nulls_check(column: str, name: str) -> Column:
-    """Rows with NULL in ``column``; PASS when 0."""
-    return _metric(name, F.count_if(F.col(column).isNull()), "pass_if_zero")
-
-
-def invalid_values_check(predicate: Column, name: str) -> Column:
-    """Rows for which ``predicate`` (the invalid condition) holds; PASS when 0."""
-    return _metric(name, F.count_if(predicate.eqNullSafe(True)), "pass_if_zero")
 
+def flagged_share(flag: Column) -> Column:
+    """Share of rows with a true flag, in %."""
+    return share(F.count_if(flag.eqNullSafe(True)), F.count(F.lit(1)))
 
-def rate_check(predicate: Column, name: str) -> Column:
-    """Share of rows, in %, for which ``predicate`` holds; always INFO."""
-    return _metric(name, flagged_share(predicate), "info")
 
+def _check_rows(totals: DataFrame, checks: list[Column]) -> DataFrame:
+    return totals.select(F.inline(F.array(*checks)))
 
-def run_checks(df: DataFrame, checks: list[Column]) -> DataFrame:
-    """Evaluate ``checks`` in one aggregate over ``df``; one result row per check."""
-    names = [f"_c{i}" for i in range(len(checks))]
-    agg = df.agg(*[c.alias(n) for c, n in zip(checks, names)])
-    return agg.select(F.inline(F.array(*names)))
 
+def _per_parent(child: DataFrame, parent: DataFrame, key: str, **counts: Column) -> DataFrame:
+    """``rows`` of ``child``, its ``orphans`` (NULL keys included) and the given counts, in one row.
 
-def orphans_check(child: DataFrame, parent: DataFrame, key: str, name: str,
-                  skewed: bool = False) -> DataFrame:
-    """Child rows whose ``key`` matches no parent (NULL included); PASS when 0."""
-    missing = orphans(child.select(key), parent.select(key), key, skewed=skewed)
-    return run_checks(missing, [_metric(name, F.count(F.lit(1)), "pass_if_zero")])
+    The child is reduced to one row a key before it meets the parent's keys, so a
+    key with a large share of the rows is no burden.
+    """
+    per_key = child.groupBy(key).agg(F.count(F.lit(1)).alias("rows"), *[c.alias(name) for name, c in counts.items()])
+    known = parent.select(key).distinct().withColumn("known", F.lit(True))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    return per_key.join(known, key, "left").agg(
+        *[total(F.col(name)).alias(name) for name in ("rows", *counts)],
+        total(F.when(F.col("known").isNull(), F.col("rows")).otherwise(0)).alias("orphans"))
 
 
 def dq_results(customers: DataFrame, accounts: DataFrame, txns: DataFrame,
                as_of: str = AS_OF_DEFAULT) -> DataFrame:
-    """Nine check rows with ``checked_at = as_of``: one aggregate per table, two anti joins."""
-    parts = [
-        run_checks(customers, [row_count_check("customers_row_count"),
-                               duplicate_keys_check("customer_id", "customers_duplicate_ids"),
-                               nulls_check("email", "null_email_customers")]),
-        run_checks(accounts, [row_count_check("accounts_row_count")]),
-        run_checks(txns, [row_count_check("transactions_row_count"),
-                          invalid_values_check(F.col("amount") <= 0, "non_positive_amount_transactions"),
-                          rate_check(F.col("is_flagged"), "flagged_transaction_pct")]),
-        orphans_check(accounts, customers, "customer_id", "orphan_accounts_missing_customer"),
-        orphans_check(txns, accounts, "account_id", "orphan_transactions_missing_account",
-                      skewed=True),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("checked_at", as_of_literal(as_of))
+    """Nine check rows with ``checked_at = as_of``; each table is read once for its own metrics."""
+    c = customers.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("customer_id").alias("ids"),
+                      F.count_if(F.col("email").isNull()).alias("no_email"))
+    a = _per_parent(accounts, customers, "customer_id")
+    t = _per_parent(txns, accounts, "account_id", not_positive=F.count_if(F.col("amount") <= 0), flagged=F.count_if("is_flagged"))
+    rows = F.col("rows")
+    results = (
+        _check_rows(c, [_metric("customers_row_count", rows, "pass_if_positive"),
+                        _metric("customers_duplicate_ids", rows - F.col("ids"), "pass_if_zero"),
+                        _metric("null_email_customers", F.col("no_email"), "pass_if_zero")])
+        .unionByName(_check_rows(a, [_metric("accounts_row_count", rows, "pass_if_positive"),
+                                     _metric("orphan_accounts_missing_customer", F.col("orphans"), "pass_if_zero")]))
+        .unionByName(_check_rows(t, [_metric("transactions_row_count", rows, "pass_if_positive"),
+                                     _metric("orphan_transactions_missing_account", F.col("orphans"), "pass_if_zero"),
+                                     _metric("non_positive_amount_transactions", F.col("not_positive"), "pass_if_zero"),
+                                     _metric("flagged_transaction_pct", share(F.col("flagged"), rows), "info")])))
+    return results.withColumn("checked_at", as_of_literal(as_of))
 
 
 def dq_report(results: DataFrame) -> DataFrame:

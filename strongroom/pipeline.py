@@ -23,9 +23,10 @@ from pyspark.sql import types as T
 
 from strongroom.operators import constraints, governance, marts, observe, quality
 from strongroom.operators.conform import conform_accounts, conform_customers, conform_transactions
-from strongroom.operators.ingest import land_arrivals, land_feed
+from strongroom.operators.catalog import grants_in_effect, tag_log
+from strongroom.operators.ingest import arrival_bounds, land_arrivals, land_feed
 from strongroom.schemas import AS_OF_DEFAULT, FEEDS, LINEAGE_EVENTS, SILVER
-from strongroom.silver import broken_rules, publish, write_checked
+from strongroom.silver import broken_rules, publish, publish_split, write_checked
 from strongroom.sources.feeds import check_feed_types, feed_path, read_feed
 from strongroom.sources.tables import TableStore
 
@@ -33,6 +34,8 @@ from strongroom.sources.tables import TableStore
 BRONZE_OF = {"customers": "bronze.customers_raw", "accounts": "bronze.accounts_raw",
              "transactions": "bronze.transactions_raw"}
 
+LOGS_AND_CATALOG = ["audit_events", "lineage_events", "object_tags", "privilege_grants", "group_members", "catalog_columns"]
+
 STAGES = ["setup", "bronze", "silver", "gold", "governance", "quality", "observe"]
 SUCCEEDED, FAILED, SKIPPED = "SUCCEEDED", "FAILED", "SKIPPED"
 RUNNING, ENDED = "RUNNING", "ENDED"
@@ -84,9 +87,9 @@ class MedallionRun:
         land_feed(self.spark, self.landing, "customers_raw", self.store)
         land_feed(self.spark, self.landing, "accounts_raw", self.store)
         feed = read_feed(self.spark, self.landing, "transactions_raw")
-        until = feed.agg(F.max("received_at")).first()[0]
-        if until is not None:
-            land_arrivals(self.spark, feed, self.store, until.strftime("%Y-%m-%d %H:%M:%S.%f"))
+        land_arrivals(self.spark, feed, self.store, arrival_bounds(feed, "year")[-1])
+        for name in LOGS_AND_CATALOG:
+            land_feed(self.spark, self.landing, name, self.store)
 
     def silver(self) -> None:
         """Conform, check and write silver with one pass over each bronze table.
@@ -100,32 +103,30 @@ class MedallionRun:
         s = self.store
         conformed = {
             "customers": (conform_customers(s.read("bronze.customers_raw"), self.as_of),
-                          constraints.customer_violations(self.as_of),
-                          ["customer_id", "email", "ssn", "dob", "violations"]),
+                          constraints.customer_violations(self.as_of)),
             "accounts": (conform_accounts(s.read("bronze.accounts_raw"), self.as_of),
-                         constraints.account_violations(),
-                         ["account_id", "customer_id", "status", "violations"]),
+                         constraints.account_violations()),
             "transactions": (conform_transactions(s.read("bronze.transactions_raw"), self.as_of),
-                             constraints.transaction_violations(),
-                             ["transaction_id", "account_id", "txn_timestamp", "amount", "currency",
-                              "violations"]),
+                             constraints.transaction_violations()),
         }
         written, found = {}, {}
-        for table, (df, violations, _) in conformed.items():
+        for table, (df, violations) in conformed.items():
             written[table] = write_checked(s, table, df, violations)
             if not self.quarantine:
                 found |= broken_rules(s, written[table])
         if found:
             raise constraints.SilverViolation(f"silver blocked by {found}")
         for table, rows in written.items():
-            publish(s, f"silver.{table}", rows.valid, SILVER[table])
-            self._lineage(f"silver.{table}", [BRONZE_OF[table]])
             if self.quarantine:
-                rejected = T.StructType([rows.schema[c] for c in conformed[table][2]])
-                publish(s, f"quarantine.{table}", rows.invalid, rejected)
+                publish_split(s, rows)
+            else:
+                publish(s, f"silver.{table}", rows.valid, SILVER[table])
+            self._lineage(f"silver.{table}", [BRONZE_OF[table]])
 
-    def _feed(self, name: str) -> DataFrame:
-        return read_feed(self.spark, self.landing, name)
+    def _landed(self, name: str) -> DataFrame:
+        """A log or catalog table as landed, with the tags and grants set since."""
+        landed = self.store.read(f"bronze.{name}")
+        return {"object_tags": tag_log, "privilege_grants": grants_in_effect}.get(name, lambda _, rows: rows)(self.store, landed)
 
     def _silver(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         s = self.store
@@ -139,7 +140,7 @@ class MedallionRun:
         self._lineage("gold.fraud_alerts", every)
 
     def governance(self) -> None:
-        feed = self._feed
+        feed = self._landed
         current = governance.current_object_tags(feed("object_tags"))
         self.store.replace(current, "governance.current_tags")
         self.store.replace(governance.classify_columns(feed("catalog_columns"), current),
@@ -165,7 +166,7 @@ class MedallionRun:
         return quality.dq_report(self.store.read("governance.dq_results"))
 
     def observe(self) -> None:
-        feed = self._feed
+        feed = self._landed
         s = self.store
         s.replace(observe.recent_audit_events(feed("audit_events"), prefix=self.catalog),
                   "reports.recent_audit_events")

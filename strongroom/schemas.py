@@ -121,6 +121,16 @@ MASK_POLICIES = _struct(
     ("set_at", TS),
 )
 
+# A row filter: members of `group_name` see only rows whose `column_name` is above `bound`.
+ROW_FILTERS = _struct(
+    ("table_catalog", T.StringType()),
+    ("table_schema", T.StringType()),
+    ("table_name", T.StringType()),
+    ("column_name", T.StringType()),
+    ("bound", T.DecimalType(28, 6)),
+    ("group_name", T.StringType()),
+)
+
 ACCESS_DECISIONS = _struct(
     ("event_id", T.StringType()),
     ("grantee", T.StringType()),

@@ -12,6 +12,14 @@ from strongroom.schemas import SILVER
 from strongroom.sources.tables import TableStore
 
 
+# What a quarantine table keeps of a rejected row, besides the rules it broke.
+QUARANTINE_COLUMNS = {
+    "customers": ["customer_id", "email", "ssn", "dob"],
+    "accounts": ["account_id", "customer_id", "status"],
+    "transactions": ["transaction_id", "account_id", "txn_timestamp", "amount", "currency"],
+}
+
+
 @dataclass
 class CheckedRows:
     """Conformed rows in a folder split by validity, not yet part of any table."""
@@ -48,3 +56,10 @@ def publish(store: TableStore, name: str, folder: str | None, schema: T.StructTy
         store.commit_folder(name, folder, schema)
     else:
         store.replace(store.spark.createDataFrame([], schema), name)
+
+
+def publish_split(store: TableStore, rows: CheckedRows) -> None:
+    """Make the valid rows the silver table and the others its quarantine table."""
+    publish(store, f"silver.{rows.table}", rows.valid, SILVER[rows.table])
+    rejected = T.StructType([rows.schema[c] for c in [*QUARANTINE_COLUMNS[rows.table], "violations"]])
+    publish(store, f"quarantine.{rows.table}", rows.invalid, rejected)

@@ -158,13 +158,22 @@ class TableStore:
 
     def replace_partitions(self, df: DataFrame, name: str, column: str, values: list,
                            mark: str | None = None) -> str:
-        """Supersede exactly the rows whose ``column`` is in ``values``."""
+        """Supersede exactly the rows whose ``column`` is in ``values``.
+
+        Values may be written in any way that casts to the column's type.
+        """
         path = f"{self.location(name)}/p-{self._seq()}"
         df.write.mode("errorifexists").partitionBy(column).parquet(path)
         self._commit(name, "partitions", path, df.schema, part_col=column,
-                     part_values=[str(v) for v in values], mark=mark)
+                     part_values=self._typed(values, df.schema[column].dataType), mark=mark)
         return path
 
+    def _typed(self, values: list, kind: T.DataType) -> list[str]:
+        """The values as the column's type writes them."""
+        if isinstance(kind, T.StringType):
+            return [str(v) for v in values]
+        return list(self.spark.range(1).select(*[F.lit(v).cast(kind).cast("string") for v in values]).first())
+
     def write_folder(self, df: DataFrame, name: str, partition_by: str | None = None) -> str:
         """Write ``df`` to a fresh folder under ``name`` without committing it anywhere."""
         path = f"{self.location(name)}/w-{self._seq()}"
@@ -264,11 +273,12 @@ class TableStore:
         for s in self._sources(commits):
             df = self.spark.read.schema(schema).parquet(s.path)
             if s.part_col:
-                key = F.col(s.part_col).cast("string")
+                key = F.col(s.part_col)  # compared by its own type, so that other partitions aren't read
+                among = lambda values: key.isin([F.lit(v).cast(schema[s.part_col].dataType) for v in values])
                 if s.exclude:
-                    df = df.where(~key.isin(sorted(s.exclude)) | key.isNull())
+                    df = df.where(~among(sorted(s.exclude)) | key.isNull())
                 if s.only is not None:
-                    df = df.where(key.isin(s.only)) if s.only else df.limit(0)
+                    df = df.where(among(s.only))
             parts.append(df.select(*schema.fieldNames()))
         out = parts[0]
         for p in parts[1:]:
@@ -281,27 +291,3 @@ def _json_value(v):
     if hasattr(v, "isoformat"):
         return v.isoformat()
     raise TypeError(f"cannot store {type(v).__name__} in a record")
-
-
-class NotNullViolation(ValueError):
-    """A required column holds NULLs; the table was not written."""
-
-
-def overwrite_typed(store: TableStore, df: DataFrame, name: str, schema: T.StructType,
-                    required: list[str] = ()) -> str:
-    """Replace table ``name`` with ``df`` cast to the declared ``schema``, by position.
-
-    Columns are matched by position, as an INSERT into a declared table would,
-    and cast to the declared types. NULLs in ``required`` columns block the
-    write (one aggregate, checked before anything is written).
-    """
-    if len(df.columns) != len(schema.fields):
-        raise ValueError(f"{name}: {len(df.columns)} columns for {len(schema.fields)} declared")
-    typed = df.select(*[F.col(src).cast(f.dataType).alias(f.name)
-                        for src, f in zip(df.columns, schema.fields)])
-    if required:
-        nulls = typed.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required]).first()
-        bad = {c: nulls[c] for c in required if nulls[c]}
-        if bad:
-            raise NotNullViolation(f"{name}: NULLs in required columns {bad}")
-    return store.replace(typed, name)

@@ -8,7 +8,7 @@ import pytest
 
 from strongroom import jobs
 from strongroom.operators import marts
-from strongroom.operators.governance import AccessDenied, masked_fraud_alerts
+from strongroom.operators.governance import AccessDenied, governed_read
 from strongroom.pipeline import RUN_MARKER, RUNNING, MedallionRun, RunInProgress
 from strongroom.schemas import CATALOG_COLUMNS, CUSTOMERS_RAW, MASK_POLICIES, PRIVILEGE_GRANTS
 from strongroom.sources.tables import TableStore
@@ -78,7 +78,7 @@ def test_masks_follow_the_policy_table(spark):
     grants = spark.createDataFrame([("readers", "USE CATALOG", "corebank", None, None), ("readers", "USE SCHEMA", "corebank", "gold", None),
                                     ("readers", "SELECT", *table)], PRIVILEGE_GRANTS)
     columns = spark.createDataFrame([(*table, "first_name", "string", 1)], CATALOG_COLUMNS)
-    seen = lambda *groups, **kw: sorted(map(tuple, masked_fraud_alerts(alerts, policies, grants, columns, list(groups), **kw).collect()), key=str)
+    seen = lambda *groups, **kw: sorted(map(tuple, governed_read(alerts, table, list(groups), grants, columns, policies, **kw).collect()), key=str)
     assert seen("readers") == [(1, "***na", "?b", "Shop", "#"), (1, "***na", "?b", "Shop", "#"), (2, None, None, "Y", "#")]
     assert seen("readers", "admins")[0][1] == "Anna"
     assert seen("admins") == []

@@ -8,6 +8,7 @@ from strongroom import jobs
 from strongroom.operators import marts
 from strongroom.operators.conform import conform_customers, conform_transactions
 from strongroom.sources.feeds import read_feed
+from strongroom.sources.tables import TableStore
 from tests.compare import spark_rows
 from tests.conftest import data_dir
 
@@ -57,9 +58,10 @@ def test_dedup_ids_unique_and_rows_from_input(spark):
     assert d.exceptAll(raw).count() == 0
 
 
-def test_quarantine_partitions_conformed_rows(spark):
+def test_quarantine_partitions_conformed_rows(spark, tmp_path):
     t = conform_transactions(read_feed(spark, data_dir("odd"), "transactions_raw"))
-    from strongroom.operators.constraints import quarantine_transactions
-    valid, bad = quarantine_transactions(t)
+    store = TableStore(spark, str(tmp_path))
+    bad = jobs.quarantine_transactions(spark, data_dir("odd"), store=store)
+    valid = store.read("silver.transactions")
     assert valid.count() + bad.count() == t.count()
     assert bad.where(F.size("violations") == 0).count() == 0

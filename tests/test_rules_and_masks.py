@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.masks import mask_email, mask_phone, mask_ssn
 from strongroom.operators.conform import conform_transactions
-from strongroom.operators.governance import apply_policy, caller_privileges, resolve_caller
+from strongroom.operators.governance import caller_privileges, groups_of
+from strongroom.operators.policies import CUSTOMER_360_FILTERS, CUSTOMER_360_MASKS, governed
 from strongroom.schemas import TRANSACTIONS_RAW
 
 # amount, country -> is_foreign, is_high_value, is_flagged, reason, stored amount
@@ -88,7 +89,8 @@ def test_caller_privileges(spark):
     assert got["both@x.org"] == (True, True, ["compliance_officers", "fraud_investigators"])
     assert got["adm@x.org"] == (True, False, ["admins", "analysts"])
     assert got["ANA@x.org"] == (False, False, ["Analysts"])
-    assert resolve_caller(members, "nobody@x.org") == (False, False)
+    assert groups_of(members, "nobody@x.org") == []
+    assert groups_of(members, "both@x.org") == ["compliance_officers", "fraud_investigators"]
 
 
 def test_policy_filters_before_masking(spark):
@@ -97,12 +99,13 @@ def test_policy_filters_before_masking(spark):
                                   (2, "987654321", "c@d.com", "5559876", 3)],
                                  "customer_id long, ssn string, email string, phone string, "
                                  "flagged_txn_count long")
-    inv = apply_policy(c360, privileged=False, investigator=True).collect()
+    seen_by = lambda *groups: governed(c360, groups, CUSTOMER_360_FILTERS, CUSTOMER_360_MASKS)
+    inv = seen_by("fraud_investigators").collect()
     assert [(r.customer_id, r.ssn, r.email, r.phone) for r in inv] == \
         [(2, "XXX-XX-4321", "***@d.com", "XXX-XXX-9876")]
-    both = apply_policy(c360, privileged=True, investigator=True).collect()
+    both = seen_by("compliance_officers", "fraud_investigators").collect()
     assert [(r.customer_id, r.ssn) for r in both] == [(2, "987654321")]
-    assert apply_policy(c360, privileged=True, investigator=False).count() == 2
+    assert seen_by("admins").count() == 2
 
 
 def test_governed_view_for_sql_users(spark):
