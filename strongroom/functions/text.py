@@ -36,5 +36,8 @@ def as_of_literal(as_of: str) -> Column:
     return F.lit(as_of).cast("timestamp_ntz")
 
 
-def as_of_date(as_of: str) -> Column:
-    return F.to_date(F.lit(as_of))
+def microseconds(ts: Column) -> Column:
+    """Microseconds since 1970 of a zone-less timestamp, whatever the session's time zone."""
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")

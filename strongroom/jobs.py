@@ -16,8 +16,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.operators import (analytics, anomaly, catalog as catalog_changes, constraints, discovery, erasure, governance, identity, ingest,
-                                  marts, observe, profiling, quality, reconcile, travel)
+from strongroom.operators import (analytics, anomaly, catalog as catalog_changes, constraints, discovery, erasure, governance, identity,
+                                  incremental, ingest,
+                                  marts, observe, profiling, quality, reconcile, structuring, travel)
 from strongroom.operators.conform import (conform_accounts as _conform_accounts,
                                           conform_customers as _conform_customers,
                                           conform_transactions as _conform_transactions,
@@ -373,6 +374,11 @@ def impossible_travel_alerts(spark: SparkSession, root: str, window: timedelta =
     return travel.impossible_travel_alerts(silver_frames(spark, root)[2], window)
 
 
+def split_payment_episodes(spark: SparkSession, root: str, window: timedelta = timedelta(hours=24), limit: Decimal = Decimal(3000)) -> DataFrame:
+    """Accounts that move large sums in payments too small for the fraud rules."""
+    return structuring.split_payment_episodes(_conform_transactions(dedup_transactions(spark, root)), window, limit)
+
+
 def reconcile_transactions(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT,
                            store: TableStore | None = None) -> DataFrame:
     """Outcome of every landed transaction; raises if the gold tables do not add up to it.
@@ -619,6 +625,12 @@ def grant_usage(spark: SparkSession, root: str) -> DataFrame:
                                read_feed(spark, root, "audit_events"))
 
 
+def incident_impact(spark: SparkSession, root: str, table: str = "corebank.silver.transactions",
+                    since: str = "2025-10-01 00:00:00") -> DataFrame:
+    """Where bad data in a table has spread since, and who has used those tables."""
+    return observe.incident_impact(read_feed(spark, root, "lineage_events"), read_feed(spark, root, "audit_events"), table, since)
+
+
 def lineage_edge_summary(spark: SparkSession, root: str) -> DataFrame:
     """Distinct lineage edges with observation counts and first and last time."""
     return observe.lineage_edge_summary(read_feed(spark, root, "lineage_events"))
@@ -653,6 +665,27 @@ def run_medallion_quarantined(spark: SparkSession, root: str, as_of: str = AS_OF
     return store.read("governance.dq_results")
 
 
+def run_incremental_load(spark: SparkSession, root: str, as_of: str = AS_OF_DEFAULT, unit: str = "quarter",
+                         store: TableStore | None = None) -> DataFrame:
+    """Take the feeds through all layers in batches, in order of arrival; returns customer 360 after the last.
+
+    Transactions come in batches of one ``unit``, and as many batches of customers and
+    accounts, newest first, so that older versions arrive late. Batches that ``store``
+    has loaded are skipped, and a stopped one is run again.
+    """
+    store = store or _store(spark, "incremental")
+    customers, accounts, txns = (read_feed(spark, root, f"{n}_raw") for n in ("customers", "accounts", "transactions"))
+    bounds = ingest.arrival_bounds(txns, unit)
+    parts = [_batches_by_year(customers, "created_at", 2), _batches_by_year(accounts, "open_date", 2)]
+    since = F.lit(True)
+    for i in range(max(len(bounds), *map(len, parts))):
+        until = F.col("received_at") <= F.lit(bounds[i]).cast("timestamp_ntz") if i < len(bounds) else F.lit(False)
+        c, a = (part[i] if i < len(part) else F.lit(False) for part in parts)
+        incremental.load_batch(store, f"batch-{i}", customers.where(c), accounts.where(a), txns.where(until & since), as_of)
+        since = ~until
+    return incremental.read_gold(store, "customer_360")
+
+
 def _finished_run(spark: SparkSession, root: str, as_of: str, store: TableStore) -> MedallionRun:
     """A quarantining run into ``store``; raises if a stage did not succeed."""
     run = MedallionRun(spark, root, store, as_of, quarantine=True)

@@ -104,12 +104,16 @@ def compact_merged(store: TableStore, table: str, key: str, version: str) -> Non
 def read_merged(store: TableStore, table: str, key: str, version: str,
                 keep_bookkeeping: bool = False) -> DataFrame:
     """The merged table: per key, the greatest version, earliest commit on ties."""
-    rows = store.read(table)
-    w = Window.partitionBy(key).orderBy(F.col(version).desc_nulls_last(), F.col(_SEQ).asc())
-    latest = rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    latest = newest(store.read(table), key, version)
     return latest if keep_bookkeeping else served(latest)
 
 
+def newest(rows: DataFrame, key: str, version: str) -> DataFrame:
+    """Of a merged table's stored rows, the one that holds for each key."""
+    w = Window.partitionBy(key).orderBy(F.col(version).desc_nulls_last(), F.col(_SEQ).asc())
+    return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
 def read_silver(store: TableStore, table: str) -> DataFrame:
     """A stored silver table, whether it was replaced as a whole or merged batch by batch."""
     merged = _SEQ in store.read(f"silver.{table}").columns

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.operators.conform import latest_per_key
-from strongroom.plans.graph import transitive_closure
+from strongroom.plans.graph import earliest_arrivals, transitive_closure
 
 
 def _object_name() -> F.Column:
@@ -145,3 +145,22 @@ def lineage_closure(lineage: DataFrame, checkpoint: bool = True) -> DataFrame:
     return transitive_closure(edges, checkpoint=checkpoint).select(
         F.col("src").alias("upstream"), F.col("dst").alias("downstream"),
         F.col("hops").cast("int").alias("hops"))
+
+
+def incident_impact(lineage: DataFrame, audit: DataFrame, table: str, since: str) -> DataFrame:
+    """Every table that bad data in ``table`` has reached since ``since``, from when, and who has used it.
+
+    A write spreads it only if its source was already affected. Uses are
+    successful audit events on the table from then on; copies of an event count once.
+    """
+    steps = lineage.select(F.col("source_table_full_name").alias("src"), F.col("target_table_full_name").alias("dst"), F.col("event_time").alias("at"))
+    affected = earliest_arrivals(steps, table, since).toDF("table_full_name", "affected_at")
+    events = audit.where("status_code = 200").select(_object_name().alias("table_full_name"), "event_id", "event_time", _email().alias("email"))
+    # one row an event, then one a user, so that a table with most of the events is no burden
+    per_event = (events.join(affected, "table_full_name").where("event_time >= affected_at")
+                 .groupBy("table_full_name", "event_id").agg(F.min("email").alias("email")))
+    per_user = per_event.groupBy("table_full_name", "email").agg(F.count(F.lit(1)).alias("uses"))
+    uses = per_user.groupBy("table_full_name").agg(F.sum("uses").alias("uses"), F.sort_array(F.collect_set("email")).alias("users"))
+    return affected.join(uses, "table_full_name", "left").select(
+        "table_full_name", "affected_at", F.coalesce("uses", F.lit(0)).cast("long").alias("uses"),
+        F.coalesce("users", F.array().cast("array<string>")).alias("users"))

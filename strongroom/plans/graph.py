@@ -45,6 +45,28 @@ def transitive_closure(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
     return closure
 
 
+def earliest_arrivals(steps: DataFrame, start: str, since: str) -> DataFrame:
+    """``(node, at)``: when something that leaves ``start`` at time ``since`` first reaches each node.
+
+    ``steps`` holds ``(src, dst, at)``: what is in ``src`` at that time gets to
+    ``dst``. Each round follows the steps out of the nodes that the last one reached,
+    or reached earlier than known, and ends when there are none.
+    """
+    since_then = F.lit(since).cast("timestamp_ntz")
+    steps = stored(steps.select("src", "dst", "at").where("src is not null and dst is not null and src <> dst")
+                   .where(F.col("at") >= since_then).distinct(), "steps")
+    reached = steps.sparkSession.range(1).select(F.lit(start).alias("node"), since_then.alias("at"))
+    news = reached
+    while True:
+        found = (steps.join(news.select(F.col("node").alias("src"), F.col("at").alias("there")), "src").where("at >= there")
+                 .groupBy(F.col("dst").alias("node")).agg(F.min("at").alias("at")))
+        known = reached.withColumnRenamed("at", "known")
+        news = stored(found.join(known, "node", "left").where("known is null or at < known").select("node", "at"), "news")
+        if news.isEmpty():
+            return reached
+        reached = stored(reached.unionByName(news).groupBy("node").agg(F.min("at").alias("at")), "reached")
+
+
 def bipartite_components(edges: DataFrame) -> DataFrame:
     """``(left, component)``: components of a bipartite graph, labelled by smallest left node.
 
