@@ -150,8 +150,8 @@ def _document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
     return int(found[0]), found[1:]
 
 
-def _sample(labelled: DataFrame, rows: int) -> pd.DataFrame:
-    """N-gram counts of about `rows` different texts, in equal shares for the labels.
+def _sample(labelled: DataFrame, rows: int, model: LanguageModel) -> pd.DataFrame:
+    """Features of about `rows` different texts, in equal shares for the labels.
 
     A label with fewer texts than its share gives all of them; of others, the texts with the
     smallest hashes are taken. `weight` is how many texts of its label a row stands for.
@@ -159,10 +159,10 @@ def _sample(labelled: DataFrame, rows: int) -> pd.DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_present(ngram_counts(t.as_py())) for t in batch.column(0)]
+            found = [model.features(_present(ngram_counts(t.as_py()))) for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array([b.astype(np.uint16).tobytes() for b, _ in found], pa.binary()),
-                                              pa.array([n.astype(np.float32).tobytes() for _, n in found], pa.binary()),
-                                              *batch.columns[1:]], ["buckets", "counts", "label", "weight"])
+                                              pa.array([x.astype(np.float32).tobytes() for _, x in found], pa.binary()),
+                                              *batch.columns[1:]], ["buckets", "values", "label", "weight"])
 
     hashed = labelled.withColumn("hash", F.xxhash64("text"))
     texts = hashed.groupBy("label").agg(F.approx_count_distinct("hash", 0.02).alias("texts"))
@@ -172,7 +172,7 @@ def _sample(labelled: DataFrame, rows: int) -> pd.DataFrame:
     chosen = (hashed.join(F.broadcast(weights), "label").where((F.col("weight") <= 1.05) | (place * F.col("weight") < 1))
               .groupBy("label", "hash", "weight").agg(F.min("text").alias("text")))
     return (chosen.orderBy("label", "hash").select("text", "label", "weight")
-            .mapInArrow(count, "buckets binary, counts binary, label string, weight double").toPandas())
+            .mapInArrow(count, "buckets binary, values binary, label string, weight double").toPandas())
 
 
 def train_language_model(docs: DataFrame, train_rows: int = TRAIN_ROWS, text_col: str = "text", label_col: str = "lang") -> LanguageModel:
@@ -183,14 +183,15 @@ def train_language_model(docs: DataFrame, train_rows: int = TRAIN_ROWS, text_col
     Without any labelled text the model knows no language.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(label_col).cast("string").alias("label")).dropna()
-    sample = _sample(labelled, train_rows)
     n, seen = _document_frequencies(labelled)
     idf = np.log((1 + n) / (1 + seen)) + 1
+    sample = _sample(labelled, train_rows, LanguageModel((), idf, np.empty((0, 0))))
     languages = tuple(sorted(set(sample["label"])))
     model = LanguageModel(languages, idf, np.zeros((BUCKETS, len(languages))))
     if not languages:
         return model
-    features = [model.features((np.frombuffer(b, np.uint16), np.frombuffer(c, np.float32))) for b, c in zip(sample["buckets"], sample["counts"])]
+    # Views of the sample's own bytes, so that it is held once.
+    features = [(np.frombuffer(b, np.uint16), np.frombuffer(x, np.float32)) for b, x in zip(sample["buckets"], sample["values"])]
     labels = np.searchsorted(languages, sample["label"])
     # Every fifth text of each label is held back.
     held = (sample.groupby("label").cumcount() % 5 == 4).to_numpy()

@@ -254,7 +254,8 @@ def _whole_characters(data: np.ndarray, removed: np.ndarray) -> np.ndarray:
     return np.repeat(np.logical_and.reduceat(removed, starts), np.diff(np.r_[starts, len(data)])) if len(starts) else removed
 
 
-def remove_repeats(docs: DataFrame, with_text: bool = True, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, with_text: bool = True, id_col: str = "doc_id", text_col: str = "text",
+                   carried: tuple[str, ...] = ()) -> DataFrame:
     """Remove every byte inside a 50-byte string that also starts in an earlier document.
 
     Earlier means a smaller integer id; NULL ids come last and rows with equal ids never
@@ -263,12 +264,14 @@ def remove_repeats(docs: DataFrame, with_text: bool = True, id_col: str = "doc_i
 
     Returns per row the id, `n_bytes`, `n_removed`, `n_spans` (stretches removed),
     `kept_sha256` (of the remaining bytes) and, with `with_text`, `kept_text`, in which
-    characters cut in half are kept whole. NULL and empty texts have no bytes, and texts
-    under 50 bytes stay as they are. Other columns are ignored.
+    characters cut in half are kept whole. The `carried` columns come back as they are. NULL
+    and empty texts have no bytes, and texts under 50 bytes stay as they are. Other columns are ignored.
     """
     parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    dealt = dealt.select(F.pmod(F.xxhash64("doc", "text"), F.lit(parts)).cast("int").alias("part"), "doc", "text")
+    # All steps read the same columns, so that the texts are dealt out once.
+    along = [F.struct(*carried).alias("carried")] if carried else []
+    dealt = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *along)
+    dealt = dealt.select(F.pmod(F.xxhash64("doc", "text"), F.lit(parts)).cast("int").alias("part"), "*")
 
     bucket = lambda anchors: (anchors >> np.uint64(20)) % np.uint64(parts)
 
@@ -316,11 +319,13 @@ def remove_repeats(docs: DataFrame, with_text: bool = True, id_col: str = "doc_i
             if with_text:
                 row["kept_text"] = own[~_whole_characters(own, gone)].tobytes().decode("utf-8", "replace")
             rows.append(row)
-        return _table(rows, results)
+        found = _table(rows, results)
+        return found.append_column("carried", table["carried"]) if carried else found
 
     by_part = dealt.groupBy("part")
     shared = by_part.applyInArrow(send_anchors, _ddl(ANCHORS)).groupBy("bucket").applyInArrow(_shared, _ddl(SHARED))
     contexts = by_part.cogroup(shared.groupBy("part")).applyInArrow(send_contexts, _ddl(CONTEXTS))
     copies = contexts.groupBy("bucket").applyInArrow(_judge, _ddl(COPIES))
-    return (by_part.cogroup(copies.groupBy("part")).applyInArrow(finish, _ddl(results))
-            .withColumnRenamed("doc", id_col))
+    returned = _ddl(results) + (f", carried {dealt.schema['carried'].dataType.simpleString()}" if carried else "")
+    found = by_part.cogroup(copies.groupBy("part")).applyInArrow(finish, returned).withColumnRenamed("doc", id_col)
+    return found.select(*[c for c in found.columns if c != "carried"], *[F.col("carried")[c].alias(c) for c in carried]) if carried else found

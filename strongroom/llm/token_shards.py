@@ -48,6 +48,12 @@ def _sequences(docs: DataFrame, ranks_file: str, record_ids: int) -> DataFrame:
     """Each partition's token stream, cut into records: `(part, place, n_ids, doc_ids, ids)`."""
     body = record_ids - 1
 
+    # Ids are stored as two bytes.
+    def narrow(ids: np.ndarray) -> np.ndarray:
+        if ids.max(initial=0) > np.iinfo(np.uint16).max:
+            raise ValueError("the vocabulary has ids beyond 65,535, which a record cannot hold")
+        return ids.astype("<u2")
+
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, place = TaskContext.get().partitionId(), 0
         held, held_docs = np.empty(0, "<u2"), []
@@ -76,7 +82,7 @@ def _sequences(docs: DataFrame, ranks_file: str, record_ids: int) -> DataFrame:
             streams, ends = [held], list(held_docs)
             at = len(held)
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = document_ids(text.as_py(), ranks_file).astype("<u2")
+                ids = narrow(document_ids(text.as_py(), ranks_file))
                 at += len(ids)
                 streams.append(ids)
                 ends.append((doc_id, at))
@@ -100,9 +106,14 @@ def write_token_shards(docs: DataFrame, location: str, ranks_file: str, key: int
 
     NULL and empty texts give their closing id only; repeated rows are stored as often as
     they occur; other columns are ignored. An empty table gives no shard.
+
+    Texts are tokenised twice, for the index and for the shards, so that ids are never kept
+    in between. `docs` must give the same rows in the same partitions both times, as stored
+    tables do. Raises if the vocabulary has ids beyond 65,535.
     """
     docs = docs.select(F.col(id_col).cast("long"), text_col)
-    sequences = stored(_sequences(docs, ranks_file, record_ids), "token-sequences")
+    records = _sequences(docs, ranks_file, record_ids)
+    sequences = stored(records.select("part", "place", "n_ids", "doc_ids", F.crc32("ids").alias("ids_crc32")), "token-index")
     # One row per input partition, numbered in order.
     parts = sequences.groupBy("part").agg(F.count("*").alias("n"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -113,15 +124,16 @@ def write_token_shards(docs: DataFrame, location: str, ranks_file: str, key: int
     def slot(numbers: pd.Series) -> pd.Series:
         return pd.Series(permute(numbers.to_numpy(), total, key))
 
-    placed = (sequences.join(F.broadcast(starts), "part")
-              .withColumn("slot", slot(F.col("before") + F.col("place")))
-              .withColumn("shard", F.floor(F.col("slot") / shard_records).cast("int")))
+    def placed(rows: DataFrame) -> DataFrame:
+        return (rows.join(F.broadcast(starts), "part").withColumn("slot", slot(F.col("before") + F.col("place")))
+                .withColumn("shard", F.floor(F.col("slot") / shard_records).cast("int")))
+
     if total:
-        (placed.select("shard", "slot", "ids").repartitionById(-(-total // shard_records), F.col("shard"))
+        (placed(records.select("part", "place", "ids")).select("shard", "slot", "ids").repartitionById(-(-total // shard_records), F.col("shard"))
          .sortWithinPartitions("slot").select(F.col("ids").cast("string").alias("value"))
          .write.option("lineSep", "\0\0").text(location))
-    return placed.select("slot", "shard", (F.col("slot") % shard_records * record_ids * 2).alias("byte_offset"),
-                         "n_ids", "doc_ids", F.crc32("ids").alias("ids_crc32"))
+    return placed(sequences).select("slot", "shard", (F.col("slot") % shard_records * record_ids * 2).alias("byte_offset"),
+                                    "n_ids", "doc_ids", "ids_crc32")
 
 
 def read_records(shard_file: str, first: int = 0, count: int | None = None, record_ids: int = RECORD_IDS) -> np.ndarray:
