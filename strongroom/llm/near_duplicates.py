@@ -156,21 +156,30 @@ def _meetings(sketches: DataFrame) -> DataFrame:
 def link_sets(docs: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Each document with the smallest of its component, by exact similarity of the sets.
 
-    Overlaps are counted through an index from shingles to the documents that have them.
+    Near sets share one of their rarest shingles: of a set, so many that fewer than
+    `percent` % are left without the last. Only these are indexed. A document that has
+    joined a component leaves the index, so a large group of copies is gone through once.
     """
     sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    every = np.concatenate(sets)
-    order = np.argsort(every, kind="stable")
-    values = every[order]
-    new = np.r_[True, values[1:] != values[:-1]]
-    firsts = np.flatnonzero(new)
-    counts = np.diff(np.r_[firsts, len(values)])
-    number = np.empty(len(every), np.int64)
-    number[order] = np.cumsum(new) - 1
-    owner_of, ends = owner[order], np.cumsum(sizes)
+    ends = np.cumsum(sizes)
+    _, number, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(counts), np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    number, counts = rank[number], np.sort(counts)  # from here on rare shingles have small numbers
 
-    links, waiting = [], np.ones(len(sets), bool)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    order = np.lexsort((number, owner))
+    number = number[order]
+    nth = np.arange(len(number)) - np.repeat(ends - sizes, sizes)
+    rare = nth <= np.repeat(sizes - -(-percent * sizes // 100), sizes)
+    indexed = np.flatnonzero(rare & (counts[number] > 1))
+    by_shingle = indexed[np.argsort(number[indexed], kind="stable")]
+    posted = owner[by_shingle]
+    first = np.searchsorted(number[by_shingle], np.arange(len(counts)))
+    last = np.r_[first[1:], len(posted)]
+    own_index = np.searchsorted(indexed, np.r_[0, ends])
+
+    links, waiting, mine = [], np.ones(len(sets), bool), np.zeros(len(counts), bool)
     for root in range(len(sets)):
         if not waiting[root]:
             continue
@@ -179,15 +188,27 @@ def link_sets(docs: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tu
         while queue:
             x = queue.pop()
             component.append(int(docs[x]))
+            found = []
+            for shingle in number[indexed[own_index[x]:own_index[x + 1]]].tolist():
+                a, b = first[shingle], last[shingle]
+                left = posted[a:b][waiting[posted[a:b]]]
+                posted[a:a + len(left)], last[shingle] = left, a + len(left)
+                found.append(left)
+            near = np.unique(np.concatenate(found)) if found else posted[:0]
+            near = near[100 * np.minimum(sizes[near], sizes[x]) >= percent * np.maximum(sizes[near], sizes[x])]
+            if not len(near):
+                continue
             own = number[ends[x] - sizes[x]:ends[x]]
-            own = own[counts[own] > 1]
-            size = counts[own]
-            postings = owner_of[np.repeat(firsts[own] - (np.cumsum(size) - size), size) + np.arange(size.sum())]
-            shared = np.bincount(postings, minlength=len(sets))
-            near = np.flatnonzero(waiting & (shared > 0) & (100 * shared >= percent * (sizes[x] + sizes - shared)))
+            mine[own] = True
+            size = sizes[near]
+            before = np.cumsum(size) - size
+            shared = np.add.reduceat(mine[number[np.repeat(ends[near] - size - before, size) + np.arange(size.sum())]], before, dtype=np.int64)
+            mine[own] = False
+            near = near[100 * shared >= percent * (sizes[x] + size - shared)]
             waiting[near] = False
             queue.extend(near.tolist())
-        links += [(doc, min(component)) for doc in component]
+        smallest = min(component)
+        links += [(doc, smallest) for doc in component]
     return links
 
 

@@ -61,6 +61,26 @@ def test_links_need_full_similarity():
     assert sorted(link_sets(np.array([5, 6, 7]), sets, 90)) == [(5, 5), (6, 5), (7, 7)]
 
 
+def test_links_of_many_sets_match_all_pairs():
+    pick = np.random.default_rng(6)
+    base = [pick.choice(400, 40, replace=False) for _ in range(4)]
+    sets = []
+    for i in range(160):
+        own = base[i % 4][pick.permutation(40)[:pick.integers(30, 41)]]
+        sets.append(np.unique(np.concatenate([own, pick.integers(400, 600, pick.integers(0, 6))])).astype(np.uint64))
+    sets += [np.array([700 + i % 3], np.uint64) for i in range(9)]
+    docs = pick.permutation(len(sets)) + 10
+    for percent in (50, 80, 85, 100):
+        group = {int(d): int(d) for d in docs}
+        for a, one in zip(docs, sets):
+            for b, other in zip(docs, sets):
+                shared = len(np.intersect1d(one, other))
+                if shared and 100 * shared >= percent * len(np.union1d(one, other)) and group[int(a)] != group[int(b)]:
+                    low, high = sorted((group[int(a)], group[int(b)]))
+                    group = {d: low if g == high else g for d, g in group.items()}
+        assert dict(link_sets(docs, sets, percent)) == group
+
+
 def expected_removal(docs, length=50):
     first = defaultdict(lambda: 1 << 63)
     order = lambda doc: (1 << 62) if doc is None else doc
