@@ -9,6 +9,8 @@ from strongroom.llm.words import NON_ALNUM, ascii_lower, bind, split_words
 from strongroom.plans.stored import stored
 
 WINDOW_WORDS = 13
+#: Postings, of about 100 bytes each, up to which every task gets them all; beyond, the documents' words go to them.
+SENT_POSTINGS = 500_000
 
 
 def _postings(items: DataFrame, uses: DataFrame, window: int) -> DataFrame:
@@ -17,8 +19,8 @@ def _postings(items: DataFrame, uses: DataFrame, window: int) -> DataFrame:
     A document that holds a window holds its rarest word, so these words are the
     whole prefix a candidate search needs. Ties go to the longer word; words that no
     document has are rarest, and lead nowhere. Returns `word`, `item`, `place`, the
-    `following` word (or the one `before`, if the window ends there) and the windows
-    meant, which begin between `low` and `high`.
+    `following` word (or the one `before`, if the window ends there), the item's length
+    `n` and the windows meant, which begin between `low` and `high`.
     """
     placed = items.select("item", "n", F.posexplode("item_words").alias("place", "word"))
     counted = placed.join(uses, "word", "left").withColumn("uses", F.coalesce("uses", F.lit(0)))
@@ -27,10 +29,10 @@ def _postings(items: DataFrame, uses: DataFrame, window: int) -> DataFrame:
     rarest = F.min(F.struct("uses", (-F.length("word")).alias("shorter"), "word", "place", "before", "following")).over(in_order.rowsBetween(0, window - 1))
     windows = beside.select("item", "place", "n", rarest.alias("rarest")).where(F.col("place") <= F.greatest(F.col("n") - window, F.lit(0)))
     last = F.col("rarest.place") == F.least(F.col("place") + window, F.col("n")) - 1
-    return (windows.select("item", "rarest.word", F.col("place").alias("start"), F.col("rarest.place").alias("place"),
+    return (windows.select("item", "n", "rarest.word", F.col("place").alias("start"), F.col("rarest.place").alias("place"),
                            F.when(last & (F.col("rarest.place") > F.col("place")), F.col("rarest.before")).alias("before"),
                            F.when(~last, F.col("rarest.following")).alias("following"))
-            .groupBy("item", "word", "place", "before", "following").agg(F.min("start").alias("low"), F.max("start").alias("high")))
+            .groupBy("item", "n", "word", "place", "before", "following").agg(F.min("start").alias("low"), F.max("start").alias("high")))
 
 
 def _matched(words: Column, alignment: Column, window: int) -> Column:
@@ -72,13 +74,15 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_W
     split = docs.select(F.col(id_col).alias("doc"), words_of(F.col(text_col)).alias("words"))
     uses = split.select(F.explode("words").alias("word")).join(known, "word", "left_semi").groupBy("word").agg(F.count("*").alias("uses"))
     postings = stored(_postings(items, uses, window), "benchmark-postings")
+    if postings.count() <= SENT_POSTINGS:
+        postings = F.broadcast(postings)
 
     beside = F.transform("words", lambda w, i: F.struct(w.alias("word"), F.get("words", i - 1).alias("prior"), F.get("words", i + 1).alias("next")))
     placed = split.select("doc", F.size("words").alias("n_words"), F.posexplode(beside).alias("at", "here")).select("doc", "n_words", "at", "here.*")
     shift = F.col("at") - F.col("place")
     agree = lambda told, seen: F.col(told).isNull() | (F.col(told) == F.col(seen))
     room = F.greatest("low", -shift) <= F.least(F.col("high"), F.col("n_words") - F.least(F.col("n"), F.lit(window)) - shift)
-    found = (placed.join(postings.join(items.select("item", "n"), "item"), "word").where(agree("before", "prior") & agree("following", "next") & room)
+    found = (placed.join(postings, "word").where(agree("before", "prior") & agree("following", "next") & room)
              .select("doc", "item", shift.alias("shift")).distinct())
     aligned = stored(found.join(items.select("item", "item_id", "item_words"), "item")
                      .groupBy("doc").agg(F.collect_list(F.struct("item_id", "item_words", "shift")).alias("alignments")),
