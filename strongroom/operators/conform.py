@@ -106,11 +106,6 @@ def flag_transactions(df: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataF
     return df.withColumns(rules.columns())
 
 
-def flag_reason(df: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataFrame:
-    """Add ``flagged_reason`` alone: the first rule that holds, else NULL."""
-    return df.withColumn("flagged_reason", rules.reason(F.col("amount"), F.col("country")))
-
-
 def conform_transactions(raw: DataFrame, as_of: str = AS_OF_DEFAULT,
                          rules: FraudRules = DEFAULT_RULES, keep: Sequence[str] = ()) -> DataFrame:
     """Silver transactions: NULL ids dropped, flagged, amount in cents, stamped.
