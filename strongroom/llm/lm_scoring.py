@@ -1,100 +1,100 @@
-"""Scores texts with a word model whose latent states are a hidden Markov chain.
+"""Scores texts with a hidden Markov model over words, which grows with the corpus.
 
-Words fall into a fixed number of classes by hash. A hidden Markov model, trained with
-Baum-Welch, gives the probability of a text's sequence of classes; smoothed corpus counts
-give each word's probability within its class. Words unseen in training are one event, whose
-probability is the share of words that training saw once (the Good-Turing estimate). The
-product is an exact probability of the whole text.
+Baum-Welch learns, for every word of the corpus, how often each latent state writes it. These
+expected counts are a Spark table with a row per word, so the model's size follows the
+vocabulary. No task holds it whole: texts are cut into parts, and each part gets the rows of
+its own words. A scaled forward recursion then gives the exact probability of a whole text.
 
-Vocabularies grow with the corpus, so no task holds the whole one. Texts are cut into parts
-with a word list each, and only the counts of a part's own words are sent to it.
+Words unseen in training are one event. Each state writes it as often as it writes words
+that training saw once (the Good-Turing estimate).
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm.words import lower_words
 from strongroom.plans.stored import stored
 
-#: Word classes; the last is the text's end alone.
-CLASSES = 2048
 STATES = 6
-ROUNDS = 3
+ROUNDS = 4
 #: Training reads texts in stretches of this many words, which run side by side.
 STRETCH = 256
-#: The end token. No word contains a space.
+#: A word's states lean on the corpus-wide shares of the states as if it had been seen this often more.
+BORROWED = 2.0
+#: The end token. No word contains a space, nor do the names of the chain's own counts.
 END = b" "
-#: Distinct words of a part at most, before the next part begins.
+#: A part ends when it has this many distinct words or this many tokens.
 PART_WORDS = 400_000
+PART_TOKENS = 16_000_000
 
 
-class _PartWords(dict):
-    """Numbers for a part's words: `number % CLASSES` is the word's class."""
-
-    def __init__(self):
-        self.used = [0] * CLASSES
-        self[END]
+class _Numbers(dict):
+    """Numbers words in the order in which they first occur."""
 
     def __missing__(self, word: bytes) -> int:
-        kind = CLASSES - 1 if word == END else zlib.crc32(word) % (CLASSES - 1)
-        self[word] = number = self.used[kind] * CLASSES + kind
-        self.used[kind] += 1
+        self[word] = number = len(self)
         return number
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers with their lowest bytes first, then the next ones: the high bytes, mostly zero, compress away."""
+    return numbers.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+
+
 def _encoded(docs: DataFrame) -> DataFrame:
-    """Texts as word numbers, and each part's words with their training counts.
+    """Texts as word numbers, and each part's words, in the order of their numbers, with their training counts.
 
-    Rows of texts have `numbers`; rows of word lists have `words`, `word_numbers` and `counts`.
+    Rows of texts have `numbers`; rows of word lists have `words` and `counts`.
     """
-    kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int32()), pa.list_(pa.int64())]
-    names = ["part", "doc", "held_out", "numbers", "words", "word_numbers", "counts"]
+    kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int64())]
+    names = ["part", "doc", "held_out", "numbers", "words", "counts"]
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, words, trained = TaskContext.get().partitionId() << 32, _PartWords(), []
-
-        def vocabulary():
-            highest = CLASSES * (max(words.used) + 1)
-            counts = np.zeros(highest, np.int64)
-            for numbers in trained:
-                counts += np.bincount(numbers, minlength=highest)
-            numbers = np.fromiter(words.values(), np.int32, len(words))
-            return (part, None, None, None, list(words), numbers, counts[numbers])
-
         table = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+        part, words, counts, n_tokens = TaskContext.get().partitionId() << 32, _Numbers(), np.zeros(0, np.int64), 0
         for batch in batches:
-            rows, of_batch = [], []
+            rows, trained = [], []
+
+            def counted():
+                own = np.bincount(np.concatenate(trained), minlength=len(words)) if trained else np.zeros(len(words), np.int64)
+                own[:len(counts)] += counts
+                return own
+
             for doc, held_out, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 own = lower_words(text.as_py())
                 own.append(END)
                 numbers = np.fromiter(map(words.__getitem__, own), np.int32, len(own))
-                rows.append((part, doc, held_out, numbers.tobytes(), None, None, None))
+                rows.append((part, doc, held_out, _packed(numbers), None, None))
+                n_tokens += len(own)
                 if not held_out:
-                    of_batch.append(numbers)
-                if len(words) >= PART_WORDS:
-                    trained += [np.concatenate(of_batch)] if of_batch else []
-                    rows.append(vocabulary())
-                    part, words, trained, of_batch = part + 1, _PartWords(), [], []
-            trained += [np.concatenate(of_batch)] if of_batch else []
+                    trained.append(numbers)
+                if len(words) >= PART_WORDS or n_tokens >= PART_TOKENS:
+                    rows.append((part, None, None, None, list(words), counted()))
+                    part, words, counts, n_tokens, trained = part + 1, _Numbers(), np.zeros(0, np.int64), 0, []
+            counts = counted()
             if rows:
                 yield table(rows)
-        yield table([vocabulary()])
+        if words:
+            yield table([(part, None, None, None, list(words), counts)])
 
-    return docs.mapInArrow(encode, "part long, doc long, held_out boolean, numbers binary, words array<binary>, word_numbers array<int>, counts array<long>")
+    return docs.mapInArrow(encode, "part long, doc long, held_out boolean, numbers binary, words array<binary>, counts array<long>")
 
 
 @dataclass(frozen=True)
 class HiddenMarkov:
-    """Start, transition and class probabilities of the latent states."""
+    """Start, transition and word probabilities of the latent states."""
 
     start: np.ndarray
     move: np.ndarray
@@ -108,7 +108,7 @@ class HiddenMarkov:
         return order, lengths, running
 
     def forward(self, texts: list[np.ndarray], keep: bool = False):
-        """Log10 probability of each class sequence by the scaled forward recursion."""
+        """Log10 probability of each sequence of word numbers by the scaled forward recursion."""
         order, lengths, running = self._lanes(texts)
         first = np.cumsum(running) - running  # step t's rows start here; a lane keeps its place
         columns = np.empty(running.sum(), np.int64)
@@ -142,16 +142,50 @@ class HiddenMarkov:
                 weighted = self.emit[columns[here]] * beta[:n] / scales[here, None]
                 moves += alphas[first[t - 1]:first[t - 1] + n].T @ weighted
                 beta[:n] = weighted @ self.move.T
-        emitted = np.stack([np.bincount(columns, posterior[:, k], CLASSES) for k in range(len(self.start))], 1)
+        emitted = np.stack([np.bincount(columns, posterior[:, k], len(self.emit)) for k in range(len(self.start))], 1)
         return posterior[:running[0]].sum(0), moves * self.move, emitted
 
 
-def _groups(batch: pa.RecordBatch, column: int, most: int) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-    """Rows of a batch with their word numbers, in groups of a bounded number of words."""
+@dataclass(frozen=True)
+class Chain:
+    """What a model holds beside the table of words: a fixed number of values for each state."""
+
+    start: np.ndarray
+    move: np.ndarray
+    share: np.ndarray
+    unseen: np.ndarray
+    whole: np.ndarray
+
+    def model(self, counts: np.ndarray, expected: np.ndarray) -> HiddenMarkov:
+        """The model over a part's words, given their training counts and expected counts by state."""
+        shrunk = counts[:, None] * (expected + BORROWED * self.share) / (counts[:, None] + BORROWED)
+        return HiddenMarkov(self.start, self.move, np.where(counts[:, None] > 0, shrunk, self.unseen) / self.whole)
+
+
+def _by_state(value, states: int) -> list[Column]:
+    return [value(k).alias(f"s{k}") for k in range(states)]
+
+
+def _chain(table: DataFrame, start: np.ndarray, move: np.ndarray) -> tuple[Chain, int, int]:
+    """A chain with the states' totals over all words, and how many tokens and words were learnt from."""
+    states = len(start)
+    count, told = F.col("count"), [F.col(f"s{k}") for k in range(states)]
+    row = table.where("count > 0").agg(
+        F.count("*"), F.sum(count), F.sum(count / (count + BORROWED)), *(F.sum(s) for s in told),
+        *(F.sum(count * s / (count + BORROWED)) for s in told), *(F.sum(F.when(count == 1, s)) for s in told)).first()
+    n_words, n_tokens, lent, *rest = (x or 0 for x in row)
+    expected, kept, once = np.array(rest, float).reshape(3, states)
+    share = (expected + 1 / states) / (expected.sum() + 1)
+    unseen = once + 0.5 * share
+    return Chain(start, move, share, unseen, kept + BORROWED * share * lent + unseen), int(n_tokens), n_words
+
+
+def _groups(numbers: pa.ChunkedArray, most: int) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    """Rows with their word numbers, in groups of a bounded number of words."""
     rows, texts, size = [], [], 0
-    for i, numbers in enumerate(batch.column(column)):
+    for i, packed in enumerate(numbers):
         rows.append(i)
-        texts.append(np.frombuffer(numbers.as_py(), np.int32))
+        texts.append(_unpacked(packed.as_py()))
         size += len(texts[-1])
         if size >= most:
             yield rows, texts
@@ -160,38 +194,48 @@ def _groups(batch: pa.RecordBatch, column: int, most: int) -> Iterator[tuple[lis
         yield rows, texts
 
 
-def train(encoded: DataFrame, class_counts: np.ndarray, states: int = STATES, rounds: int = ROUNDS) -> HiddenMarkov:
-    """Baum-Welch over all training texts; each round sums the partitions' expected counts.
+def _own_words(words: pa.Table, states: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A part's words by number, with their corpus-wide counts and expected counts by state."""
+    words = words.sort_by("number")
+    column = lambda name: words[name].to_numpy()
+    return column("word"), column("count"), np.stack([column(f"s{k}") for k in range(states)], 1).astype(float)
+
 
-    Every word of every text is used, but states are not carried from one stretch of a
-    text to the next.
+def train(texts: DataFrame, tell, table: DataFrame, states: int, rounds: int) -> tuple[DataFrame, Chain, int, int]:
+    """Baum-Welch over all training texts; each round sums the parts' expected counts by word.
+
+    `table` has the words' first expected counts, and `tell(table)` sends each part its own
+    words' rows. Every word of every text is used, but states are not carried from one
+    stretch of a text to the next.
     """
-    random = np.random.default_rng(0)
-    share = (class_counts + 0.5) / (class_counts + 0.5).sum()
-    noisy = share[:, None] * random.uniform(0.5, 1.5, (CLASSES, states))
-    stay = np.full((states, states), 0.1 / states) + np.eye(states) * 0.9
-    model = HiddenMarkov(np.full(states, 1 / states), stay, noisy / noisy.sum(0))
-    texts = encoded.where("numbers is not null and not held_out").select("numbers")
-    for _ in range(rounds):
-        def count(batches: Iterable[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:
-            sums = None
-            for batch in batches:
-                for _, texts in _groups(batch, 0, 400_000):
-                    found = model.expected([t[i:i + STRETCH] % CLASSES for t in texts for i in range(0, len(t), STRETCH)])
-                    sums = found if sums is None else [a + b for a, b in zip(sums, found)]
-            if sums is not None:
-                flat = np.concatenate([x.ravel() for x in sums])
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat)], ["cell", "value"])
-
-        # As many rows as the model has cells, whatever the corpus.
-        rows = texts.mapInArrow(count, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).toPandas()
-        if not len(rows):
-            break
-        flat = rows.sort_values("cell")["value"].to_numpy()
-        start, move, emit = np.split(flat, [states, states + states * states])
-        start, move, emit = start + 0.1, move.reshape(states, states) + 0.1, emit.reshape(CLASSES, states) + 10 * share[:, None]
-        model = HiddenMarkov(start / start.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(0))
-    return model
+    chain, n_tokens, n_words = _chain(table, np.full(states, 1 / states), np.full((states, states), 0.1 / states) + np.eye(states) * 0.9)
+    schema = pa.schema([("word", pa.binary()), ("count", pa.int64()), *((f"s{k}", pa.float32()) for k in range(states))])
+    names = [b" start", *(b" from %d" % k for k in range(states))]
+
+    for _ in range(rounds if n_tokens else 0):
+        def count(texts: pa.Table, words: pa.Table) -> pa.Table:
+            if not texts.num_rows:
+                return schema.empty_table()
+            word, counts, expected = _own_words(words, states)
+            model = chain.model(counts, expected)
+            start, move, emit, seen = np.zeros(states), np.zeros((states, states)), np.zeros(expected.shape), np.zeros(len(word), np.int64)
+            for _, own in _groups(texts["numbers"], 400_000):
+                for total, found in zip((start, move, emit), model.expected([t[i:i + STRETCH] for t in own for i in range(0, len(t), STRETCH)])):
+                    total += found
+                seen += np.bincount(np.concatenate(own), minlength=len(word))
+            used = np.flatnonzero(seen)
+            by_state = np.vstack([start, move, emit[used]]).astype(np.float32)
+            return pa.Table.from_arrays([pa.array(names + list(word[used]), pa.binary()), pa.array(np.append(np.zeros(len(names), np.int64), seen[used])),
+                                         *(pa.array(c) for c in by_state.T)], schema=schema)
+
+        counted = (texts.groupBy("part").cogroup(tell(table).groupBy("part"))
+                   .applyInArrow(count, "word binary, count long, " + ", ".join(f"s{k} float" for k in range(states))))
+        table = stored(counted.groupBy("word").agg(F.sum("count").alias("count"), *_by_state(lambda k: F.sum(f"s{k}").cast("float"), states)), "word-states")
+        # One row for the starts and one for each state's moves, whatever the corpus.
+        of_chain = {bytes(r.word): np.array(r[2:], float) + 0.1 for r in table.where(F.col("word").isin(names)).collect()}
+        start, move = of_chain[names[0]], np.stack([of_chain[n] for n in names[1:]])
+        chain, n_tokens, n_words = _chain(table, start / start.sum(), move / move.sum(1, keepdims=True))
+    return table, chain, n_tokens, n_words
 
 
 def score_texts(docs: DataFrame, held_out, states: int = STATES, rounds: int = ROUNDS, id_col: str = "doc_id",
@@ -209,50 +253,33 @@ def score_texts(docs: DataFrame, held_out, states: int = STATES, rounds: int = R
     """
     encoded = stored(_encoded(docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(held_out, F.lit(True)).alias("held_out"),
                                           F.col(text_col).alias("text"))), "encoded-texts")
-    listed = (encoded.where("words is not null").select("part", F.explode(F.arrays_zip("words", "word_numbers", "counts")).alias("w"))
-              .select("part", "w.words", "w.word_numbers", "w.counts"))
-    totals = stored(listed.groupBy("words").agg(F.sum("counts").alias("count")), "word-totals")
-    kind = F.pmod(F.col("word_numbers"), F.lit(CLASSES))
-    # One count for each word that a part has; a common word has one row per part.
-    told = stored(listed.select("part", "words", "word_numbers").join(totals, "words")
-                  .groupBy("part").agg(F.collect_list("word_numbers").alias("word_numbers"), F.collect_list("count").alias("counts")), "word-counts")
-    by_class = listed.groupBy(kind.alias("kind")).agg(F.sum("counts").alias("n")).toPandas()
-    class_counts = np.zeros(CLASSES)
-    class_counts[by_class["kind"]] = by_class["n"]
-    n_train = int(class_counts.sum())
-    seen = totals.where("count > 0")
-    in_class = seen.groupBy(F.when(F.col("words") == F.lit(END), CLASSES - 1).otherwise(
-        F.pmod(F.crc32("words"), F.lit(CLASSES - 1))).cast("int").alias("kind")).agg(
-            F.count("*").alias("n"), F.count_if(F.col("count") == 1).alias("once")).toPandas()
-    distinct = np.zeros(CLASSES)
-    distinct[in_class["kind"]] = in_class["n"]
-    model = train(encoded, class_counts, states, rounds)
-
-    whole = n_train + 0.5 * (distinct.sum() + 1)
-    unseen = (in_class["once"].sum() + 0.5) / (n_train + 1)
-    # Class CLASSES is the unseen word.
-    model = HiddenMarkov(model.start, model.move, np.vstack([model.emit * (1 - unseen), np.full((1, states), unseen)]))
-    log_class = np.log10(np.maximum(np.append(class_counts + 0.5 * distinct, 0), 0.5))
-
+    texts = encoded.where("numbers is not null").select("part", "doc", "held_out", "numbers")
+    listed = (encoded.where("words is not null").select("part", F.posexplode(F.arrays_zip("words", "counts")).alias("number", "w"))
+              .select("part", "number", F.col("w.words").alias("word"), F.col("w.counts").alias("n")))
+
+    def tell(table: DataFrame) -> DataFrame:
+        values = ["count", *(f"s{k}" for k in range(states))]
+        return listed.select("part", "number", "word").join(table, "word", "left").select(F.col("part").alias("part"), "number", "word", *(F.coalesce(v, F.lit(0)).alias(v) for v in values))
+
+    # Each word starts with weights of its own, made from its hash, so that the states can part ways.
+    weight = lambda k: F.pmod(F.xxhash64(F.concat("word", F.lit(bytes([k])))), F.lit(1000)) + 500
+    table = listed.groupBy("word").agg(F.sum("n").alias("count")).where("count > 0")
+    table = stored(table.select("word", "count", *_by_state(
+        lambda k: (F.col("count") * weight(k) / sum(weight(i) for i in range(states))).cast("float"), states)), "word-states")
+    table, chain, n_train, distinct = train(texts.where("not held_out").select("part", "numbers"), tell, table, states, rounds)
+
+    whole = n_train + 0.5 * (distinct + 1)
     schema = pa.schema([("doc", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
-    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        numbers, found = (np.array(counts[c][0].as_py(), np.int64) for c in ("word_numbers", "counts"))
-        known = np.zeros(numbers.max() + 1, np.int64)
-        known[numbers] = found
-        log_word = np.log10((known + 0.5) / whole)
+    def score(texts: pa.Table, words: pa.Table) -> pa.Table:
+        _, counts, expected = _own_words(words, states)
+        model, log_word = chain.model(counts, expected), np.log10((counts + 0.5) / whole)
         out = []
-        for batch in texts.to_batches():
-            for rows, own in _groups(batch, 2, 3_000_000):
-                classes = [np.where(known[t] > 0, t % CLASSES, CLASSES) for t in own]
-                for i, t, of_classes in zip(rows, own, model.forward(classes)):
-                    seen = t[known[t] > 0]
-                    of_words = np.log10(known[seen] + 0.5).sum() - log_class[seen % CLASSES].sum()
-                    out.append((batch.column(0)[i].as_py(), batch.column(1)[i].as_py(), len(t), len(seen), log_word[t].sum(), of_classes + of_words))
-        return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema) if out else schema.empty_table()
-
-    scored = (encoded.where("numbers is not null").select("part", "doc", "held_out", "numbers").groupBy("part")
-              .cogroup(told.groupBy("part"))
-              .applyInArrow(lambda a, b: score(a.select(["doc", "held_out", "numbers"]), b) if a.num_rows else schema.empty_table(),
-                            "doc long, held_out boolean, n_tokens long, n_known long, base_score double, score double"))
+        for rows, own in _groups(texts["numbers"], 3_000_000):
+            for i, t, of_text in zip(rows, own, model.forward(own)):
+                out.append((texts["doc"][i].as_py(), texts["held_out"][i].as_py(), len(t), np.count_nonzero(counts[t]), log_word[t].sum(), of_text))
+        return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
+
+    scored = texts.groupBy("part").cogroup(tell(table).groupBy("part")).applyInArrow(
+        score, "doc long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.col("doc").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"), "base_score", "score")

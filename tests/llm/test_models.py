@@ -7,10 +7,11 @@ import math
 import random
 
 import numpy as np
+import xxhash
 from pyspark.sql import functions as F
 
 from strongroom.llm.language_id import predict_language, train_language_model
-from strongroom.llm.lm_scoring import CLASSES, HiddenMarkov, score_texts
+from strongroom.llm.lm_scoring import BORROWED, HiddenMarkov, score_texts
 
 WORDS = {"en": "the of and to in that with from which there would house river light", "de": "der die und nicht über schön straße wasser zwischen haus fluß",
          "fr": "le les des où être déjà maison rivière lumière près avec pour"}
@@ -60,8 +61,8 @@ def test_forward_recursion_is_exact():
 def test_expected_counts_add_up():
     pick = np.random.default_rng(4)
     normal = lambda x: x / x.sum(-1, keepdims=True)
-    model = HiddenMarkov(normal(pick.random(3)), normal(pick.random((3, 3))), normal(pick.random((3, CLASSES))).T)
-    texts = [pick.integers(0, CLASSES, n) for n in (5, 1, 9)]
+    model = HiddenMarkov(normal(pick.random(3)), normal(pick.random((3, 3))), normal(pick.random((3, 50))).T)
+    texts = [pick.integers(0, 50, n) for n in (5, 1, 9)]
     start, move, emit = model.expected(texts)
     assert math.isclose(start.sum(), 3) and math.isclose(move.sum(), 12) and math.isclose(emit.sum(), 15)
 
@@ -80,3 +81,53 @@ def test_scores(spark, odd_docs, odd_rows, no_docs):
         assert (got[doc].n_tokens, got[doc].n_known, got[doc].train_tokens) == (len(own), sum(counts[t] > 0 for t in own), len(train))
         assert math.isfinite(got[doc].score) and got[doc].score < 0
     assert score_texts(no_docs, held_out, rounds=1).count() == 0
+
+
+def paths(model, words):
+    """Every path of latent states through a text, with its probability."""
+    start, move, emit = model
+    for path in itertools.product(range(len(start)), repeat=len(words)):
+        yield path, start[path[0]] * math.prod(emit(w)[s] for w, s in zip(words, path)) * math.prod(move[a][b] for a, b in zip(path, path[1:]))
+
+
+def learnt(counts, expected, start, move):
+    """A model from expected counts; a word's states lean on the shares of all words' states."""
+    share = (sum(expected.values()) + 0.5) / (sum(counts.values()) + 1)
+    shrunk = {w: n * (expected[w] + BORROWED * share) / (n + BORROWED) for w, n in counts.items()}
+    unseen = sum((expected[w] for w, n in counts.items() if n == 1), np.zeros(2)) + 0.5 * share
+    whole = sum(shrunk.values()) + unseen
+    return start, move, lambda w: shrunk.get(w, unseen) / whole
+
+
+def test_scores_match_enumerated_paths(spark):
+    texts = ["red fox red", "blue fox", "red sky blue", "blue blue sky", "new fox red", "sky"]
+    tokens = [t.encode().split() + [b" "] for t in texts]
+    train = tokens[:4]
+    counts = {w: sum(t.count(w) for t in train) for w in set(itertools.chain(*train))}
+    weigh = lambda w: np.array([(xxhash.xxh64_intdigest(w + bytes([k]), 42) + 2 ** 63) % 2 ** 64 - 2 ** 63 for k in range(2)]) % 1000 + 500
+    first = {w: n * weigh(w) / weigh(w).sum() for w, n in counts.items()}
+    model = learnt(counts, first, np.full(2, 0.5), np.array([[0.95, 0.05], [0.05, 0.95]]))
+    for _ in range(3):
+        start, move, expected = np.full(2, 0.1), np.full((2, 2), 0.1), {w: np.zeros(2) for w in counts}
+        for words in train:
+            whole = sum(p for _, p in paths(model, words))
+            for path, p in paths(model, words):
+                start[path[0]] += p / whole
+                for a, b in zip(path, path[1:]):
+                    move[a, b] += p / whole
+                for w, s in zip(words, path):
+                    expected[w][s] += p / whole
+        model = learnt(counts, expected, start / start.sum(), move / move.sum(1, keepdims=True))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(3)
+    got = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") >= 4, states=2, rounds=3).collect()}
+    for i, words in enumerate(tokens):
+        assert math.isclose(got[i], math.log10(sum(p for _, p in paths(model, words))), rel_tol=1e-5)
+
+
+def test_parts_do_not_change_scores(spark, odd_docs, monkeypatch):
+    held_out = F.col("doc_id") % 3 == 1
+    one = {r.doc_id: r for r in score_texts(odd_docs.coalesce(1), held_out, rounds=2).collect()}
+    monkeypatch.setattr("strongroom.llm.lm_scoring.PART_WORDS", 50)
+    many = {r.doc_id: r for r in score_texts(odd_docs, held_out, rounds=2).collect()}
+    for doc, r in one.items():
+        assert math.isclose(r.score, many[doc].score, rel_tol=1e-4) and r[2:6] == many[doc][2:6]
