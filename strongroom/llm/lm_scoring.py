@@ -1,12 +1,13 @@
 """Scores texts with a hidden Markov model over words, which grows with the corpus.
 
-Baum-Welch learns, for every word of the corpus, how often each latent state writes it. These
-expected counts are a Spark table with a row per word, so the model's size follows the
-vocabulary. No task holds it whole: texts are cut into parts, and each part gets the rows of
-its own words. A scaled forward recursion then gives the exact probability of a whole text.
-
-Words unseen in training are one event. Each state writes it as often as it writes words
-that training saw once (the Good-Turing estimate).
+Baum-Welch first trains the chain of latent states on the frequent words, of which there is a
+bounded number, with all other words as one. A last pass over all training texts then counts,
+for every word of the corpus, how often each state writes it. A scaled forward recursion over
+these gives the exact probability of a whole text.
+
+No task holds the whole vocabulary: texts are cut into parts, and each part gets the counts of
+its own words. Words unseen in training are one event. Each state writes it as often as it
+writes words that training saw once (the Good-Turing estimate).
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.llm.words import lower_words
@@ -27,13 +28,17 @@ STATES = 6
 ROUNDS = 4
 #: Training reads texts in stretches of this many words, which run side by side.
 STRETCH = 256
+#: A word is frequent from this share of all tokens, so there are at most 100,000 frequent words.
+FREQUENT = 1e-5
 #: A word's states lean on the corpus-wide shares of the states as if it had been seen this often more.
 BORROWED = 2.0
-#: The end token. No word contains a space, nor do the names of the chain's own counts.
+#: Expected counts travel as whole numbers of this fraction of an occurrence.
+FRACTION = 64
+#: The end token. No word contains a space.
 END = b" "
 #: A part ends when it has this many distinct words or this many tokens.
 PART_WORDS = 400_000
-PART_TOKENS = 16_000_000
+PART_TOKENS = 4_000_000
 
 
 class _Numbers(dict):
@@ -44,52 +49,53 @@ class _Numbers(dict):
         return number
 
 
-def _packed(numbers: np.ndarray) -> bytes:
-    """Numbers with their lowest bytes first, then the next ones: the high bytes, mostly zero, compress away."""
-    return numbers.view(np.uint8).reshape(-1, 4).T.tobytes()
-
-
-def _unpacked(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
-
-
 def _encoded(docs: DataFrame) -> DataFrame:
-    """Texts as word numbers, and each part's words, in the order of their numbers, with their training counts.
-
-    Rows of texts have `numbers`; rows of word lists have `words` and `counts`.
-    """
-    kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int64())]
-    names = ["part", "doc", "held_out", "numbers", "words", "counts"]
+    """Parts of the corpus, one per row: texts as word numbers, and the words in the order of their numbers with their training counts."""
+    schema = pa.schema([("part", pa.int64()), ("docs", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("lengths", pa.list_(pa.int32())),
+                        ("numbers", pa.binary()), ("words", pa.list_(pa.binary())), ("counts", pa.list_(pa.int64())), ("n_trained", pa.int64())])
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
-        part, words, counts, n_tokens = TaskContext.get().partitionId() << 32, _Numbers(), np.zeros(0, np.int64), 0
-        for batch in batches:
-            rows, trained = [], []
+        part, words, texts, n_tokens = TaskContext.get().partitionId() << 32, _Numbers(), [], 0
 
-            def counted():
-                own = np.bincount(np.concatenate(trained), minlength=len(words)) if trained else np.zeros(len(words), np.int64)
-                own[:len(counts)] += counts
-                return own
+        def row():
+            ids, held_out, numbers = zip(*texts)
+            # Lowest bytes first, then the next ones: the high bytes, mostly zero, compress away.
+            packed = np.concatenate(numbers).view(np.uint8).reshape(-1, 4).T.tobytes()
+            trained = [n for n, out in zip(numbers, held_out) if not out]
+            counts = np.bincount(np.concatenate(trained) if trained else np.zeros(0, np.int32), minlength=len(words))
+            return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(
+                (part, ids, held_out, [len(n) for n in numbers], packed, list(words), counts, counts.sum()), schema)], schema=schema)
 
+        for batch in batches:
             for doc, held_out, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 own = lower_words(text.as_py())
                 own.append(END)
-                numbers = np.fromiter(map(words.__getitem__, own), np.int32, len(own))
-                rows.append((part, doc, held_out, _packed(numbers), None, None))
+                texts.append((doc, held_out, np.fromiter(map(words.__getitem__, own), np.int32, len(own))))
                 n_tokens += len(own)
-                if not held_out:
-                    trained.append(numbers)
                 if len(words) >= PART_WORDS or n_tokens >= PART_TOKENS:
-                    rows.append((part, None, None, None, list(words), counted()))
-                    part, words, counts, n_tokens, trained = part + 1, _Numbers(), np.zeros(0, np.int64), 0, []
-            counts = counted()
-            if rows:
-                yield table(rows)
-        if words:
-            yield table([(part, None, None, None, list(words), counts)])
+                    yield row()
+                    part, words, texts, n_tokens = part + 1, _Numbers(), [], 0
+        if texts:
+            yield row()
+
+    return docs.mapInArrow(encode, "part long, docs array<long>, held_out array<boolean>, lengths array<int>, numbers binary, words array<binary>, counts array<long>, n_trained long")
+
+
+def _texts(part: dict) -> list[np.ndarray]:
+    """The word numbers of a part's texts."""
+    numbers = np.ascontiguousarray(np.frombuffer(part["numbers"], np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+    return np.split(numbers, np.cumsum(part["lengths"])[:-1])
+
+
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Parts one at a time, however many a batch has."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            yield batch.slice(row, 1).to_pylist()[0]
+
 
-    return docs.mapInArrow(encode, "part long, doc long, held_out boolean, numbers binary, words array<binary>, counts array<long>")
+def _trained(part: dict) -> list[np.ndarray]:
+    return [t for t, held_out in zip(_texts(part), part["held_out"]) if not held_out]
 
 
 @dataclass(frozen=True)
@@ -146,96 +152,110 @@ class HiddenMarkov:
         return posterior[:running[0]].sum(0), moves * self.move, emitted
 
 
-@dataclass(frozen=True)
-class Chain:
-    """What a model holds beside the table of words: a fixed number of values for each state."""
+def _shrunk(counts: np.ndarray, expected: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Expected counts by state, leaning on the states' shares where a word was seldom seen."""
+    return counts[:, None] * (expected + BORROWED * share) / (counts[:, None] + BORROWED)
 
-    start: np.ndarray
-    move: np.ndarray
-    share: np.ndarray
-    unseen: np.ndarray
-    whole: np.ndarray
-
-    def model(self, counts: np.ndarray, expected: np.ndarray) -> HiddenMarkov:
-        """The model over a part's words, given their training counts and expected counts by state."""
-        shrunk = counts[:, None] * (expected + BORROWED * self.share) / (counts[:, None] + BORROWED)
-        return HiddenMarkov(self.start, self.move, np.where(counts[:, None] > 0, shrunk, self.unseen) / self.whole)
-
-
-def _by_state(value, states: int) -> list[Column]:
-    return [value(k).alias(f"s{k}") for k in range(states)]
-
-
-def _chain(table: DataFrame, start: np.ndarray, move: np.ndarray) -> tuple[Chain, int, int]:
-    """A chain with the states' totals over all words, and how many tokens and words were learnt from."""
-    states = len(start)
-    count, told = F.col("count"), [F.col(f"s{k}") for k in range(states)]
-    row = table.where("count > 0").agg(
-        F.count("*"), F.sum(count), F.sum(count / (count + BORROWED)), *(F.sum(s) for s in told),
-        *(F.sum(count * s / (count + BORROWED)) for s in told), *(F.sum(F.when(count == 1, s)) for s in told)).first()
-    n_words, n_tokens, lent, *rest = (x or 0 for x in row)
-    expected, kept, once = np.array(rest, float).reshape(3, states)
-    share = (expected + 1 / states) / (expected.sum() + 1)
-    unseen = once + 0.5 * share
-    return Chain(start, move, share, unseen, kept + BORROWED * share * lent + unseen), int(n_tokens), n_words
 
+def _share(expected: np.ndarray) -> np.ndarray:
+    """The states' shares of all tokens."""
+    return (expected + 1 / len(expected)) / (expected.sum() + 1)
 
-def _groups(numbers: pa.ChunkedArray, most: int) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-    """Rows with their word numbers, in groups of a bounded number of words."""
-    rows, texts, size = [], [], 0
-    for i, packed in enumerate(numbers):
-        rows.append(i)
-        texts.append(_unpacked(packed.as_py()))
-        size += len(texts[-1])
+
+def _groups(texts: list[np.ndarray], most: int) -> Iterator[list[np.ndarray]]:
+    """Texts in groups of a bounded number of words, unless one text has more."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
         if size >= most:
-            yield rows, texts
-            rows, texts, size = [], [], 0
-    if rows:
-        yield rows, texts
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
+@dataclass(frozen=True)
+class Frequent:
+    """A model over the frequent words; the last row of its emissions is for all others."""
 
+    numbers: dict[bytes, int]
+    model: HiddenMarkov
 
-def _own_words(words: pa.Table, states: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A part's words by number, with their corpus-wide counts and expected counts by state."""
-    words = words.sort_by("number")
-    column = lambda name: words[name].to_numpy()
-    return column("word"), column("count"), np.stack([column(f"s{k}") for k in range(states)], 1).astype(float)
+    def expected(self, part: dict, by_word: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected starts, moves and emissions of a part's training texts.
 
+        Emissions have a row for each of the part's own words if `by_word`, else for each of the model's.
+        """
+        known = np.fromiter((self.numbers.get(w, len(self.numbers)) for w in part["words"]), np.int64, len(part["words"]))
+        model = HiddenMarkov(self.model.start, self.model.move, self.model.emit[known]) if by_word else self.model
+        sums = [np.zeros(x.shape) for x in (model.start, model.move, model.emit)]
+        for texts in _groups(_trained(part), 400_000):
+            cut = [t[i:i + STRETCH] for t in texts for i in range(0, len(t), STRETCH)]
+            for total, found in zip(sums, model.expected(cut if by_word else [known[t] for t in cut])):
+                total += found
+        return tuple(sums)
 
-def train(texts: DataFrame, tell, table: DataFrame, states: int, rounds: int) -> tuple[DataFrame, Chain, int, int]:
-    """Baum-Welch over all training texts; each round sums the parts' expected counts by word.
 
-    `table` has the words' first expected counts, and `tell(table)` sends each part its own
-    words' rows. Every word of every text is used, but states are not carried from one
-    stretch of a text to the next.
+def train(encoded: DataFrame, counts: dict[bytes, int], n_tokens: int, states: int = STATES, rounds: int = ROUNDS) -> Frequent:
+    """Baum-Welch over all training texts; each round sums the parts' expected counts.
+
+    `counts` has the frequent words with their counts, which only set where training starts.
+    Every word of every text is used, but states are not carried from one stretch of a text to
+    the next. The last of the `rounds` is left to the pass that counts every word's states.
+    """
+    words = sorted(counts)
+    seen = np.array([*(counts[w] for w in words), n_tokens - sum(counts.values())], float)
+    # Words start with weights of their own, so that the states can part ways.
+    weights = np.random.default_rng(0).uniform(0.5, 1.5, (len(seen), states))
+    start, move = np.full(states, 1 / states), np.full((states, states), 0.1 / states) + np.eye(states) * 0.9
+    expected = seen[:, None] * weights / weights.sum(1, keepdims=True)
+
+    def frequent() -> Frequent:
+        emit = _shrunk(seen, expected, _share(expected.sum(0))) + 1e-9
+        return Frequent({w: i for i, w in enumerate(words)}, HiddenMarkov(start / start.sum(), move / move.sum(1, keepdims=True), emit / emit.sum(0)))
+
+    columns = [f"s{k}" for k in range(states)]
+    for _ in range(rounds - 1 if n_tokens else 0):
+        model = frequent()
+
+        def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = None
+            for part in _parts(batches):
+                found = model.expected(part, by_word=False)
+                sums = found if sums is None else [a + b for a, b in zip(sums, found)]
+            if sums is not None:
+                cells = np.vstack(sums)
+                used = np.flatnonzero(cells.any(1))
+                yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(c) for c in cells[used].T)], ["row", *columns])
+
+        # One row for each frequent word and state, so their number is bounded.
+        rows = (encoded.mapInArrow(count, "row long, " + ", ".join(f"{c} double" for c in columns))
+                .groupBy("row").agg(*(F.sum(c).alias(c) for c in columns)).toPandas())
+        cells = np.zeros((1 + states + len(seen), states))
+        cells[rows["row"]] = rows[columns]
+        start, move, expected = cells[0] + 0.1, cells[1:1 + states] + 0.1, cells[1 + states:]
+        seen = expected.sum(1)
+    return frequent()
+
+
+def _word_states(encoded: DataFrame, frequent: Frequent, states: int) -> DataFrame:
+    """For each part, its words' numbers with their corpus-wide counts and expected counts by state.
+
+    `first` marks one row of each word. A word has at most one row per part.
     """
-    chain, n_tokens, n_words = _chain(table, np.full(states, 1 / states), np.full((states, states), 0.1 / states) + np.eye(states) * 0.9)
-    schema = pa.schema([("word", pa.binary()), ("count", pa.int64()), *((f"s{k}", pa.float32()) for k in range(states))])
-    names = [b" start", *(b" from %d" % k for k in range(states))]
-
-    for _ in range(rounds if n_tokens else 0):
-        def count(texts: pa.Table, words: pa.Table) -> pa.Table:
-            if not texts.num_rows:
-                return schema.empty_table()
-            word, counts, expected = _own_words(words, states)
-            model = chain.model(counts, expected)
-            start, move, emit, seen = np.zeros(states), np.zeros((states, states)), np.zeros(expected.shape), np.zeros(len(word), np.int64)
-            for _, own in _groups(texts["numbers"], 400_000):
-                for total, found in zip((start, move, emit), model.expected([t[i:i + STRETCH] for t in own for i in range(0, len(t), STRETCH)])):
-                    total += found
-                seen += np.bincount(np.concatenate(own), minlength=len(word))
-            used = np.flatnonzero(seen)
-            by_state = np.vstack([start, move, emit[used]]).astype(np.float32)
-            return pa.Table.from_arrays([pa.array(names + list(word[used]), pa.binary()), pa.array(np.append(np.zeros(len(names), np.int64), seen[used])),
-                                         *(pa.array(c) for c in by_state.T)], schema=schema)
-
-        counted = (texts.groupBy("part").cogroup(tell(table).groupBy("part"))
-                   .applyInArrow(count, "word binary, count long, " + ", ".join(f"s{k} float" for k in range(states))))
-        table = stored(counted.groupBy("word").agg(F.sum("count").alias("count"), *_by_state(lambda k: F.sum(f"s{k}").cast("float"), states)), "word-states")
-        # One row for the starts and one for each state's moves, whatever the corpus.
-        of_chain = {bytes(r.word): np.array(r[2:], float) + 0.1 for r in table.where(F.col("word").isin(names)).collect()}
-        start, move = of_chain[names[0]], np.stack([of_chain[n] for n in names[1:]])
-        chain, n_tokens, n_words = _chain(table, start / start.sum(), move / move.sum(1, keepdims=True))
-    return table, chain, n_tokens, n_words
+    columns = ["n", *(f"s{k}" for k in range(states))]
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            size = len(part["words"])
+            by_state = np.rint(frequent.expected(part, by_word=True)[2] * FRACTION).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(size, part["part"])), pa.array(np.arange(size)), pa.array(part["words"], pa.binary()),
+                                              pa.array(part["counts"], pa.int64()), *(pa.array(c) for c in by_state.T)], ["part", "number", "word", *columns])
+
+    word = Window.partitionBy("word")
+    return encoded.mapInArrow(count, "part long, number long, word binary, " + ", ".join(f"{c} long" for c in columns)).select(
+        "part", "number", (F.min("part").over(word) == F.col("part")).alias("first"), *(F.sum(c).over(word).alias(c) for c in columns))
 
 
 def score_texts(docs: DataFrame, held_out, states: int = STATES, rounds: int = ROUNDS, id_col: str = "doc_id",
@@ -253,33 +273,41 @@ def score_texts(docs: DataFrame, held_out, states: int = STATES, rounds: int = R
     """
     encoded = stored(_encoded(docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(held_out, F.lit(True)).alias("held_out"),
                                           F.col(text_col).alias("text"))), "encoded-texts")
-    texts = encoded.where("numbers is not null").select("part", "doc", "held_out", "numbers")
-    listed = (encoded.where("words is not null").select("part", F.posexplode(F.arrays_zip("words", "counts")).alias("number", "w"))
-              .select("part", "number", F.col("w.words").alias("word"), F.col("w.counts").alias("n")))
 
-    def tell(table: DataFrame) -> DataFrame:
-        values = ["count", *(f"s{k}" for k in range(states))]
-        return listed.select("part", "number", "word").join(table, "word", "left").select(F.col("part").alias("part"), "number", "word", *(F.coalesce(v, F.lit(0)).alias(v) for v in values))
-
-    # Each word starts with weights of its own, made from its hash, so that the states can part ways.
-    weight = lambda k: F.pmod(F.xxhash64(F.concat("word", F.lit(bytes([k])))), F.lit(1000)) + 500
-    table = listed.groupBy("word").agg(F.sum("n").alias("count")).where("count > 0")
-    table = stored(table.select("word", "count", *_by_state(
-        lambda k: (F.col("count") * weight(k) / sum(weight(i) for i in range(states))).cast("float"), states)), "word-states")
-    table, chain, n_train, distinct = train(texts.where("not held_out").select("part", "numbers"), tell, table, states, rounds)
+    n_train = encoded.agg(F.sum("n_trained")).first()[0] or 0
+    # A word with this share of the corpus has it in some part, too.
+    often = (encoded.select("n_trained", F.explode(F.arrays_zip("words", "counts")).alias("w")).where("w.counts > 0")
+             .where(F.col("w.counts") >= FREQUENT * F.col("n_trained")).groupBy("w.words").agg(F.sum("w.counts").alias("n"))
+             .where(F.col("n") >= FREQUENT * n_train))
+    frequent = train(encoded, {bytes(r.words): r.n for r in often.collect()}, n_train, states, rounds)
+    told = stored(_word_states(encoded, frequent, states), "word-states")
+
+    by_state = [F.col(f"s{k}") / FRACTION for k in range(states)]
+    n = F.col("n")
+    distinct, lent, *sums = (x or 0 for x in told.where("first and n > 0").agg(
+        F.count("*"), F.sum(n / (n + BORROWED)), *(F.sum(s) for s in by_state), *(F.sum(n * s / (n + BORROWED)) for s in by_state),
+        *(F.sum(F.when(n == 1, s)) for s in by_state)).first())
+    expected, kept, once = np.array(sums, float).reshape(3, states)
+    share = _share(expected)
+    unseen = once + 0.5 * share
+    of_state = kept + BORROWED * share * lent + unseen
+    start, move = frequent.model.start, frequent.model.move
 
     whole = n_train + 0.5 * (distinct + 1)
     schema = pa.schema([("doc", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
-    def score(texts: pa.Table, words: pa.Table) -> pa.Table:
-        _, counts, expected = _own_words(words, states)
-        model, log_word = chain.model(counts, expected), np.log10((counts + 0.5) / whole)
-        out = []
-        for rows, own in _groups(texts["numbers"], 3_000_000):
-            for i, t, of_text in zip(rows, own, model.forward(own)):
-                out.append((texts["doc"][i].as_py(), texts["held_out"][i].as_py(), len(t), np.count_nonzero(counts[t]), log_word[t].sum(), of_text))
-        return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
-
-    scored = texts.groupBy("part").cogroup(tell(table).groupBy("part")).applyInArrow(
+    def score(parts: pa.Table, words: pa.Table) -> pa.Table:
+        words = words.sort_by("number")
+        counts, by_state = words["n"].to_numpy(), np.stack([words[f"s{k}"].to_numpy() for k in range(states)], 1) / FRACTION
+        emit = np.where(counts[:, None] > 0, _shrunk(counts, by_state, share), unseen) / of_state
+        model, log_word = HiddenMarkov(start, move, emit), np.log10((counts + 0.5) / whole)
+        part = parts.to_pylist()[0]
+        texts = _texts(part)
+        scores = np.concatenate([model.forward(group) for group in _groups(texts, 3_000_000)])
+        columns = (part["docs"], part["held_out"], [len(t) for t in texts], [np.count_nonzero(counts[t]) for t in texts], [log_word[t].sum() for t in texts], scores)
+        return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+    texts = encoded.select("part", "docs", "held_out", "lengths", "numbers")
+    scored = texts.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(
         score, "doc long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.col("doc").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"), "base_score", "score")

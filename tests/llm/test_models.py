@@ -7,7 +7,6 @@ import math
 import random
 
 import numpy as np
-import xxhash
 from pyspark.sql import functions as F
 
 from strongroom.llm.language_id import predict_language, train_language_model
@@ -90,42 +89,47 @@ def paths(model, words):
         yield path, start[path[0]] * math.prod(emit(w)[s] for w, s in zip(words, path)) * math.prod(move[a][b] for a, b in zip(path, path[1:]))
 
 
-def learnt(counts, expected, start, move):
+def learnt(expected, start, move, with_unseen):
     """A model from expected counts; a word's states lean on the shares of all words' states."""
+    counts = {w: round(e.sum()) for w, e in expected.items()}
     share = (sum(expected.values()) + 0.5) / (sum(counts.values()) + 1)
     shrunk = {w: n * (expected[w] + BORROWED * share) / (n + BORROWED) for w, n in counts.items()}
-    unseen = sum((expected[w] for w, n in counts.items() if n == 1), np.zeros(2)) + 0.5 * share
+    unseen = with_unseen * (sum((expected[w] for w, n in counts.items() if n == 1), np.zeros(2)) + 0.5 * share)
     whole = sum(shrunk.values()) + unseen
-    return start, move, lambda w: shrunk.get(w, unseen) / whole
+    return start / start.sum(), move / move.sum(1, keepdims=True), lambda w: shrunk.get(w, unseen) / whole
 
 
-def test_scores_match_enumerated_paths(spark):
+def test_scores_match_enumerated_paths(spark, monkeypatch):
+    monkeypatch.setattr("strongroom.llm.lm_scoring.FRACTION", 2 ** 30)
     texts = ["red fox red", "blue fox", "red sky blue", "blue blue sky", "new fox red", "sky"]
     tokens = [t.encode().split() + [b" "] for t in texts]
     train = tokens[:4]
-    counts = {w: sum(t.count(w) for t in train) for w in set(itertools.chain(*train))}
-    weigh = lambda w: np.array([(xxhash.xxh64_intdigest(w + bytes([k]), 42) + 2 ** 63) % 2 ** 64 - 2 ** 63 for k in range(2)]) % 1000 + 500
-    first = {w: n * weigh(w) / weigh(w).sum() for w, n in counts.items()}
-    model = learnt(counts, first, np.full(2, 0.5), np.array([[0.95, 0.05], [0.05, 0.95]]))
+    words = sorted(set(itertools.chain(*train)))
+    weights = np.random.default_rng(0).uniform(0.5, 1.5, (len(words) + 1, 2))
+    expected = {w: sum(t.count(w) for t in train) * x / x.sum() for w, x in zip(words, weights)}
+    start, move = np.ones(2), np.array([[0.95, 0.05], [0.05, 0.95]])
     for _ in range(3):
-        start, move, expected = np.full(2, 0.1), np.full((2, 2), 0.1), {w: np.zeros(2) for w in counts}
-        for words in train:
-            whole = sum(p for _, p in paths(model, words))
-            for path, p in paths(model, words):
+        model = learnt(expected, start, move, with_unseen=False)
+        last = start, move
+        start, move, expected = np.full(2, 0.1), np.full((2, 2), 0.1), {w: np.zeros(2) for w in words}
+        for own in train:
+            whole = sum(p for _, p in paths(model, own))
+            for path, p in paths(model, own):
                 start[path[0]] += p / whole
                 for a, b in zip(path, path[1:]):
                     move[a, b] += p / whole
-                for w, s in zip(words, path):
+                for w, s in zip(own, path):
                     expected[w][s] += p / whole
-        model = learnt(counts, expected, start / start.sum(), move / move.sum(1, keepdims=True))
+    model = learnt(expected, *last, with_unseen=True)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(3)
     got = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") >= 4, states=2, rounds=3).collect()}
-    for i, words in enumerate(tokens):
-        assert math.isclose(got[i], math.log10(sum(p for _, p in paths(model, words))), rel_tol=1e-5)
+    for i, own in enumerate(tokens):
+        assert math.isclose(got[i], math.log10(sum(p for _, p in paths(model, own))), rel_tol=1e-5)
 
 
 def test_parts_do_not_change_scores(spark, odd_docs, monkeypatch):
     held_out = F.col("doc_id") % 3 == 1
+    monkeypatch.setattr("strongroom.llm.lm_scoring.FRACTION", 2 ** 30)
     one = {r.doc_id: r for r in score_texts(odd_docs.coalesce(1), held_out, rounds=2).collect()}
     monkeypatch.setattr("strongroom.llm.lm_scoring.PART_WORDS", 50)
     many = {r.doc_id: r for r in score_texts(odd_docs, held_out, rounds=2).collect()}
