@@ -134,6 +134,21 @@ class TableStore:
         log = self.spark.read.schema(_LOG_SCHEMA).json(self._log(name))
         return sorted(log.collect() + held, key=lambda r: r.seq)
 
+    def _commit_files(self, name: str) -> list[str]:
+        """Paths of the table's commit records, oldest first (one listing, no record is read)."""
+        if not self.path_exists(self._log(name)):
+            return []
+        log, fs = self._hadoop_path(self._log(name))
+        return sorted(f.getPath().toString() for f in fs.listStatus(log) if not f.getPath().getName().startswith("."))
+
+    def _read_file(self, path: str) -> str:
+        hpath, fs = self._hadoop_path(path)
+        stream = fs.open(hpath)
+        try:
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
     # -- writes ----------------------------------------------------------
     def replace(self, df: DataFrame, name: str, partition_by: str | None = None) -> str:
         """Make ``df`` the whole table; the old version stays readable until commit."""
@@ -191,6 +206,18 @@ class TableStore:
         """
         self._commit(name, "replace", path, schema)
 
+    def attach_folder(self, name: str, path: str, schema: T.StructType) -> None:
+        """Make a folder that a file stream keeps filling part of table ``name``.
+
+        Attaching it again changes nothing. If the table has been replaced since, the
+        stream's new rows would never be read, so that raises an error.
+        """
+        commits = self._commits(name)
+        if all(c.path != path for c in commits):
+            self._commit(name, "append", path, schema)
+        elif all(s.path != path for s in self._sources(commits)):
+            raise ValueError(f"{name} was replaced while a stream fills {path}; give the stream a new folder")
+
     def path_exists(self, path: str) -> bool:
         """Whether ``path`` exists on its file system (a metadata call, no data read)."""
         hpath, fs = self._hadoop_path(path)
@@ -230,11 +257,11 @@ class TableStore:
 
     # -- reads -----------------------------------------------------------
     def exists(self, name: str) -> bool:
-        return bool(self._commits(name))
+        return bool(self.commit_count(name))
 
     def commit_count(self, name: str) -> int:
         """Commits made to ``name`` so far (a sequence number for the next one)."""
-        return len(self._commits(name))
+        return len(self._commit_files(name)) + len(self._held_commits.get(name, []))
 
     def source_count(self, name: str) -> int:
         """Folders the current version of ``name`` is read from."""
@@ -242,8 +269,14 @@ class TableStore:
 
     def last_mark(self, name: str) -> str | None:
         """Progress mark of the latest commit that carried one, or None."""
-        marks = [c.mark for c in self._commits(name) if c.mark is not None]
-        return marks[-1] if marks else None
+        for commit in reversed(self._held_commits.get(name, [])):
+            if commit.mark is not None:
+                return commit.mark
+        for path in reversed(self._commit_files(name)):  # nearly always the newest record has it
+            mark = json.loads(self._read_file(path))["mark"]
+            if mark is not None:
+                return mark
+        return None
 
     def _sources(self, commits: list) -> list[_Source]:
         sources: list[_Source] = []

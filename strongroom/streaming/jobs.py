@@ -8,6 +8,8 @@ keep it running.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,26 +35,45 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict | None, name: str,
     return w.format("parquet").outputMode("append").start(path)
 
 
-def land_transactions_stream(spark: SparkSession, landing_dir: str, bronze_path: str,
+def _append_stream(df: DataFrame, store: TableStore, table: str, checkpoint: str, trigger: dict | None,
+                   name: str) -> StreamingQuery:
+    """Append a stream's rows to ``table`` through Spark's file sink.
+
+    The sink fills one folder of the table and keeps its own log of finished files, so
+    rows arrive exactly once and a micro-batch costs the same however many came before.
+    Each checkpoint has a folder of its own.
+    """
+    folder = f"{store.location(table)}/s-{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}"
+    query = _start(df, checkpoint, trigger, name, path=folder)
+    try:
+        store.attach_folder(table, folder, df.schema)
+    except Exception:
+        query.stop()
+        raise
+    return query
+
+
+def land_transactions_stream(spark: SparkSession, landing_dir: str, store: TableStore,
                              checkpoint: str, trigger: dict | None = None,
-                             max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append every arriving feed row, unchanged, to a bronze folder (file sink)."""
+                             max_files_per_trigger: int | None = None,
+                             table: str = "bronze.transactions_raw") -> StreamingQuery:
+    """Append every arriving feed row, unchanged, to the bronze table."""
     rows = read_arrivals(spark, landing_dir, "transactions_raw", max_files_per_trigger)
-    return _start(rows, checkpoint, trigger, "land_transactions", path=bronze_path)
+    return _append_stream(rows, store, table, checkpoint, trigger, "land_transactions")
 
 
-def conform_transactions_stream(spark: SparkSession, landing_dir: str, silver_path: str,
+def conform_transactions_stream(spark: SparkSession, landing_dir: str, store: TableStore,
                                 checkpoint: str, as_of: str = AS_OF_DEFAULT,
                                 trigger: dict | None = None,
-                                max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Conform and flag arriving rows and append them to a silver folder (file sink).
+                                max_files_per_trigger: int | None = None,
+                                table: str = "silver.transactions") -> StreamingQuery:
+    """Conform and flag arriving rows and append them to the silver table.
 
     Conforming is row-by-row, so no state and no watermark are needed and no
     row is dropped for lateness.
     """
     rows = read_arrivals(spark, landing_dir, "transactions_raw", max_files_per_trigger)
-    return _start(conform_transactions(rows, as_of), checkpoint, trigger, "conform_transactions",
-                  path=silver_path)
+    return _append_stream(conform_transactions(rows, as_of), store, table, checkpoint, trigger, "conform_transactions")
 
 
 def dedup_transactions_stream(spark: SparkSession, landing_dir: str, store: TableStore,
@@ -86,8 +107,8 @@ def fraud_alerts_stream(spark: SparkSession, landing_dir: str, customers: DataFr
                         table: str = "gold.fraud_alerts") -> StreamingQuery:
     """Flag arriving transactions, enrich with the current silver owners, append alerts.
 
-    ``customers`` and ``accounts`` are the conformed (static) silver tables;
-    each micro-batch joins its flagged rows to them with a hot-key split.
+    ``customers`` and ``accounts`` are the stored silver tables: every micro-batch
+    reads them again to join its flagged rows, with hot accounts salted.
     """
     rows = read_arrivals(spark, landing_dir, "transactions_raw", max_files_per_trigger)
     owners = marts.account_owners(customers, accounts)
@@ -107,57 +128,45 @@ def monthly_summary_stream(spark: SparkSession, landing_dir: str, accounts: Data
     """Keep the gold monthly summary current as transactions arrive.
 
     Each micro-batch is conformed and reduced to partial sums per account and
-    month (map-side), joined to the silver accounts at that grain, added to
-    the stored rows of just the months it touches, and committed with its
-    batch id; the average is recomputed from the summed totals and counts. A
-    late row lands in its own month, however late; no streaming state or
-    watermark is kept. The stored table carries two bookkeeping columns,
-    ``amount_count`` and ``_month_key``; :func:`served_monthly_summary`
-    drops them.
+    month (map-side), joined to the silver accounts at that grain and appended
+    with its batch id. No stored row is read or rewritten, so a batch costs its
+    own size. :func:`served_monthly_summary` adds the sums up; a late row lands
+    in its own month, however late, and no streaming state or watermark is kept.
     """
     rows = read_arrivals(spark, landing_dir, "transactions_raw", max_files_per_trigger)
     types = accounts.select("account_id", "account_type")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        partial = (marts.monthly_activity(conform_transactions(batch, as_of))
-                   .join(types, "account_id", "inner")
-                   .withColumn("_month_key", F.coalesce(F.col("txn_month").cast("string"), F.lit("none"))))
-        touched = [r[0] for r in partial.select("_month_key").distinct().collect()]
-        if not touched:
-            return
-        merged = partial.select(*_SUM_COLUMNS)
-        if store.exists(table):
-            stored = store.read(table).where(F.col("_month_key").isin(touched)).select(*_SUM_COLUMNS)
-            merged = stored.unionByName(merged)
-        sums = merged.groupBy("account_id", "account_type", "_month_key").agg(
-            F.first("txn_month", ignorenulls=True).alias("txn_month"),
-            *[F.sum(c).alias(c) for c in ["txn_count", "amount_count", "total_amount",
-                                           "flagged_txn_count"]])
-        store.replace_partitions(_finish(sums), table, "_month_key", touched,
-                                 mark=batch_mark(batch_id))
+        partial = marts.monthly_activity(conform_transactions(batch, as_of)).join(types, "account_id", "inner")
+        store.append(partial.select(*_MONTH, *_SUMS), table, mark=batch_mark(batch_id))
 
     return _start(rows, checkpoint, trigger, "monthly_summary",
                   batch_fn=idempotent(store, table, write))
 
 
-_SUM_COLUMNS = ["account_id", "account_type", "_month_key", "txn_month", "txn_count", "amount_count",
-                "total_amount", "flagged_txn_count"]
+_MONTH = ["account_id", "account_type", "txn_month"]
+_SUMS = ["txn_count", "amount_count", "total_amount", "flagged_txn_count"]
+
+
+def _added_up(stored: DataFrame) -> DataFrame:
+    return stored.groupBy(*_MONTH).agg(*[F.sum(c).cast(stored.schema[c].dataType).alias(c) for c in _SUMS])
 
 
-def _finish(sums: DataFrame) -> DataFrame:
-    return sums.select(
-        "account_id", "account_type", "txn_month",
-        F.col("txn_count").cast("bigint").alias("txn_count"),
-        F.col("total_amount").cast(marts.TOTAL).alias("total_amount"),
-        F.when(F.col("amount_count") > 0,
-               marts.exact_average(F.col("total_amount").cast(marts.TOTAL), F.col("amount_count"))).alias("avg_amount"),
-        F.col("flagged_txn_count").cast("bigint").alias("flagged_txn_count"),
-        F.col("amount_count").cast("bigint").alias("amount_count"), "_month_key")
+def compact_monthly_summary(store: TableStore, table: str = "gold.monthly_transaction_summary") -> None:
+    """Fold the batches' partial sums into one row per account and month.
+
+    Call it now and then, between runs of the stream, so that readers add up few rows.
+    """
+    store.replace(_added_up(store.read(table)), table)
 
 
 def served_monthly_summary(stored: DataFrame) -> DataFrame:
-    """The stored streaming summary without its bookkeeping columns."""
-    return stored.drop("amount_count", "_month_key")
+    """The monthly summary from the stream's stored partial sums."""
+    total = F.col("total_amount").cast(marts.TOTAL)
+    return _added_up(stored).select(
+        *_MONTH, F.col("txn_count").cast("bigint").alias("txn_count"), total.alias("total_amount"),
+        F.when(F.col("amount_count") > 0, marts.exact_average(total, F.col("amount_count"))).alias("avg_amount"),
+        F.col("flagged_txn_count").cast("bigint").alias("flagged_txn_count"))
 
 
 def land_audit_events_stream(spark: SparkSession, landing_dir: str, store: TableStore,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from strongroom import jobs
@@ -32,17 +33,52 @@ def _run(start, spark, feed, order_col):
     return root
 
 
-def test_stream_land_and_conform(spark):
-    root = _run(lambda r, l: sjobs.land_transactions_stream(spark, l, f"{r}/bronze", f"{r}/ck"),
+def test_streams_append_to_the_tables_that_batch_jobs_read(spark):
+    root = _run(lambda r, l: sjobs.land_transactions_stream(spark, l, TableStore(spark, f"{r}/tables"), f"{r}/ck"),
                 spark, "transactions_raw", "received_at")
-    assert spark_rows(spark.read.parquet(f"{root}/bronze")) == \
-        spark_rows(read_feed(spark, data_dir("odd"), "transactions_raw"))
-    root = _run(lambda r, l: sjobs.conform_transactions_stream(spark, l, f"{r}/silver", f"{r}/ck"),
+    store = TableStore(spark, f"{root}/tables")
+    feed = read_feed(spark, data_dir("odd"), "transactions_raw")
+    assert spark_rows(store.read("bronze.transactions_raw")) == spark_rows(feed)
+    # Rows that a batch job adds stand beside the stream's.
+    store.append(feed.limit(3), "bronze.transactions_raw")
+    assert store.read("bronze.transactions_raw").count() == feed.count() + 3
+
+    root = _run(lambda r, l: sjobs.conform_transactions_stream(spark, l, TableStore(spark, f"{r}/tables"), f"{r}/ck"),
                 spark, "transactions_raw", "received_at")
-    assert spark_rows(spark.read.parquet(f"{root}/silver")) == \
+    assert spark_rows(TableStore(spark, f"{root}/tables").read("silver.transactions")) == \
         spark_rows(jobs.conform_transactions(spark, data_dir("odd")))
 
 
+def test_stream_refuses_a_table_that_was_replaced(spark):
+    for root, landing in _waves(spark, "transactions_raw", "received_at"):
+        break
+    store = TableStore(spark, f"{root}/tables")
+    sjobs.land_transactions_stream(spark, landing, store, f"{root}/ck").awaitTermination()
+    store.compact("bronze.transactions_raw")
+    with pytest.raises(ValueError, match="replaced"):
+        sjobs.land_transactions_stream(spark, landing, store, f"{root}/ck")
+
+
+def test_a_batch_reads_no_earlier_batch(spark, monkeypatch):
+    """Neither stored rows nor the whole commit log are read, and landing keeps one folder."""
+    root = tempfile.mkdtemp(prefix="stream-")
+    feed = read_feed(spark, data_dir("odd"), "transactions_raw")
+    feed.limit(500).repartition(5).write.parquet(f"{root}/landing")
+    accounts = read_feed(spark, data_dir("odd"), "accounts_raw").dropDuplicates(["account_id"])
+    store = TableStore(spark, f"{root}/tables")
+    sjobs.land_transactions_stream(spark, f"{root}/landing", store, f"{root}/ck1", max_files_per_trigger=1).awaitTermination()
+    assert store.source_count("bronze.transactions_raw") == 1 and store.read("bronze.transactions_raw").count() == 500
+
+    with monkeypatch.context() as patch:
+        patch.setattr(TableStore, "_commits", lambda *_: pytest.fail("a batch read the table's history"))
+        sjobs.monthly_summary_stream(spark, f"{root}/landing", accounts, store, f"{root}/ck2", max_files_per_trigger=1).awaitTermination()
+    table = "gold.monthly_transaction_summary"
+    assert store.source_count(table) == 5
+    before = spark_rows(sjobs.served_monthly_summary(store.read(table)))
+    sjobs.compact_monthly_summary(store)
+    assert store.source_count(table) == 1 and spark_rows(sjobs.served_monthly_summary(store.read(table))) == before
+
+
 def test_stream_dedup_alerts_and_monthly(spark):
     stores = {}
     c, a, _ = jobs.silver_frames(spark, data_dir("odd"))
