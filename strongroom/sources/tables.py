@@ -251,7 +251,8 @@ class TableStore:
 
         Many appends or partition replacements (a long-running stream commits
         once per micro-batch) leave many small folders; compacting turns them
-        into one replace, so later reads resolve a single folder.
+        into one replace, so later reads resolve a single folder. Not for tables
+        with an attached folder: what its stream writes later would be lost.
         """
         return self.replace(self.read(name), name, partition_by=partition_by)
 
