@@ -121,3 +121,16 @@ def test_remaining_text_has_whole_characters(spark):
     docs = spark.createDataFrame([(1, passage), (2, "start " + passage + " end")], "doc_id int, text string")
     got = {r.doc_id: r.kept_text for r in remove_repeats(docs).collect()}
     assert got == {1: passage, 2: "start  end"}
+
+
+def test_shared_passages_leave_little_on_disk(spark):
+    """Passages that many documents share are compared once; shuffles stay near the size of the texts."""
+    pick = random.Random(8)
+    passages = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz ", k=600)) for _ in range(300)]  # made up for the test
+    texts = ["".join(pick.choices(passages, k=8)) for _ in range(1500)]
+    files = lambda: spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    on_disk = lambda: sum(found.apply(i).length() for found in [files()] for i in range(found.size()))
+    before = on_disk()
+    rows = remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), with_text=False).collect()
+    assert sum(r.n_removed for r in rows) > 0.9 * sum(map(len, texts))
+    assert on_disk() - before < 1.6 * sum(map(len, texts))
