@@ -3,9 +3,9 @@
 A batch is appended to bronze and merged into silver. A gold row depends on one
 customer or one account, so the batch's keys lead to the gold rows it can change:
 those of its customers, of its accounts and their owners, and of the accounts that
-a corrected transaction has left. These rows are computed anew from silver and added
-to the gold tables as a delta, with a mark for rows that are gone; readers keep the
-newest delta of each key. All other gold rows stay as they are.
+a corrected transaction has left. These rows are computed anew from silver. Those that
+differ from the stored ones are added to the gold tables as a delta, with a mark for rows
+that are gone; readers keep the newest delta of each key. All other gold rows stay as they are.
 
 A batch's tables are committed together, and its name last. A batch that stopped is run
 again as a whole; one whose name is recorded changes nothing.
@@ -37,16 +37,20 @@ def read_gold(store: TableStore, name: str) -> DataFrame:
 
 
 def _update_gold(store: TableStore, name: str, fresh: DataFrame, scope: DataFrame) -> None:
-    """Add the fresh rows of the keys in ``scope``, and marks for their old rows that have no successor."""
+    """Add the fresh rows of the keys in ``scope`` that are new or changed, and marks for their old rows that have no successor."""
     table, keys = f"gold.{name}", GOLD_KEYS[name]
     number = F.lit(store.commit_count(table)).cast("long")
     delta = fresh.withColumn(_GONE, F.lit(False))
     if store.exists(table):
-        fresh = stored(fresh, f"fresh-{name}")
-        old = read_gold(store, name).join(scope, scope.columns, "left_semi").alias("old")
-        same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
-        gone = old.join(fresh.select(*keys).alias("new"), same, "left_anti")
-        delta = fresh.withColumn(_GONE, F.lit(False)).unionByName(gone.withColumn(_GONE, F.lit(True)))
+        # Old and fresh rows of a key meet in one aggregation; only what changed is written.
+        row, is_new = F.struct(*fresh.columns), F.col(_DELTA) == number
+        both = store.read(table).unionByName(delta.withColumn(_DELTA, number))
+        pairs = both.groupBy(*keys).agg(
+            F.max_by(F.when(~F.col(_GONE), row), F.when(~is_new, F.col(_DELTA))).alias("old"),
+            F.max_by(row, F.when(is_new, F.col(_DELTA))).alias("new")).select("old", "new")
+        changed = pairs.where("new is not null and not (new <=> old)").select("new.*")
+        gone = pairs.where("new is null and old is not null").select("old.*").join(scope, scope.columns, "left_semi")
+        delta = changed.withColumn(_GONE, F.lit(False)).unionByName(gone.withColumn(_GONE, F.lit(True)))
     store.append(delta.withColumn(_DELTA, number), table)
 
 
@@ -65,6 +69,14 @@ def _touched(store: TableStore, batch: dict[str, DataFrame]) -> tuple[DataFrame,
     return customers, stored(accounts.union(theirs).distinct(), "touched-accounts")
 
 
+def _needed(transactions: DataFrame) -> DataFrame:
+    """What gold rows are made of: of a transaction without a flag, only what is counted and summed."""
+    always = ["transaction_id", "account_id", "txn_timestamp", "amount", "is_flagged"]
+    told = [c for c in marts.ALERT_COLUMNS if c in transactions.columns and c not in always]
+    return transactions.select(*always, *[F.when(F.col("is_flagged"), F.col(c)).alias(c) for c in told],
+                               *[c for c in transactions.columns if c in (ingest.MERGED["transactions"][1], ingest._SEQ)])
+
+
 def load_batch(store: TableStore, name: str, customers: DataFrame, accounts: DataFrame, transactions: DataFrame,
                as_of: str = AS_OF_DEFAULT) -> bool:
     """Load the feed rows of the batch called ``name``; returns False if it was loaded before."""
@@ -88,8 +100,9 @@ def load_batch(store: TableStore, name: str, customers: DataFrame, accounts: Dat
         # the newest version decides a transaction's account, so all versions of an id are looked at
         versions = store.read("silver.transactions")
         ids = versions.join(of_accounts, "account_id", "left_semi").select("transaction_id").distinct()
-        t = ingest.newest(versions.join(ids, "transaction_id", "left_semi"), *ingest.MERGED["transactions"])
-        t = stored(ingest.served(t).join(of_accounts, "account_id", "left_semi"), "transactions-of-batch")
+        t = ingest.newest(_needed(versions).join(ids, "transaction_id", "left_semi"), *ingest.MERGED["transactions"])
+        # Those that now belong to other accounts find no partner in `a`.
+        t = stored(ingest.served(t), "transactions-of-batch")
 
         mine = c.join(touched, "customer_id", "left_semi")
         _update_gold(store, "customer_360", marts.customer_360(mine, a, t), touched)

@@ -46,3 +46,12 @@ def test_untouched_rows_stay(spark, tmp_path):
     added = store.read("gold.customer_360").where("_delta = 1")
     assert added.count() == 1 and added.first().flagged_txn_count >= 1
     assert store.read("gold.fraud_alerts").where("_delta = 1 and amount = 9999").count() == 1
+
+
+def test_rows_that_come_again_add_nothing_to_gold(spark, tmp_path):
+    root, store = data_dir("sf0.001"), TableStore(spark, str(tmp_path))
+    feeds = [read_feed(spark, root, f"{n}_raw") for n in ("customers", "accounts", "transactions")]
+    incremental.load_batch(store, "first", *feeds)
+    incremental.load_batch(store, "again", *feeds)
+    for name in incremental.GOLD_KEYS:
+        assert store.read(f"gold.{name}").where("_delta = 0").count() and not store.read(f"gold.{name}").where("_delta = 1").count()
