@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 
+from strongroom.llm import repeated_spans
 from strongroom.llm.near_duplicates import group_near_duplicates, link_sets
 from strongroom.llm.repeated_spans import remove_repeats
 
@@ -123,14 +124,40 @@ def test_remaining_text_has_whole_characters(spark):
     assert got == {1: passage, 2: "start  end"}
 
 
+def removal_and_disk(spark, texts):
+    """The rows, and the bytes that their shuffles left on disk."""
+    files = lambda: spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    on_disk = lambda: sum(found.apply(i).length() for found in [files()] for i in range(found.size()))
+    before = on_disk()
+    rows = remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), with_text=False).collect()
+    return rows, on_disk() - before
+
+
 def test_shared_passages_leave_little_on_disk(spark):
     """Passages that many documents share are compared once; shuffles stay near the size of the texts."""
     pick = random.Random(8)
     passages = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz ", k=600)) for _ in range(300)]  # made up for the test
     texts = ["".join(pick.choices(passages, k=8)) for _ in range(1500)]
-    files = lambda: spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
-    on_disk = lambda: sum(found.apply(i).length() for found in [files()] for i in range(found.size()))
-    before = on_disk()
-    rows = remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), with_text=False).collect()
+    rows, left = removal_and_disk(spark, texts)
+    assert sum(r.n_removed for r in rows) > 0.9 * sum(map(len, texts))
+    assert left < 1.6 * sum(map(len, texts))
+
+
+def test_messages_follow_the_texts_not_the_partitions(spark):
+    """Many shuffle partitions do not multiply what is sent."""
+    pick = random.Random(9)
+    passages = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz ", k=300)) for _ in range(60)]  # made up for the test
+    texts = ["".join(pick.choices(passages, k=4)) for _ in range(800)]
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "80")
+        rows, left = removal_and_disk(spark, texts)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
     assert sum(r.n_removed for r in rows) > 0.9 * sum(map(len, texts))
-    assert on_disk() - before < 1.6 * sum(map(len, texts))
+    assert left < 1.6 * sum(map(len, texts))
+
+
+def test_repeated_spans_over_many_parts(spark, odd_docs, odd_rows, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "PAIR", 500)
+    assert removal(remove_repeats(odd_docs)) == expected_removal([r[:2] for r in odd_rows])
